@@ -97,7 +97,7 @@ def prediction_curve(spark: SparkSession, data_dir: str, route: tuple[str, str]
 
 def evaluate_route_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE per route against the training-mean baseline."""
-    return RF.evaluate_route_models(distinct_trips(spark, data_dir))
+    return RF.evaluate_route_models(distinct_trips(spark, data_dir), work_dir(spark, "evaluation"))
 
 
 def tune_price_model(spark: SparkSession, data_dir: str, route: tuple[str, str] = DEFAULT_ROUTE) -> DataFrame:
