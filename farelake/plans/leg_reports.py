@@ -245,8 +245,9 @@ HAVING sum(c) >= 2
 """
 
 
-def _stored(spark: SparkSession, data_dir: str, trim_airline: bool = False) -> DataFrame:
-    return L.stored_legs(legs_table(spark, data_dir), trim_airline)
+def _stored(spark: SparkSession, data_dir: str, trim_airline: bool = False,
+            with_location: bool = False) -> DataFrame:
+    return L.stored_legs(legs_table(spark, data_dir), trim_airline, with_location)
 
 
 def offer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +293,7 @@ def cheapest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored leg priced at the overall least leg price."""
     first = ["src_file", "line_no", "scrape_date", "country_from", "country_to", "offer_id", "price"]
     rest = [c for c in LEG_COLUMNS if c not in first]
-    return L.cheapest_legs(_stored(spark, data_dir)).select(*first, *rest)
+    return L.cheapest_legs(_stored(spark, data_dir, with_location=True)).select(*first, *rest)
 
 
 def cheapest_leg_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,12 +303,12 @@ def cheapest_leg_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer and direction: legs, summed price, first departure and last arrival."""
-    return L.journey_summary(_stored(spark, data_dir, trim_airline=True))
+    return L.journey_summary(_stored(spark, data_dir, trim_airline=True, with_location=True))
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow row per offer: first leg's flag, flight-date span and total price."""
-    return L.trip_summary(_stored(spark, data_dir))
+    return L.trip_summary(_stored(spark, data_dir, with_location=True))
 
 
 def legs_per_journey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +323,7 @@ def leg_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legs_with_leg_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored leg with its journey's leg count and connection flag."""
-    return L.with_leg_count(_stored(spark, data_dir)).select(
+    return L.with_leg_count(_stored(spark, data_dir, with_location=True)).select(
         "src_file", "line_no", "offer_id", "direction", "has_change", "n_legs", "connects"
     )
 
@@ -409,3 +410,30 @@ def legs_with_dayparts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.with_dayparts(legs_table(spark, data_dir)).select(
         "src_file", "line_no", "scrape_hour", "depart_part", "arrival_part"
     )
+
+
+ROUTE_PRICE_VOLATILITY_SQL = STORED_LEGS_CTE + """
+SELECT country_from, country_to, count(*) AS n_snapshots,
+       CAST(min(price) AS DECIMAL(12,2)) AS min_price, CAST(max(price) AS DECIMAL(12,2)) AS max_price,
+       avg(CAST(price AS DOUBLE)) AS mean_price, stddev_samp(CAST(price AS DOUBLE)) AS stddev_price,
+       CAST(max(price) - min(price) AS DOUBLE) / avg(CAST(price AS DOUBLE)) AS relative_spread
+FROM minima GROUP BY ALL
+"""
+
+
+def route_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, how much the cheapest round trip moves between snapshots.
+
+    Built on the route minima; a wide spread relative to the mean marks
+    routes where the moment of purchase matters most.
+    """
+    minima = L.route_minima(_stored(spark, data_dir))
+    p = F.col("price").cast("double")
+    return minima.groupBy(*ROUTE).agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg(p).alias("mean_price"),
+        F.stddev_samp(p).alias("stddev_price"),
+        ((F.max("price") - F.min("price")).cast("double") / F.avg(p)).alias("relative_spread"),
+    )

@@ -121,7 +121,7 @@ def read_legs_spaced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_legs_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored legs written as ';' text with one header line, then read back."""
-    stored = stored_legs(legs_table(spark, data_dir)).select(*LEG_COLUMNS)
+    stored = stored_legs(legs_table(spark, data_dir), with_location=False)
     path = work_dir(spark, "legs-export")
     RP.write_with_single_header(stored, path, LF.DIRECTED_HEADER)
     schema = ", ".join(f"{c} {t}" for c, t in stored.dtypes)
@@ -130,7 +130,7 @@ def export_legs_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_route_minima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route-minima report saved with ';' and with ',' and loaded back."""
-    minima = route_minima(stored_legs(legs_table(spark, data_dir)))
+    minima = route_minima(stored_legs(legs_table(spark, data_dir), with_location=False))
     base = work_dir(spark, "route-minima")
     out = None
     for name, sep in (("semicolon", ";"), ("comma", ",")):

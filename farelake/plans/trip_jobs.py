@@ -468,3 +468,23 @@ def snapshot_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_leg_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leg contents landed more than once, with where they occur."""
     return Q.duplicate_leg_rows(legs_table(spark, data_dir))
+
+
+AIRLINE_SHARE_BY_ROUTE_SQL = _DISTINCT_TRIPS + """
+, a AS (SELECT country_from, country_to, scrape_date, trim(airline1_there) AS airline, count(*) AS n_trips
+        FROM d GROUP BY ALL),
+t AS (SELECT country_from, country_to, scrape_date, sum(n_trips) AS total FROM a GROUP BY ALL)
+SELECT a.country_from, a.country_to, a.scrape_date, a.airline, a.n_trips,
+       CAST(a.n_trips AS DOUBLE) / t.total AS share
+FROM a JOIN t USING (country_from, country_to, scrape_date)
+"""
+
+
+def airline_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's share of a route's trips per scrape date, by the first outbound leg."""
+    trips = distinct_trips(spark, data_dir).withColumn("airline", F.trim("airline1_there"))
+    key = ["country_from", "country_to", "scrape_date"]
+    per = trips.groupBy(*key, "airline").agg(F.count(F.lit(1)).alias("n_trips"))
+    totals = per.groupBy(*key).agg(F.sum("n_trips").alias("_total"))
+    return per.join(totals, key).select(
+        *key, "airline", "n_trips", (F.col("n_trips") / F.col("_total")).alias("share"))
