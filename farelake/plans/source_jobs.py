@@ -69,6 +69,96 @@ FROM result_pages
 """
 
 
+def _legs_file_sql(layouts: tuple[str, ...], check_time: bool, strict_date: bool, pad: bool) -> str:
+    def pad_sql(c: str) -> str:
+        return f"regexp_replace({c}, '^(\\d):', '0\\1:')" if pad else c
+
+    def head(layout: str) -> str:
+        return {"directed": LF.DIRECTED_HEADER, "undirected": LF.UNDIRECTED_HEADER,
+                "indexed": LF.INDEXED_HEADER}[layout]
+
+    parts = []
+    for layout in layouts:
+        base = {"directed": ("f[6]", 7, 14), "undirected": ("'There'", 6, 13), "indexed": ("f[14]", 6, 15)}[layout]
+        direction, fd, width = base
+        i = fd
+        idx = "f[15]" if layout == "indexed" else "NULL"
+        parts.append(f"""
+  SELECT file_path, line_no, '{layout}' AS layout, len(f) AS n, {width} AS width, f[1] AS sd, f[2] AS st,
+         f[3] AS cf, f[4] AS ct, f[5] AS oid, {direction} AS dir, f[{i}] AS fd, f[{i + 1}] AS al,
+         f[{i + 2}] AS fl, f[{i + 3}] AS pr, f[{i + 4}] AS dt, f[{i + 5}] AS dfm, f[{i + 6}] AS atime,
+         f[{i + 7}] AS ato, {idx} AS idx
+  FROM (SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS text FROM leg_files
+        WHERE regexp_matches(file_path, '(^|/){layout}/[^/]*$'))
+       , LATERAL (SELECT string_split(text, ';') AS f)
+  WHERE trim(text) <> '' AND text <> '{head(layout)}'""")
+    time_ok = "AND regexp_full_match(st, '\\d{1,2}:\\d{2}')" if check_time else ""
+    date_ok = "AND try_strptime(fd, '%d/%m/%y') IS NOT NULL" if strict_date else ""
+    return f"""
+WITH r AS ({" UNION ALL ".join(parts)}
+),
+v AS (
+  SELECT * FROM r
+  WHERE n = width AND try_strptime(sd, '%Y-%m-%d') IS NOT NULL {time_ok}
+    AND regexp_full_match(oid, '-?\\d+') {date_ok} AND fl IN ('0', '1')
+    AND regexp_full_match(pr, '-?\\d+(\\.\\d+)?')
+    AND (layout <> 'indexed' OR (dir IN ('There', 'Back') AND regexp_full_match(idx, '\\d+')))
+)
+SELECT file_path, line_no, try_strptime(sd, '%Y-%m-%d')::DATE AS scrape_date, {pad_sql('st')} AS scrape_time,
+       cf AS country_from, ct AS country_to, CAST(oid AS BIGINT) AS offer_id, dir AS direction,
+       try_strptime(fd, '%d/%m/%y')::DATE AS flight_date, al AS airline, fl = '1' AS has_change,
+       CAST(pr AS DECIMAL(12,2)) AS price, {pad_sql('dt')} AS depart_time, dfm AS depart_from,
+       {pad_sql('atime')} AS arrival_time, ato AS arrive_to,
+       CAST(coalesce(TRY_CAST(idx AS INTEGER), row_number() OVER (
+         PARTITION BY file_path, sd, {pad_sql('st')}, cf, ct, oid, dir ORDER BY line_no)) AS INTEGER) AS leg_seq
+FROM v
+"""
+
+
+INGEST_LEG_FILES_SQL = _legs_file_sql(("directed", "undirected", "indexed"), True, True, True)
+
+READ_LEGS_UNDIRECTED_SQL = ("SELECT * EXCLUDE (leg_seq) FROM ("
+                            + _legs_file_sql(("undirected",), False, False, False) + ")")
+
+READ_LEGS_INDEXED_SQL = ("SELECT file_path, line_no, scrape_date, scrape_time, country_from, country_to, offer_id, "
+                         "direction, leg_seq, flight_date, airline, has_change, price, depart_time, depart_from, "
+                         "arrival_time, arrive_to FROM ("
+                         + _legs_file_sql(("indexed",), False, True, True) + ")")
+
+READ_LEGS_SPACED_SQL = r"""
+WITH l AS (
+  SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS text FROM leg_files
+  WHERE regexp_matches(file_path, '(^|/)spaced/[^/]*$')
+),
+m AS (
+  SELECT *, regexp_extract(text, '^(\d{2}/\d{2}/\d{2}) (.+?) ([01]) (\d+(?:\.\d+)?) (\d{1,2}:\d{2}) (.+?) (\d{1,2}:\d{2}) (.+)$',
+                           ['d', 'a', 'c', 'p', 't1', 'f', 't2', 'to']) AS g
+  FROM l
+  WHERE trim(text) <> '' AND text <> 'Data Przewoznik Czy_przesiadka Cena Godzina_odlotu Miejsce_odlotu Godzina_przylotu Miejsce_przylotu'
+    AND regexp_full_match(text, '(\d{2}/\d{2}/\d{2}) (.+?) ([01]) (\d+(?:\.\d+)?) (\d{1,2}:\d{2}) (.+?) (\d{1,2}:\d{2}) (.+)')
+)
+SELECT file_path, line_no, try_strptime(g.d, '%d/%m/%y')::DATE AS flight_date, g.a AS airline, g.c = '1' AS has_change,
+       CAST(g.p AS DECIMAL(12,2)) AS price, regexp_replace(g.t1, '^(\d):', '0\1:') AS depart_time, g.f AS depart_from,
+       regexp_replace(g.t2, '^(\d):', '0\1:') AS arrival_time, g."to" AS arrive_to
+FROM m WHERE try_strptime(g.d, '%d/%m/%y') IS NOT NULL
+"""
+
+APPEND_SNAPSHOT_LEGS_SQL = r"""
+WITH p AS (
+  SELECT * REPLACE (regexp_replace(scrape_time, '^(\d):', '0\1:') AS scrape_time) FROM fare_legs
+),
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src_file, line_no ORDER BY src_file) AS rk FROM p)
+      WHERE rk = 1),
+f AS (SELECT scrape_date, scrape_time, country_from, country_to, min(src_file) AS src_file FROM u GROUP BY ALL),
+k AS (SELECT u.* FROM u JOIN f USING (scrape_date, scrape_time, country_from, country_to, src_file))
+SELECT src_file, min(line_no) AS line_no, scrape_date, scrape_time, country_from, country_to, offer_id, direction,
+       flight_date, airline, has_change, price, depart_time, depart_from, arrival_time, arrive_to
+FROM k
+GROUP BY src_file, scrape_date, scrape_time, country_from, country_to, offer_id, direction, flight_date, airline,
+         has_change, price, depart_time, depart_from, arrival_time, arrive_to
+"""
+
+
 def usable_search_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes with a usable search URL."""
     return LK.usable_search_links(read_table(spark, data_dir, "search_links"))
