@@ -63,9 +63,16 @@ def lead_bin_label(start: str | Column, size: int = 5) -> Column:
     return F.concat_ws("-", s.cast("string"), (s + (size - 1)).cast("string"))
 
 
-def lead_band_upper(c: str | Column, size: int = 3) -> Column:
-    """Upper bound of a one-based band: ``ceil(d / size) * size``."""
-    return (F.ceil(_col(c) / F.lit(size)) * size).cast("int")
+def lead_band_upper(c: str | Column, size: int = 3, cap: int | None = None) -> Column:
+    """Upper bound of a one-based band: ``ceil(d / size) * size``.
+
+    With ``cap`` every lead time above it falls into one open band whose
+    upper bound is null (for example width 5 with an open band from 51).
+    """
+    upper = (F.ceil(_col(c) / F.lit(size)) * size).cast("int")
+    if cap is None:
+        return upper
+    return F.when(_col(c) <= cap, upper)
 
 
 def keyed_uniform(seed: int, purpose: str, *keys: str | Column) -> Column:

@@ -33,3 +33,14 @@ def global_row_number(df: DataFrame, order: list, name: str = "row_number",
     )
     out = out.drop("_pid", "_mid", "_local", "_off")
     return out.withColumnRenamed("_total", total) if total else out.drop("_total")
+
+
+def preview(df: DataFrame, order: list, n: int = 20, tiebreak: list | None = None) -> DataFrame:
+    """The first ``n`` rows under ``order``, ties broken by ``tiebreak`` (default: all other columns).
+
+    A total order makes the preview stable; the limit plans as a per-task
+    top-n followed by one merge of at most n rows per task.
+    """
+    names = [o if isinstance(o, str) else None for o in order]
+    rest = tiebreak if tiebreak is not None else [c for c in df.columns if c not in names]
+    return df.orderBy(*order, *rest).limit(n)

@@ -31,9 +31,22 @@ def _price_stats(df: DataFrame, keys: list[str], value: str = "full_price") -> D
     )
 
 
-def lead_day_stats(trips: DataFrame) -> DataFrame:
-    """Mean, sample stddev and count of full price per scrape hour, route and lead day."""
-    return _price_stats(trips, ["scrape_hour", *ROUTE, "lead_days"])
+def lead_day_stats(trips: DataFrame, blend_bin: int | None = None, weight: float = 0.8) -> DataFrame:
+    """Mean, sample stddev and count of full price per scrape hour, route and lead day.
+
+    With ``blend_bin`` (a bin width) the mean is blended with the mean of the
+    day's lead bin: ``weight * day mean + (1 - weight) * bin mean``.
+    """
+    days = _price_stats(trips, ["scrape_hour", *ROUTE, "lead_days"])
+    if blend_bin is None:
+        return days
+    bins = lead_bin_stats(trips, blend_bin).select(
+        "scrape_hour", *ROUTE, "bin_start", F.col("mean_price").alias("_bin_mean"))
+    blended = days.withColumn("bin_start", lead_bin_start("lead_days", blend_bin)).join(
+        bins, ["scrape_hour", *ROUTE, "bin_start"], "left")
+    return blended.withColumn(
+        "mean_price", F.lit(weight) * F.col("mean_price") + F.lit(1 - weight) * F.col("_bin_mean")
+    ).drop("bin_start", "_bin_mean")
 
 
 def lead_bin_stats(trips: DataFrame, size: int = 5) -> DataFrame:
@@ -53,9 +66,12 @@ def lead_bin_labels(trips: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
-def lead_band_stats(trips: DataFrame, size: int = 3) -> DataFrame:
-    """Mean, stddev and count of full price per route and one-based lead band."""
-    upper = lead_band_upper("lead_days", size)
+def lead_band_stats(trips: DataFrame, size: int = 3, cap: int | None = None) -> DataFrame:
+    """Mean, stddev and count of full price per route and one-based lead band.
+
+    With ``cap`` the lead times above it form one open band (null bounds).
+    """
+    upper = lead_band_upper("lead_days", size, cap)
     banded = trips.withColumn("band_upper", upper)
     stats = _price_stats(banded, [*ROUTE, "band_upper"])
     lower = (F.col("band_upper") - (size - 1)).cast("int")

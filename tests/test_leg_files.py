@@ -98,3 +98,29 @@ def test_report_round_trip_both_separators(spark):
         RP.write_delimited(minima, path, sep=sep)
         back = RP.read_report(spark, path, "route_minima", sep=sep)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, minima.collect()))
+
+
+def test_files_on_disk_are_read_with_line_numbers(spark, tmp_path):
+    folder = tmp_path / "drop" / "directed"
+    folder.mkdir(parents=True)
+    text = "\r\n".join([LF.DIRECTED_HEADER,
+                        "2019-05-14;02:00;Poland;Spain;7;There;21/06/19;Corvo Air;0;20.50;07:00;A;10:00;B",
+                        "2019-05-14;02:00;Poland;Spain;7;There;21/06/19;Skyvale;1;12;10:30;B;12:00;C"]) + "\r\n"
+    (folder / "2019-05-14.txt").write_text(text)
+    rows = sorted((r.line_no, r.leg_seq, r.reject_reason) for r in LF.read_leg_files(spark, str(folder)).collect())
+    assert rows == [(2, 1, None), (3, 2, None)]
+
+
+def test_delimited_trips_and_links(spark, tmp_path):
+    from farelake.sources.delimited import read_links, read_trips
+    from farelake.schemas import TRIP_COLUMNS
+
+    values = ["2019-05-14", "05:00", "Poland", "Spain", "3", "38", "7"] + ["Corvo Air", "Corvo Air", "none", "none"]
+    values += ["20.00", "25.00", "0", "0"] + ["morning"] * 2 + ["none"] * 2 + ["A", "B", "none", "none"]
+    values += ["evening"] * 2 + ["none"] * 2 + ["B", "A", "none", "none"] + ["45.00"]
+    (tmp_path / "trips.txt").write_text(";".join(TRIP_COLUMNS) + "\n" + ";".join(values) + "\n")
+    row = read_trips(spark, str(tmp_path / "trips.txt")).first()
+    assert (row.scrape_hour, row.lead_days, str(row.full_price), row.airline2_there) == (5, 38, "45.00", "none")
+    # A made-up link list for the test.
+    (tmp_path / "links.txt").write_text("Poland;Spain;https://s.example/ps\n")
+    assert read_links(spark, str(tmp_path / "links.txt")).count() == 1
