@@ -58,9 +58,24 @@ def one_hot_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("full_price").cast("double").alias("label"))
 
 
+def _table_version(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a stored table, from the session's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the route models trained on one input folder, under the shared checkpoint folder."""
-    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """Folder of the route models trained on one version of a trips table, under the checkpoint folder.
+
+    The folder name hashes the table's location, length and modification
+    time, so a changed table never reuses models trained on its old version.
+    """
+    path = os.path.join(data_dir, "fare_trips.parquet")
+    key = f"{os.path.abspath(data_dir)}|{_table_version(spark, path)}"
+    tag = hashlib.md5(key.encode()).hexdigest()[:12]
     return os.path.join(ensure_checkpoint_dir(spark), "farelake", f"route-models-{tag}")
 
 

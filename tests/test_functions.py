@@ -62,3 +62,9 @@ def test_keyed_draws_repeat_and_stay_in_range(spark):
     assert [r.u for r in rows] == [r.u for r in b.collect()]
     mean_z = sum(r.z for r in rows) / len(rows)
     assert abs(mean_z) < 0.1
+
+
+def test_capped_bands(spark):
+    df = spark.createDataFrame([(1,), (5,), (50,), (51,), (300,)], "d int")
+    got = [r[0] for r in df.select(lead_band_upper("d", 5, cap=50)).collect()]
+    assert got == [5, 5, 50, None, None]

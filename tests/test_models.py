@@ -105,3 +105,12 @@ def test_cost_curve_is_recomputable(spark):
     for k, cost, n in rows:
         exact = sum(min((x - cx) ** 2 + (y - cy) ** 2 for cx, cy in centres[k]) for x, y in pts)
         assert n == len(pts) and abs(cost - exact) < 1e-6 * max(1.0, exact)
+
+
+def test_feature_helpers(spark):
+    trips = _trips(spark, 20)
+    predictors, integers, label = FT.split_features_label(trips)
+    assert label == "full_price" and "price1_there" not in predictors and "full_price" not in predictors
+    assert {"scrape_hour", "lead_days", "stay_days", "offer_id"} <= set(integers)
+    ids = FT.with_row_id(trips.union(trips), ["scrape_date", "offer_id"]).groupBy("row_id").count().collect()
+    assert len(ids) == 20 and all(r["count"] == 2 for r in ids)
