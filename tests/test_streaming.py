@@ -50,3 +50,29 @@ def test_leg_file_stream_writes_each_line_once(spark, data_root, tmp_path):
     assert rejects.count() == batch.where("reject_reason IS NOT NULL").count()
     keys = legs.select("file_path", "line_no").union(rejects.select("file_path", "line_no"))
     assert keys.count() == keys.distinct().count()
+
+
+def test_page_stream_matches_batch_legs(spark, data_root, tmp_path):
+    from farelake.sources import pages as PG
+    from farelake.streaming import pages as SP
+
+    src = os.path.join(data_root, "odd", "result_pages.parquet")
+    table = pq.read_table(src).sort_by("fetched_at")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    step = max(1, -(-table.num_rows // 3))
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), str(feed / f"result_pages-{i:03d}.parquet"))
+    pq.write_table(table.slice(0, 0), str(feed / "result_pages.parquet"))
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    legs, rejects = SP.run(table_stream(spark, str(feed), "result_pages", max_files=1), store, ckpt)
+    want = PG.extract_legs(spark.read.parquet(src))
+    key = ["page_id", "direction", "leg_seq", "airline", "price"]
+    got_rows = legs.collect()
+    assert sorted(tuple(r[k] for k in key) for r in got_rows) == sorted(tuple(r[k] for k in key) for r in want.collect())
+    ids = [(r.scrape_date, r.offer_id, r.page_id) for r in got_rows]
+    per_offer = {}
+    for d, o, p in ids:
+        per_offer.setdefault((d, o), set()).add(p)
+    assert all(len(p) == 1 for p in per_offer.values())
+    assert rejects.count() == PG.page_rejects(spark.read.parquet(src)).count()
