@@ -437,3 +437,22 @@ def route_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
         F.stddev_samp(p).alias("stddev_price"),
         ((F.max("price") - F.min("price")).cast("double") / F.avg(p)).alias("relative_spread"),
     )
+
+
+FARE_DROP_ALERTS_SQL = FLIGHT_PRICE_CHANGES_SQL.replace(
+    "SELECT *, CAST(price - prev_price AS DECIMAL(13,2)) AS change FROM l WHERE prev_price IS NOT NULL",
+    "SELECT *, CAST(price - prev_price AS DECIMAL(13,2)) AS change, "
+    "CAST(prev_price - price AS DOUBLE) / CAST(prev_price AS DOUBLE) AS drop_share "
+    "FROM l WHERE prev_price IS NOT NULL AND prev_price > 0 AND (prev_price - price) >= 0.1 * prev_price",
+)
+
+
+def fare_drop_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.1) -> DataFrame:
+    """Flight snapshots whose price fell by at least ``min_drop`` of the previous snapshot's price.
+
+    A feed for price-drop notices, built on the per-flight snapshot changes.
+    """
+    changes = flight_price_changes(spark, data_dir)
+    prev = F.col("prev_price")
+    return changes.where((prev > 0) & ((prev - F.col("price")) >= F.lit(min_drop) * prev)).withColumn(
+        "drop_share", (prev - F.col("price")).cast("double") / prev.cast("double"))

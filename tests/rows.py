@@ -1,4 +1,4 @@
-"""Small hand-built inputs for unit tests."""
+"""Small hand-built inputs for unit tests; all values are made up for the tests."""
 
 from __future__ import annotations
 

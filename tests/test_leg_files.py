@@ -15,6 +15,7 @@ from farelake.schemas import LEG_COLUMNS
 from farelake.session import work_dir
 from tests.rows import leg, legs_df
 
+# Made-up leg-file lines for the test, including deliberately broken ones.
 LINES = [
     ("d/directed/2019-05-14.txt", 1, LF.DIRECTED_HEADER),
     ("d/directed/2019-05-14.txt", 2, "2019-05-14;2:00;Poland;Spain;7;There;21/06/19;Corvo Air;0;20.50;07:00;Warsaw WAW;10:00;Madrid MAD\r"),
