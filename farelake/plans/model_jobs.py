@@ -173,3 +173,29 @@ def cluster_cost_curve(spark: SparkSession, data_dir: str, route=DEFAULT_ROUTE)
     spark.createDataFrame(saved, "k int, cluster int, centre_stay double, centre_price double").write.parquet(
         os.path.join(work_dir(spark, "cost-curve"), "centres"))
     return spark.createDataFrame(rows, "k int, cost double, n_points bigint")
+
+
+ROUTE_FEATURE_VECTORS_SQL = """
+WITH s AS (
+  SELECT country_from, country_to, 'airline1_back' AS col, airline1_back AS value FROM fare_trips
+  UNION ALL SELECT country_from, country_to, 'airline2_there', airline2_there FROM fare_trips
+  UNION ALL SELECT country_from, country_to, 'airline2_back', airline2_back FROM fare_trips
+  UNION ALL SELECT country_from, country_to, 'airline1_there', airline1_there FROM fare_trips
+),
+c AS (SELECT country_from, country_to, col, value, count(*) AS n FROM s GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY country_from, country_to, col ORDER BY n DESC, value) - 1 AS code
+      FROM c)
+SELECT t.country_from, t.country_to, t.scrape_date, t.offer_id,
+  CAST(k1.code AS DOUBLE) AS f1, CAST(k2.code AS DOUBLE) AS f2, CAST(k3.code AS DOUBLE) AS f3,
+  CAST(k4.code AS DOUBLE) AS f4, CAST(t.scrape_hour AS DOUBLE) AS f5, CAST(t.lead_days AS DOUBLE) AS f6,
+  CAST(t.stay_days AS DOUBLE) AS f7, CAST(t.full_price AS DOUBLE) AS label
+FROM fare_trips t
+JOIN k k1 ON k1.country_from = t.country_from AND k1.country_to = t.country_to AND k1.col = 'airline1_back'
+        AND k1.value IS NOT DISTINCT FROM t.airline1_back
+JOIN k k2 ON k2.country_from = t.country_from AND k2.country_to = t.country_to AND k2.col = 'airline2_there'
+        AND k2.value IS NOT DISTINCT FROM t.airline2_there
+JOIN k k3 ON k3.country_from = t.country_from AND k3.country_to = t.country_to AND k3.col = 'airline2_back'
+        AND k3.value IS NOT DISTINCT FROM t.airline2_back
+JOIN k k4 ON k4.country_from = t.country_from AND k4.country_to = t.country_to AND k4.col = 'airline1_there'
+        AND k4.value IS NOT DISTINCT FROM t.airline1_there
+"""

@@ -272,3 +272,88 @@ def filter_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     legs = legs_table(spark, data_dir).dropDuplicates(LEG_COLUMNS)
     rows = FL.count_by_configs(legs, configs)
     return spark.createDataFrame(rows, "config_id bigint, status string, n_legs bigint")
+
+
+_PAGE_OFFERS_CTE = r"""
+WITH g AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY scrape_date, scrape_time, country_from, country_to
+                                 ORDER BY fetched_at, page_id) AS rk
+    FROM result_pages WHERE html IS NOT NULL
+  ) WHERE rk = 1
+),
+s AS (SELECT page_id, scrape_date, scrape_time, country_from, country_to,
+             string_split(html, '<div class="result">') AS parts FROM g),
+o AS (SELECT page_id, scrape_date, scrape_time, country_from, country_to, i, parts[i] AS seg
+      FROM (SELECT *, unnest(range(2, len(parts) + 1)) AS i FROM s)),
+c AS (SELECT *,
+        len(string_split(seg, '</div>')) > len(string_split(seg, '<div')) AS closed,
+        string_split(seg, '<div class="journey">')[2:] AS journeys
+      FROM o),
+k AS (SELECT *, len(journeys) = 2
+                AND len(list_filter(journeys, lambda j: len(string_split(j, '<div class="leg">')) >= 2)) = 2 AS complete
+      FROM c)
+"""
+
+NUMBER_OFFERS_SQL = _PAGE_OFFERS_CTE + """
+, n AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY i) AS position_in_page FROM k WHERE closed)
+SELECT scrape_date, scrape_time, country_from, country_to, CAST(position_in_page AS INTEGER) AS position_in_page,
+       page_id,
+       row_number() OVER (PARTITION BY scrape_date ORDER BY scrape_time, country_from, country_to, page_id,
+                          position_in_page) AS offer_id
+FROM n
+"""
+
+EXTRACT_LEGS_FROM_PAGES_SQL = _PAGE_OFFERS_CTE + r"""
+, n AS (
+  SELECT *, row_number() OVER (PARTITION BY scrape_date ORDER BY scrape_time, country_from, country_to, page_id, i)
+            AS offer_id
+  FROM k WHERE closed AND complete
+),
+j AS (SELECT page_id, scrape_date, scrape_time, country_from, country_to, offer_id, jn, journeys[jn] AS journey
+      FROM (SELECT *, unnest([1, 2]) AS jn FROM n)),
+l AS (SELECT *, string_split(journey, '<div class="leg">') AS lp FROM j),
+x AS (SELECT *, lp[ln] AS leg, ln - 1 AS leg_seq FROM (SELECT *, unnest(range(2, len(lp) + 1)) AS ln FROM l))
+SELECT page_id, scrape_date, scrape_time, country_from, country_to, CAST(offer_id AS BIGINT) AS offer_id,
+  CASE WHEN jn = 1 THEN 'There' ELSE 'Back' END AS direction, CAST(leg_seq AS INTEGER) AS leg_seq,
+  try_strptime(regexp_extract(regexp_extract(journey, '<span[^>]*class="date"[^>]*>([^<]*)</span>', 1),
+                              '(\d{2}/\d{2}/\d{2})', 1), '%d/%m/%y')::DATE AS flight_date,
+  trim(regexp_extract(leg, '<span[^>]*class="airline"[^>]*>([^<]*)</span>', 1)) AS airline,
+  trim(regexp_extract(journey, '<span[^>]*class="durcha"[^>]*>([^<]*)</span>', 1)) <> 'Changes: no' AS has_change,
+  TRY_CAST(substring(regexp_extract(leg, '<span[^>]*class="legPrice"[^>]*>([^<]*)</span>', 1), 2) AS DECIMAL(12,2))
+    AS price,
+  regexp_replace(regexp_extract(leg, '<p[^>]*class="from"[^>]*>\S+\s+(\d{1,2}:\d{2})\s+([^<]*)</p>', 1),
+                 '^(\d):', '0\1:') AS depart_time,
+  trim(replace(regexp_extract(leg, '<p[^>]*class="from"[^>]*>\S+\s+(\d{1,2}:\d{2})\s+([^<]*)</p>', 2),
+               chr(160), ' ')) AS depart_from,
+  regexp_replace(regexp_extract(leg, '<p[^>]*class="to"[^>]*>(\d{1,2}:\d{2})\s+([^<]*)</p>', 1),
+                 '^(\d):', '0\1:') AS arrival_time,
+  trim(replace(regexp_extract(leg, '<p[^>]*class="to"[^>]*>(\d{1,2}:\d{2})\s+([^<]*)</p>', 2),
+               chr(160), ' ')) AS arrive_to
+FROM x
+"""
+
+EXPORT_LEGS_DELIMITED_SQL = r"""
+SELECT DISTINCT scrape_date, regexp_replace(scrape_time, '^(\d):', '0\1:') AS scrape_time, country_from, country_to,
+       offer_id, direction, flight_date, airline, has_change, price, depart_time, depart_from, arrival_time, arrive_to
+FROM fare_legs
+"""
+
+RELOAD_ROUTE_MINIMA_SQL = r"""
+WITH stored AS (
+  SELECT DISTINCT scrape_date, regexp_replace(scrape_time, '^(\d):', '0\1:') AS scrape_time,
+         country_from, country_to, offer_id, direction, flight_date, airline, has_change,
+         price, depart_time, depart_from, arrival_time, arrive_to
+  FROM fare_legs
+),
+offers AS (
+  SELECT scrape_date, scrape_time, country_from, country_to, offer_id,
+         CASE WHEN count(price) = count(*) THEN sum(price) END AS total_price
+  FROM stored GROUP BY ALL
+),
+minima AS (
+  SELECT scrape_date, scrape_time, country_from, country_to, CAST(min(total_price) AS DECIMAL(12,2)) AS price
+  FROM offers WHERE total_price IS NOT NULL GROUP BY ALL
+)
+SELECT ';' AS sep, * FROM minima UNION ALL SELECT ',' AS sep, * FROM minima
+"""

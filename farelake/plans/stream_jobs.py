@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.plans.source_jobs import INGEST_LEG_FILES_SQL
 from farelake.session import work_dir
 from farelake.streaming import leg_files as SL
 from farelake.streaming import pages as SP
@@ -35,3 +36,10 @@ def stream_page_extraction(spark: SparkSession, data_dir: str, max_files: int |
     legs, _rejects = SP.run(stream, os.path.join(base, "store"), os.path.join(base, "checkpoint"))
     return legs.select("page_id", "scrape_date", "scrape_time", "country_from", "country_to", "offer_id",
                        "direction", "leg_seq", "airline", "price")
+
+
+# The streamed leg-file ingest ends equal to the batch ingest over the same lines.
+STREAM_LEG_FILE_INGEST_SQL = (
+    "SELECT file_path, line_no, scrape_date, offer_id, direction, leg_seq, price FROM ("
+    + INGEST_LEG_FILES_SQL + ")"
+)
