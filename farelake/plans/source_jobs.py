@@ -357,3 +357,63 @@ minima AS (
 )
 SELECT ';' AS sep, * FROM minima UNION ALL SELECT ',' AS sep, * FROM minima
 """
+
+
+FILTER_BY_CONFIG_SQL = r"""
+WITH legs AS (
+  SELECT row_number() OVER () AS rid, * FROM (
+    SELECT DISTINCT scrape_date, scrape_time, country_from, country_to, offer_id, direction, flight_date, airline,
+           has_change, price, depart_time, depart_from, arrival_time, arrive_to FROM fare_legs)
+),
+e AS (
+  SELECT config_id, match, k AS name, json_extract_string(body, '$."' || k || '"') AS value
+  FROM filter_configs, unnest(json_keys(body)) AS t(k)
+),
+bad AS (
+  SELECT DISTINCT config_id FROM e WHERE name NOT IN ('Scrap_date', 'Scrap_time', 'Country_from', 'Country_to',
+    'Flight_id', 'Flight_date', 'Airline', 'Change', 'Price', 'There_back', 'Depart_hour', 'Depart_from',
+    'Arrival_hour', 'Arrive_to', 'Journey_from', 'Journey_to')
+),
+act AS (
+  SELECT *, regexp_extract(value, '^\s*(>=|<=|>|<)?\s*(-?\d+(\.\d+)?)\s*$', 1) AS op,
+            TRY_CAST(regexp_extract(value, '^\s*(>=|<=|>|<)?\s*(-?\d+(\.\d+)?)\s*$', 2) AS DECIMAL(12,2)) AS num
+  FROM e WHERE value <> 'None' AND config_id NOT IN (SELECT config_id FROM bad)
+),
+hits AS (
+  SELECT a.config_id, l.rid, coalesce(CASE a.name
+      WHEN 'Scrap_date' THEN strftime(l.scrape_date, '%Y-%m-%d') = a.value
+      WHEN 'Scrap_time' THEN l.scrape_time = a.value
+      WHEN 'Country_from' THEN l.country_from = a.value
+      WHEN 'Country_to' THEN l.country_to = a.value
+      WHEN 'Flight_id' THEN CAST(l.offer_id AS VARCHAR) = a.value
+      WHEN 'Flight_date' THEN l.flight_date = a.value
+      WHEN 'Airline' THEN l.airline = a.value
+      WHEN 'Change' THEN CAST(l.has_change AS VARCHAR) = a.value
+      WHEN 'There_back' THEN l.direction = a.value
+      WHEN 'Depart_hour' THEN l.depart_time = a.value
+      WHEN 'Depart_from' THEN l.depart_from = a.value
+      WHEN 'Journey_from' THEN l.depart_from = a.value
+      WHEN 'Arrival_hour' THEN l.arrival_time = a.value
+      WHEN 'Arrive_to' THEN l.arrive_to = a.value
+      WHEN 'Journey_to' THEN l.arrive_to = a.value
+      WHEN 'Price' THEN CASE a.op WHEN '>' THEN l.price > a.num WHEN '<' THEN l.price < a.num
+                                  WHEN '>=' THEN l.price >= a.num WHEN '<=' THEN l.price <= a.num
+                                  ELSE l.price = a.num END
+    END, false) AS ok
+  FROM act a CROSS JOIN legs l
+),
+per AS (
+  SELECT config_id, rid, bool_or(ok) AS any_ok, bool_and(ok) AS all_ok FROM hits GROUP BY ALL
+),
+cnt AS (
+  SELECT c.config_id,
+    CASE WHEN c.config_id IN (SELECT config_id FROM bad) THEN NULL
+         WHEN c.match = 'any' THEN (SELECT count(*) FROM per p WHERE p.config_id = c.config_id AND p.any_ok)
+         WHEN NOT EXISTS (SELECT 1 FROM act a WHERE a.config_id = c.config_id) THEN (SELECT count(*) FROM legs)
+         ELSE (SELECT count(*) FROM per p WHERE p.config_id = c.config_id AND p.all_ok) END AS n_legs
+  FROM filter_configs c
+)
+SELECT config_id, CASE WHEN config_id IN (SELECT config_id FROM bad) THEN 'error' ELSE 'ok' END AS status,
+       CAST(n_legs AS BIGINT) AS n_legs
+FROM cnt
+"""
