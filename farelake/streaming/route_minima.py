@@ -2,8 +2,8 @@
 
 Each micro-batch: pad scrape times, keep each leg content once, skip
 contents already stored, append the rest to the leg store (partitioned by
-scrape date), then rebuild the route minima of every scrape date the batch
-touched from the store and overwrite just those date partitions.
+scrape date), then rebuild the route minima of every snapshot the batch
+touched from the store and overwrite just those snapshot partitions.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ def upsert_batch(batch: DataFrame, store: str) -> None:
     spark = batch.sparkSession
     legs_path, minima_path = os.path.join(store, "legs"), os.path.join(store, "minima")
     fresh = normalize_legs(batch).select(*LEG_COLUMNS).dropDuplicates().cache()
-    dates = [r[0] for r in fresh.select("scrape_date").distinct().collect()]
+    snaps = [(r[0], r[1]) for r in fresh.select("scrape_date", "scrape_time").distinct().collect()]
+    dates = sorted({d for d, _ in snaps})
     if not dates:
         fresh.unpersist()
         return
@@ -34,8 +35,11 @@ def upsert_batch(batch: DataFrame, store: str) -> None:
         new = fresh.join(old, null_safe_on(fresh, old, LEG_COLUMNS), "left_anti")
     new.write.mode("append").partitionBy("scrape_date").parquet(legs_path)
     fresh.unpersist()
-    touched = spark.read.parquet(legs_path).where(F.col("scrape_date").isin(dates))
-    write_partitioned(route_minima(touched.select(*LEG_COLUMNS)), minima_path, ["scrape_date"])
+    # The batch's snapshots are a short list; they select the store rows to re-aggregate.
+    snapshots = spark.createDataFrame(snaps, "scrape_date date, scrape_time string")
+    touched = (spark.read.parquet(legs_path).where(F.col("scrape_date").isin(dates))
+               .join(F.broadcast(snapshots), ["scrape_date", "scrape_time"], "left_semi"))
+    write_partitioned(route_minima(touched.select(*LEG_COLUMNS)), minima_path, ["scrape_date", "scrape_time"])
 
 
 def run(legs_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
