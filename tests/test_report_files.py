@@ -25,3 +25,18 @@ def test_reports_write_once_and_read_back(spark, data_root):
     report_files.write_trip_table(spark, data_dir, os.path.join(out, "trips"))
     trips = spark.read.parquet(os.path.join(out, "trips"))
     assert {r.status for r in trips.select("status").distinct().collect()} == {"ok", "rejected"}
+
+
+def test_partitioned_outputs_are_rewritten_in_place(spark, data_root):
+    from farelake.plans import backfill_jobs, source_jobs
+
+    data_dir = os.path.join(data_root, "odd")
+    out = work_dir(spark, "test-partitioned")
+    backfill_jobs.backfill_history_to(spark, data_dir, os.path.join(out, "backfill"), days=3)
+    first = spark.read.parquet(os.path.join(out, "backfill")).count()
+    backfill_jobs.backfill_history_to(spark, data_dir, os.path.join(out, "backfill"), days=3)
+    assert spark.read.parquet(os.path.join(out, "backfill")).count() == first
+    source_jobs.ingest_leg_files_to(spark, data_dir, os.path.join(out, "legs"))
+    stored = spark.read.parquet(os.path.join(out, "legs"))
+    assert {r.status for r in stored.select("status").distinct().collect()} <= {"ok", "rejected"}
+    assert stored.where("status = 'ok'").count() == source_jobs.ingest_leg_files(spark, data_dir).count()
