@@ -59,3 +59,17 @@ def test_shards_and_links(spark):
     assert len(matrix) == 4 and all(matrix.values())
     shards = sorted((r.row_number, r.shard) for r in LK.shard_routes(links, n=2).collect())
     assert shards == [(0, 0), (1, 0), (2, 1), (3, 1), (4, 1)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
+    import os
+
+    from farelake.__main__ import main
+    from farelake.plans.catalog import jobs
+
+    assert {"hot_flights_report", "build_trip_table", "stream_route_minima"} <= set(jobs())
+    main(["--list"])
+    assert "hot_flights_report:" in capsys.readouterr().out
+    out = os.path.join(work_dir(spark, "test-cli"), "hot")
+    main(["hot_flights_report", os.path.join(data_root, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
