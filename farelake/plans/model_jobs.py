@@ -88,7 +88,7 @@ def train_route_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def _models(spark: SparkSession, data_dir: str) -> str:
     path = model_dir(spark, data_dir)
     if not path_exists(spark, os.path.join(path, "manifest")):
-        RF.train_route_models(distinct_trips(spark, data_dir), path)
+        RF.train_route_models(distinct_trips(spark, data_dir), path, resume=True)
     return path
 
 

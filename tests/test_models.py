@@ -114,3 +114,14 @@ def test_feature_helpers(spark):
     assert {"scrape_hour", "lead_days", "stay_days", "offer_id"} <= set(integers)
     ids = FT.with_row_id(trips.union(trips), ["scrape_date", "offer_id"]).groupBy("row_id").count().collect()
     assert len(ids) == 20 and all(r["count"] == 2 for r in ids)
+
+
+def test_training_resumes_from_saved_models(spark):
+    trips = _trips(spark)
+    mdir = work_dir(spark, "test-resume")
+    first = {(r.country_from, r.country_to): r.train_rmse
+             for r in RF.train_route_models(trips, mdir, routes=[("Poland", "Spain")], workers=1).collect()}
+    again = {(r.country_from, r.country_to): r.train_rmse
+             for r in RF.train_route_models(trips, mdir, workers=2, resume=True).collect()}
+    assert math.isclose(again[("Poland", "Spain")], first[("Poland", "Spain")], rel_tol=1e-9)
+    assert set(again) == {("Poland", "Spain"), ("Italy", "Spain")}
