@@ -38,7 +38,7 @@ def upsert_batch(batch: DataFrame, store: str) -> None:
     # The batch's snapshots are a short list; they select the store rows to re-aggregate.
     snapshots = spark.createDataFrame(snaps, "scrape_date date, scrape_time string")
     touched = (spark.read.parquet(legs_path).where(F.col("scrape_date").isin(dates))
-               .join(F.broadcast(snapshots), ["scrape_date", "scrape_time"], "left_semi"))
+               .join(snapshots, ["scrape_date", "scrape_time"], "left_semi"))
     write_partitioned(route_minima(touched.select(*LEG_COLUMNS)), minima_path, ["scrape_date", "scrape_time"])
 
 
