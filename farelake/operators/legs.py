@@ -24,16 +24,18 @@ def normalize_legs(legs: DataFrame, trim_airline: bool = False) -> DataFrame:
     return out
 
 
-def stored_legs(legs: DataFrame, trim_airline: bool = False, with_location: bool = True) -> DataFrame:
+def stored_legs(legs: DataFrame, trim_airline: bool = False, with_location: bool = True,
+                pad: bool = True) -> DataFrame:
     """Legs as stored: normalized, each content once at its smallest (src_file, line_no).
 
     Exact copies (a file chunk loaded twice) and re-scrapes of a snapshot into
     the same file differ only in where they were landed, so the content of a
     leg is every column but ``src_file`` and ``line_no``.  Without
     ``with_location`` the landing place is dropped and the deduplication is a
-    plain hash aggregation on the content.
+    plain hash aggregation on the content.  Without ``pad`` scrape times are
+    compared as written.
     """
-    norm = normalize_legs(legs, trim_airline)
+    norm = normalize_legs(legs, trim_airline) if pad else legs
     if not with_location:
         return norm.select(*LEG_COLUMNS).distinct()
     first = F.min(F.struct(*[F.col(c) for c in LEG_LOCATION])).alias("_loc")

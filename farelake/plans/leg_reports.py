@@ -293,7 +293,8 @@ def cheapest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored leg priced at the overall least leg price."""
     first = ["src_file", "line_no", "scrape_date", "country_from", "country_to", "offer_id", "price"]
     rest = [c for c in LEG_COLUMNS if c not in first]
-    return L.cheapest_legs(_stored(spark, data_dir, with_location=True)).select(*first, *rest)
+    stored = L.stored_legs(legs_table(spark, data_dir), with_location=True, pad=False)
+    return L.cheapest_legs(stored).select(*first, *rest)
 
 
 def cheapest_leg_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,7 +211,7 @@ def read_legs_spaced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_legs_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored legs written as ';' text with one header line, then read back."""
-    stored = stored_legs(legs_table(spark, data_dir), with_location=False)
+    stored = stored_legs(legs_table(spark, data_dir), with_location=False, pad=False)
     path = work_dir(spark, "legs-export")
     RP.write_with_single_header(stored, path, LF.DIRECTED_HEADER)
     schema = ", ".join(f"{c} {t}" for c, t in stored.dtypes)
@@ -334,7 +334,7 @@ FROM x
 """
 
 EXPORT_LEGS_DELIMITED_SQL = r"""
-SELECT DISTINCT scrape_date, regexp_replace(scrape_time, '^(\d):', '0\1:') AS scrape_time, country_from, country_to,
+SELECT DISTINCT scrape_date, scrape_time, country_from, country_to,
        offer_id, direction, flight_date, airline, has_change, price, depart_time, depart_from, arrival_time, arrive_to
 FROM fare_legs
 """

@@ -25,12 +25,13 @@ _CONTENT = ("scrape_date, scrape_time, country_from, country_to, offer_id, direc
 _JKEY = "scrape_date, scrape_time, country_from, country_to, offer_id, direction"
 _OKEY = "scrape_date, scrape_time, country_from, country_to, offer_id"
 
-# Stored legs with their first landing place; airline trimmed when asked.
-def _stored_sql(trim_airline: bool) -> str:
+# Stored legs with their first landing place; airline trimmed and scrape time padded when asked.
+def _stored_sql(trim_airline: bool, pad: bool = True) -> str:
     airline = "trim(airline)" if trim_airline else "airline"
+    scrape_time = r"regexp_replace(scrape_time, '^(\d):', '0\1:')" if pad else "scrape_time"
     return rf"""
 p AS (
-  SELECT scrape_date, regexp_replace(scrape_time, '^(\d):', '0\1:') AS scrape_time, country_from,
+  SELECT scrape_date, {scrape_time} AS scrape_time, country_from,
          country_to, offer_id, direction, flight_date, {airline} AS airline, has_change, price,
          depart_time, depart_from, arrival_time, arrive_to, src_file, line_no
   FROM fare_legs
@@ -132,7 +133,7 @@ SELECT src_file, line_no, offer_id, direction, has_change, count(*) OVER (PARTIT
 FROM s
 """
 
-CHEAPEST_LEGS_SQL = "WITH " + _stored_sql(False) + """
+CHEAPEST_LEGS_SQL = "WITH " + _stored_sql(False, pad=False) + """
 SELECT src_file, line_no, scrape_date, country_from, country_to, offer_id, price,
        scrape_time, direction, flight_date, airline, has_change, depart_time, depart_from, arrival_time, arrive_to
 FROM s WHERE price = (SELECT min(price) FROM fare_legs)
