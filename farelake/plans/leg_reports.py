@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.operators import legs as L
 from farelake.operators import stats as S
 from farelake.plans.common import legs_table
-from farelake.schemas import JOURNEY_KEY, LEG_COLUMNS, OFFER_KEY, ROUTE, SNAPSHOT
+from farelake.schemas import LEG_COLUMNS, OFFER_KEY, ROUTE, SNAPSHOT
 
 # Stored legs in SQL: scrape time padded to HH:mm, each content once.
 STORED_LEGS_CTE = r"""

@@ -6,7 +6,6 @@ import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.sources.store import path_exists
 
