@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions import keyed_uniform
+from farelake.functions import keyed_uniform, lead_bin_label, lead_bin_start
 from farelake.operators import quality as Q
 from farelake.operators import stats as S
 from farelake.operators import trips as T
@@ -489,3 +489,45 @@ def airline_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = per.groupBy(*key).agg(F.sum("n_trips").alias("_total"))
     return per.join(totals, key).select(
         *key, "airline", "n_trips", (F.col("n_trips") / F.col("_total")).alias("share"))
+
+
+ROUTE_LEAD_TIME_ADVICE_SQL = _DISTINCT_TRIPS + """
+, b AS (
+  SELECT country_from, country_to, CAST(floor(lead_days / 5) * 5 AS INTEGER) AS bin_start,
+         avg(CAST(full_price AS DOUBLE)) AS bin_mean, count(*) AS n
+  FROM d GROUP BY ALL
+),
+r AS (SELECT country_from, country_to, avg(CAST(full_price AS DOUBLE)) AS route_mean, count(*) AS n_trips
+      FROM d GROUP BY ALL),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY country_from, country_to ORDER BY bin_mean, bin_start) AS rk FROM b
+)
+SELECT best.country_from, best.country_to, best.bin_start AS best_bin_start,
+       CAST(best.bin_start AS VARCHAR) || '-' || CAST(best.bin_start + 4 AS VARCHAR) AS best_bin_label,
+       best.bin_mean AS best_mean_price, best.n AS n_in_bin, r.route_mean AS route_mean_price, r.n_trips,
+       (r.route_mean - best.bin_mean) / r.route_mean AS saving_share
+FROM best JOIN r USING (country_from, country_to) WHERE rk = 1
+"""
+
+
+def route_lead_time_advice(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+    """Per route, the lead-time bin with the lowest mean full price and its saving against the route mean.
+
+    Ties go to the earlier bin.  The per-route window spans the route's lead
+    bins only, a number bounded by the lead-time range.
+    """
+    trips = distinct_trips(spark, data_dir)
+    price = F.col("full_price").cast("double")
+    bins = trips.withColumn("bin_start", lead_bin_start("lead_days", size)).groupBy(
+        "country_from", "country_to", "bin_start").agg(F.avg(price).alias("best_mean_price"),
+                                                       F.count(F.lit(1)).alias("n_in_bin"))
+    routes = trips.groupBy("country_from", "country_to").agg(
+        F.avg(price).alias("route_mean_price"), F.count(F.lit(1)).alias("n_trips"))
+    w = Window.partitionBy("country_from", "country_to").orderBy("best_mean_price", "bin_start")
+    best = bins.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
+    return best.join(routes, ["country_from", "country_to"]).select(
+        "country_from", "country_to", F.col("bin_start").alias("best_bin_start"),
+        lead_bin_label(F.col("bin_start"), size).alias("best_bin_label"),
+        "best_mean_price", "n_in_bin", "route_mean_price", "n_trips",
+        ((F.col("route_mean_price") - F.col("best_mean_price")) / F.col("route_mean_price")).alias("saving_share"),
+    )
