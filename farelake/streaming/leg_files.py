@@ -10,6 +10,7 @@ overwritten.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame
@@ -22,22 +23,32 @@ from farelake.streaming.common import read_if_exists, run_available
 LINE_KEY = ["file_path", "line_no"]
 
 
+def _file_key(path: str):
+    """Partition value of a file: a letter and the MD5 of its path, always read back as text."""
+    return F.concat(F.lit("f"), F.md5(path))
+
+
 def upsert_batch(batch: DataFrame, store: str) -> None:
     spark = batch.sparkSession
     lines_path, out_path = os.path.join(store, "lines"), os.path.join(store, "parsed")
-    fresh = batch.select("file_path", "line_no", "line").dropDuplicates(LINE_KEY).cache()
+    fresh = (batch.select("file_path", "line_no", "line").dropDuplicates(LINE_KEY)
+             .withColumn("file_key", _file_key("file_path")).cache())
     files = [r[0] for r in fresh.select("file_path").distinct().collect()]
     if not files:
         fresh.unpersist()
         return
+    # Staged lines are partitioned by a hash of the file path, so only the batch's files are read.
+    keys = ["f" + hashlib.md5(f.encode("utf-8")).hexdigest() for f in files]
     staged = read_if_exists(spark, lines_path)
     new = fresh
     if staged is not None:
-        new = fresh.join(staged.where(F.col("file_path").isin(files)).select(*LINE_KEY), LINE_KEY, "left_anti")
-    new.write.mode("append").parquet(lines_path)
+        old = staged.where(F.col("file_key").isin(keys)).select(*LINE_KEY)
+        new = fresh.join(old, LINE_KEY, "left_anti")
+    new.write.mode("append").partitionBy("file_key").parquet(lines_path)
     fresh.unpersist()
-    lines = spark.read.parquet(lines_path).where(F.col("file_path").isin(files))
-    parsed = LF.ingest_leg_files(lines).withColumn("file_key", F.md5("file_path"))
+    lines = (spark.read.parquet(lines_path).where(F.col("file_key").isin(keys))
+             .select("file_path", "line_no", "line"))
+    parsed = LF.ingest_leg_files(lines).withColumn("file_key", _file_key("file_path"))
     write_partitioned(parsed, out_path, ["file_key"])
 
 

@@ -39,8 +39,11 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
                       seen_path, ["batch_id"])
     legs = PG.extract_legs(first)
     stored = read_if_exists(spark, legs_path)
+    dates = [r[0] for r in pages.select("scrape_date").distinct().collect()]
     if stored is not None:
-        offsets = (stored.where(F.col("batch_id") < batch_id).groupBy("scrape_date")
+        # Only the batch's scrape dates are read (the legs are partitioned by date).
+        offsets = (stored.where(F.col("scrape_date").isin(dates) & (F.col("batch_id") < batch_id))
+                   .groupBy("scrape_date")
                    .agg(F.max("offer_id").alias("_base")))
         legs = legs.join(offsets, "scrape_date", "left").withColumn(
             "offer_id", F.col("offer_id") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
