@@ -14,6 +14,7 @@ from farelake.session import local_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run, list or write one job."""
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding fare_legs.parquet, fare_trips.parquet, ...")

@@ -163,6 +163,7 @@ def normalize_trips_with_rejects(trips: DataFrame) -> DataFrame:
 
 
 def normalize_trips(trips: DataFrame) -> DataFrame:
+    """Cleaned trip rows; old-style one-way rows are left out."""
     return normalize_trips_with_rejects(trips).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 

@@ -9,10 +9,12 @@ from farelake.sources.tables import read_table
 
 
 def legs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored leg table of a data folder."""
     return read_table(spark, data_dir, "fare_legs")
 
 
 def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trip table of a data folder."""
     return read_table(spark, data_dir, "fare_trips")
 
 

@@ -17,26 +17,32 @@ from farelake.sources.reports import write_delimited
 
 
 def write_route_minima_report(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Route minima as ';' text with a header."""
     write_delimited(leg_reports.route_minima_report(spark, data_dir), out, sep=";")
 
 
 def write_hot_flights_report(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Hot flights as ';' text with a header."""
     write_delimited(leg_reports.hot_flights_report(spark, data_dir), out, sep=";")
 
 
 def write_cheapest_by_lead_day_report(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Cheapest route per snapshot and lead day as ';' text with a header."""
     write_delimited(leg_reports.cheapest_by_lead_day_report(spark, data_dir), out, sep=";")
 
 
 def write_flight_price_stats_report(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Flight price statistics as ';' UTF-8 text with a header."""
     write_delimited(leg_reports.flight_price_stats_report(spark, data_dir), out, sep=";")
 
 
 def write_top_connections_report(spark: SparkSession, data_dir: str, out: str) -> None:
+    """The ten cheapest connections as ',' text with a header."""
     write_delimited(trip_jobs.top_connections_report(spark, data_dir), out, sep=",")
 
 
 def write_airline_daily_means_report(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Airline daily means as a Parquet table partitioned by scrape date."""
     (trip_jobs.airline_daily_means_report(spark, data_dir)
      .write.mode("errorifexists").partitionBy("scrape_date").parquet(out))
 

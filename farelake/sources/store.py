@@ -54,6 +54,7 @@ def append_snapshot_legs(legs: DataFrame, store_path: str) -> None:
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The daily leg store with its columns in table order."""
     return spark.read.parquet(store_path).select(*STORE_COLUMNS)
 
 

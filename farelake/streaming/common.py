@@ -25,6 +25,7 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 

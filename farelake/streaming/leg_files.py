@@ -29,6 +29,7 @@ def _file_key(path: str):
 
 
 def upsert_batch(batch: DataFrame, store: str) -> None:
+    """Apply one micro-batch of file lines to the staging table and the parsed output."""
     spark = batch.sparkSession
     lines_path, out_path = os.path.join(store, "lines"), os.path.join(store, "parsed")
     fresh = (batch.select("file_path", "line_no", "line").dropDuplicates(LINE_KEY)

@@ -23,6 +23,7 @@ GROUP = ["scrape_date", "scrape_time", "country_from", "country_to"]
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Apply one micro-batch of fetched pages to the stores (see the module docstring)."""
     spark = batch.sparkSession
     seen_path = os.path.join(store, "fetches")
     legs_path = os.path.join(store, "legs")

@@ -20,6 +20,7 @@ from farelake.streaming.common import null_safe_on, read_if_exists, run_availabl
 
 
 def upsert_batch(batch: DataFrame, store: str) -> None:
+    """Apply one micro-batch of legs to the leg store and the route minima."""
     spark = batch.sparkSession
     legs_path, minima_path = os.path.join(store, "legs"), os.path.join(store, "minima")
     fresh = normalize_legs(batch).select(*LEG_COLUMNS).dropDuplicates().cache()
