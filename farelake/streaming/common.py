@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from farelake.sources.store import path_exists
@@ -25,8 +26,14 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """The Parquet table at ``path``, or None before its first rows were written."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        # The folder exists but holds no data files yet (only empty writes so far).
+        return None
 
 
 def run_available(query_builder, checkpoint: str):

@@ -1,18 +1,25 @@
 """Legs extracted from result pages as they are fetched.
 
-Each micro-batch takes the earliest fetch of every snapshot and route it
-holds, skips snapshots and routes already extracted by an earlier batch,
-and numbers the new offers above the largest offer id already stored for
-their scrape date.  Legs are written into partitions keyed by scrape date
-and batch id with dynamic overwrite, so a replayed batch rewrites only its
-own partitions and numbers its offers the same way again.
+Pages may arrive up to ``lateness`` after later fetches, and a snapshot and
+route counts only its earliest fetch.  Each micro-batch therefore stages its
+pages and extracts a snapshot and route only once it is final: when pages
+fetched more than ``lateness`` after its earliest fetch have been seen, no
+earlier fetch of it can still arrive.  When the input is exhausted the
+remaining groups are flushed.
+
+Every write is keyed by an emit sequence (``2 * batch_id`` for a micro-batch,
+``2 * batch_id + 1`` for the flush after it) and uses dynamic partition
+overwrite, and every read only looks at earlier sequences, so a replayed
+batch or flush rewrites exactly its own partitions.  New offers are numbered
+above the largest offer id already stored for their scrape date.
 """
 
 from __future__ import annotations
 
+import datetime
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.sources import pages as PG
@@ -22,41 +29,78 @@ from farelake.streaming.common import read_if_exists, run_available
 GROUP = ["scrape_date", "scrape_time", "country_from", "country_to"]
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Apply one micro-batch of fetched pages to the stores (see the module docstring)."""
-    spark = batch.sparkSession
-    seen_path = os.path.join(store, "fetches")
-    legs_path = os.path.join(store, "legs")
-    rejects_path = os.path.join(store, "rejects")
-    pages = batch.cache()
-    rejects = PG.page_rejects(pages).withColumn("batch_id", F.lit(batch_id))
-    write_partitioned(rejects, rejects_path, ["batch_id"])
-    first = PG.first_fetches(pages)
-    seen = read_if_exists(spark, seen_path)
-    if seen is not None:
-        earlier = seen.where(F.col("batch_id") < batch_id).select(*GROUP).distinct()
-        first = first.join(earlier, GROUP, "left_anti")
-    write_partitioned(first.select(*GROUP, "page_id", "fetched_at").withColumn("batch_id", F.lit(batch_id)),
-                      seen_path, ["batch_id"])
+def _paths(store: str) -> dict[str, str]:
+    return {k: os.path.join(store, k) for k in ("pending", "emitted", "legs", "rejects")}
+
+
+def _emit(spark: SparkSession, store: str, seq: int, lateness: datetime.timedelta | None) -> None:
+    """Extract every final, not yet emitted group from the pages staged before or at ``seq``."""
+    p = _paths(store)
+    pending = read_if_exists(spark, p["pending"])
+    if pending is None:
+        return
+    pending = pending.where(F.col("emit_seq") <= seq).drop("emit_seq")
+    emitted = read_if_exists(spark, p["emitted"])
+    groups = pending.where(F.col("html").isNotNull()).groupBy(*GROUP).agg(F.min("fetched_at").alias("_first"))
+    if emitted is not None:
+        done = emitted.where(F.col("emit_seq") < seq).select(*GROUP).distinct()
+        groups = groups.join(done, GROUP, "left_anti")
+    if lateness is not None:
+        horizon = pending.agg(F.max("fetched_at")).first()[0]
+        if horizon is None:
+            return
+        groups = groups.where(F.col("_first") < F.lit(horizon - lateness))
+    ready = pending.join(groups.select(*GROUP), GROUP, "left_semi")
+    first = PG.first_fetches(ready).cache()
+    dates = [r[0] for r in first.select("scrape_date").distinct().collect()]
+    write_partitioned(first.select(*GROUP, "page_id", "fetched_at").withColumn("emit_seq", F.lit(seq)),
+                      p["emitted"], ["emit_seq"])
     legs = PG.extract_legs(first)
-    stored = read_if_exists(spark, legs_path)
-    dates = [r[0] for r in pages.select("scrape_date").distinct().collect()]
-    if stored is not None:
-        # Only the batch's scrape dates are read (the legs are partitioned by date).
-        offsets = (stored.where(F.col("scrape_date").isin(dates) & (F.col("batch_id") < batch_id))
-                   .groupBy("scrape_date")
-                   .agg(F.max("offer_id").alias("_base")))
+    stored = read_if_exists(spark, p["legs"])
+    if stored is not None and dates:
+        offsets = (stored.where(F.col("scrape_date").isin(dates) & (F.col("emit_seq") < seq))
+                   .groupBy("scrape_date").agg(F.max("offer_id").alias("_base")))
         legs = legs.join(offsets, "scrape_date", "left").withColumn(
             "offer_id", F.col("offer_id") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
-    write_partitioned(legs.withColumn("batch_id", F.lit(batch_id)), legs_path, ["scrape_date", "batch_id"])
-    pages.unpersist()
+    write_partitioned(legs.withColumn("emit_seq", F.lit(seq)), p["legs"], ["scrape_date", "emit_seq"])
+    first.unpersist()
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, store: str, lateness: datetime.timedelta) -> None:
+    """Stage one micro-batch of fetched pages, record its rejects and extract the groups now final."""
+    spark = batch.sparkSession
+    p = _paths(store)
+    seq = 2 * batch_id
+    write_partitioned(batch.withColumn("emit_seq", F.lit(seq)), p["pending"], ["emit_seq"])
+    rejects = PG.page_rejects(batch).withColumn("emit_seq", F.lit(seq))
+    write_partitioned(rejects, p["rejects"], ["emit_seq"])
+    _emit(spark, store, seq, lateness)
+
+
+def flush(spark: SparkSession, store: str, last_batch_id: int) -> None:
+    """Extract every group still held back, once the input is exhausted."""
+    _emit(spark, store, 2 * last_batch_id + 1, None)
 
 
-def run(pages_stream: DataFrame, store: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
-    """Consume the stream; return (legs, rejects) as stored."""
-    writer = pages_stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, store))
-    run_available(writer, checkpoint)
+def run(pages_stream: DataFrame, store: str, checkpoint: str,
+        lateness: datetime.timedelta = datetime.timedelta(hours=48)) -> tuple[DataFrame, DataFrame]:
+    """Consume the stream, flush what is held back; return (legs, rejects) as stored."""
+    writer = pages_stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, store, lateness))
+    query = run_available(writer, checkpoint)
     spark = pages_stream.sparkSession
-    legs = spark.read.parquet(os.path.join(store, "legs")).drop("batch_id")
-    rejects = spark.read.parquet(os.path.join(store, "rejects")).drop("batch_id")
+    progress = query.lastProgress
+    last = int(progress["batchId"]) if progress else 0
+    flush(spark, store, last)
+    p = _paths(store)
+    legs = read_if_exists(spark, p["legs"])
+    if legs is None:
+        legs = spark.createDataFrame([], "page_id bigint, scrape_date date, scrape_time string, "
+                                         "country_from string, country_to string, offer_id bigint, "
+                                         "direction string, leg_seq int, airline string, price decimal(12,2)")
+    else:
+        legs = legs.drop("emit_seq")
+    rejects = read_if_exists(spark, p["rejects"])
+    rejects = rejects.drop("emit_seq") if rejects is not None else spark.createDataFrame(
+        [], "page_id bigint, scrape_date date, scrape_time string, country_from string, country_to string, "
+            "reason string")
     return legs, rejects

@@ -76,3 +76,29 @@ def test_page_stream_matches_batch_legs(spark, data_root, tmp_path):
         per_offer.setdefault((d, o), set()).add(p)
     assert all(len(p) == 1 for p in per_offer.values())
     assert rejects.count() == PG.page_rejects(spark.read.parquet(src)).count()
+
+
+def test_late_earlier_fetch_wins(spark, tmp_path):
+    from farelake.streaming import pages as SP
+    from tests.test_pages import _pages
+
+    import pyarrow as pa
+
+    pages = _pages(spark)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+
+    full = pa.Table.from_pandas(pages.orderBy("page_id").toPandas(), preserve_index=False)
+
+    def write(rows, name):
+        table = full.take(rows) if rows else full.slice(0, 0)
+        pq.write_table(table, str(feed / name), coerce_timestamps="us", allow_truncated_timestamps=True)
+
+    # The later fetch (page 2) lands first; the earlier fetch (page 1) arrives in the next file.
+    write([1, 2], "result_pages-000.parquet")
+    write([0, 3, 4], "result_pages-001.parquet")
+    write([], "result_pages.parquet")
+    stream = table_stream(spark, str(feed), "result_pages", max_files=1)
+    legs, rejects = SP.run(stream, str(tmp_path / "store"), str(tmp_path / "ckpt"))
+    assert {r.page_id for r in legs.collect()} == {1, 3}
+    assert {r.page_id for r in rejects.collect()} == {3, 4, 5}
