@@ -125,3 +125,26 @@ def test_training_resumes_from_saved_models(spark):
              for r in RF.train_route_models(trips, mdir, workers=2, resume=True).collect()}
     assert math.isclose(again[("Poland", "Spain")], first[("Poland", "Spain")], rel_tol=1e-9)
     assert set(again) == {("Poland", "Spain"), ("Italy", "Spain")}
+
+
+def test_one_hot_features_end_with_the_numeric_columns(spark):
+    trips = _trips(spark, 60)
+    out = FT.one_hot_pipeline().fit(trips).transform(trips).select(
+        "scrape_hour", "lead_days", "stay_days", "features").collect()
+    sizes = {r.features.size for r in out}
+    assert len(sizes) == 1 and sizes.pop() > 3
+    for r in out:
+        tail = r.features.toArray()[-3:]
+        assert list(tail) == [r.scrape_hour, r.lead_days, r.stay_days]
+
+
+def test_depth_tuning_picks_one_depth(spark, data_root):
+    import os
+
+    from farelake.plans import model_jobs
+
+    rows = model_jobs.tune_price_model(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert sorted(r.max_depth for r in rows) == [2, 4, 30]
+    assert sum(r.chosen for r in rows) == 1
+    best = min(rows, key=lambda r: r.cv_rmse)
+    assert best.chosen
