@@ -77,3 +77,31 @@ def duplicate_leg_rows(legs: DataFrame) -> DataFrame:
         F.col("_first.src_file").alias("first_file"), F.col("_first.line_no").alias("first_line"),
     )
 
+
+
+def _minutes(c: str):
+    """Minutes after midnight of an ``H:mm`` or ``HH:mm`` time."""
+    return F.substring_index(F.col(c), ":", 1).try_cast("int") * 60 + F.substring_index(F.col(c), ":", -1).try_cast("int")
+
+
+def connection_layovers(stored: DataFrame) -> DataFrame:
+    """Per connecting place of two-leg journeys: layover minutes and mismatched connections.
+
+    The first leg's arrival place is the connecting place; a connection is
+    mismatched when the second leg departs from somewhere else.  Layovers wrap
+    past midnight (modulo one day), since legs carry only clock times.
+    """
+    leg = F.struct("src_file", "line_no", "arrival_time", "arrive_to", "depart_time", "depart_from")
+    journeys = stored.groupBy(*JOURNEY_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.min(leg).alias("a"), F.max(leg).alias("b"))
+    pairs = journeys.where(F.col("n") == 2).select(
+        F.col("a.arrive_to").alias("place"),
+        (F.col("a.arrive_to") != F.col("b.depart_from")).alias("mismatch"),
+        F.pmod(_minutes("b.depart_time") - _minutes("a.arrival_time"), F.lit(1440)).alias("layover"),
+    )
+    return pairs.groupBy("place").agg(
+        F.count(F.lit(1)).alias("n_connections"),
+        F.sum(F.col("mismatch").cast("int")).cast("bigint").alias("n_mismatched"),
+        F.avg("layover").alias("mean_layover_minutes"),
+        F.min("layover").cast("int").alias("min_layover_minutes"),
+    )

@@ -531,3 +531,28 @@ def route_lead_time_advice(spark: SparkSession, data_dir: str, size: int = 5) ->
         "best_mean_price", "n_in_bin", "route_mean_price", "n_trips",
         ((F.col("route_mean_price") - F.col("best_mean_price")) / F.col("route_mean_price")).alias("saving_share"),
     )
+
+
+CONNECTION_LAYOVERS_SQL = "WITH " + _stored_sql(False) + f""",
+o AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY {_JKEY} ORDER BY src_file, line_no) AS a,
+    count(*) OVER (PARTITION BY {_JKEY}) AS n
+  FROM s
+),
+pr AS (
+  SELECT f.arrive_to AS place, f.arrive_to <> l.depart_from AS mismatch,
+    ((TRY_CAST(split_part(l.depart_time, ':', 1) AS INTEGER) * 60 + TRY_CAST(split_part(l.depart_time, ':', 2) AS INTEGER))
+     - (TRY_CAST(split_part(f.arrival_time, ':', 1) AS INTEGER) * 60 + TRY_CAST(split_part(f.arrival_time, ':', 2) AS INTEGER))
+     + 1440) % 1440 AS layover
+  FROM (SELECT * FROM o WHERE a = 1 AND n = 2) f JOIN (SELECT * FROM o WHERE a = 2 AND n = 2) l USING ({_JKEY})
+)
+SELECT place, count(*) AS n_connections, CAST(sum(CASE WHEN mismatch THEN 1 ELSE 0 END) AS BIGINT) AS n_mismatched,
+       avg(layover) AS mean_layover_minutes, CAST(min(layover) AS INTEGER) AS min_layover_minutes
+FROM pr GROUP BY ALL
+"""
+
+
+def connection_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layovers and mismatched connections per connecting place of two-leg journeys."""
+    return Q.connection_layovers(stored_legs(legs_table(spark, data_dir)))
