@@ -2,6 +2,7 @@
 
 from farelake.functions.columns import (
     DAYPART_CODES,
+    LONG_PLACE,
     daypart,
     hour_of,
     keyed_int,
@@ -12,5 +13,6 @@ from farelake.functions.columns import (
     lead_bin_start,
     pad_time,
     parse_flight_date,
+    short_place,
     weekday_sunday0,
 )

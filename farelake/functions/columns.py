@@ -96,3 +96,13 @@ def keyed_normal(seed: int, purpose: str, *keys: str | Column) -> Column:
     u1 = keyed_uniform(seed, purpose + ":u1", *keys)
     u2 = keyed_uniform(seed, purpose + ":u2", *keys)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(6.283185307179586) * u2)
+
+
+# A long scraped place form: city, no-break space, airport code, the city again,
+# a parenthesised long name, the code again and a flight number.
+LONG_PLACE = r"^(\S+)\x{00A0}([A-Z]{3})\1 \(.*\) \2 \S+$"
+
+
+def short_place(c: str | Column) -> Column:
+    """``City CODE`` for a long scraped place form; other places are returned as written."""
+    return F.regexp_replace(_col(c), LONG_PLACE, "$1 $2")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators import legs as L
 from farelake.operators import stats as S
+from farelake.functions import LONG_PLACE, short_place
 from farelake.plans.common import legs_table
 from farelake.schemas import LEG_COLUMNS, OFFER_KEY, ROUTE, SNAPSHOT
 
@@ -457,3 +458,32 @@ def fare_drop_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.1)
     prev = F.col("prev_price")
     return changes.where((prev > 0) & ((prev - F.col("price")) >= F.lit(min_drop) * prev)).withColumn(
         "drop_share", (prev - F.col("price")).cast("double") / prev.cast("double"))
+
+
+PLACE_NAME_FORMS_SQL = r"""
+WITH p AS (
+  SELECT depart_from AS place FROM fare_legs UNION ALL SELECT arrive_to FROM fare_legs
+)
+SELECT place, regexp_replace(place, '^(\S+)\x{00A0}([A-Z]{3})(\S+) \(.*\) ([A-Z]{3}) \S+$', '\1 \2') AS short_form,
+       count(*) AS n_legs
+FROM p
+WHERE regexp_full_match(place, '^(\S+)\x{00A0}([A-Z]{3})(\S+) \(.*\) ([A-Z]{3}) \S+$')
+  AND regexp_extract(place, '^(\S+)\x{00A0}([A-Z]{3})(\S+) \(.*\) ([A-Z]{3}) \S+$', 1)
+      = regexp_extract(place, '^(\S+)\x{00A0}([A-Z]{3})(\S+) \(.*\) ([A-Z]{3}) \S+$', 3)
+  AND regexp_extract(place, '^(\S+)\x{00A0}([A-Z]{3})(\S+) \(.*\) ([A-Z]{3}) \S+$', 2)
+      = regexp_extract(place, '^(\S+)\x{00A0}([A-Z]{3})(\S+) \(.*\) ([A-Z]{3}) \S+$', 4)
+GROUP BY ALL
+"""
+
+
+def place_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long scraped place forms with their short ``City CODE`` form and how many legs use them.
+
+    A lookup for matching places across legs: the long form carries a
+    no-break space, the city twice, a long name and a flight number.
+    """
+    legs = legs_table(spark, data_dir)
+    places = legs.select(F.explode(F.array("depart_from", "arrive_to")).alias("place"))
+    return (places.where(F.col("place").rlike(LONG_PLACE))
+            .groupBy("place").agg(F.count(F.lit(1)).alias("n_legs"))
+            .select("place", short_place("place").alias("short_form"), "n_legs"))

@@ -68,3 +68,14 @@ def test_capped_bands(spark):
     df = spark.createDataFrame([(1,), (5,), (50,), (51,), (300,)], "d int")
     got = [r[0] for r in df.select(lead_band_upper("d", 5, cap=50)).collect()]
     assert got == [5, 5, 50, None, None]
+
+
+def test_short_place_forms(spark):
+    from farelake.functions import short_place
+
+    # Made-up place names in the long scraped form and in the short form.
+    rows = [("Vemoum VIAVemoum (Vemoum Central) VIA W2184",), ("Vemoum VIA",),
+            ("Taki TMIOther (Taki Central) TMI W1",)]
+    df = spark.createDataFrame(rows, "p string")
+    assert [r[0] for r in df.select(short_place("p")).collect()] == [
+        "Vemoum VIA", "Vemoum VIA", "Taki TMIOther (Taki Central) TMI W1"]
