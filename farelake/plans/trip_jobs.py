@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions import keyed_uniform, lead_bin_label, lead_bin_start
+from farelake.functions import keyed_uniform, lead_bin_label, lead_bin_start, short_place
 from farelake.operators import quality as Q
 from farelake.operators import stats as S
 from farelake.operators import trips as T
@@ -556,3 +556,26 @@ FROM pr GROUP BY ALL
 def connection_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layovers and mismatched connections per connecting place of two-leg journeys."""
     return Q.connection_layovers(stored_legs(legs_table(spark, data_dir)))
+
+
+def _short_place_sql(col: str) -> str:
+    pat = r"'^(\S+)\x{00A0}([A-Z]{3})(\S+) \(.*\) ([A-Z]{3}) \S+$'"
+    return (f"CASE WHEN regexp_full_match({col}, {pat}) AND regexp_extract({col}, {pat}, 1) = "
+            f"regexp_extract({col}, {pat}, 3) AND regexp_extract({col}, {pat}, 2) = regexp_extract({col}, {pat}, 4) "
+            f"THEN regexp_extract({col}, {pat}, 1) || ' ' || regexp_extract({col}, {pat}, 2) ELSE {col} END")
+
+
+NORMALIZED_CONNECTION_MEANS_SQL = _SLOT_LEGS_SQL + f"""
+SELECT slot, {_short_place_sql('depart_from')} AS depart_from, {_short_place_sql('arrive_to')} AS arrive_to,
+       avg(CAST(full_price AS DOUBLE)) AS mean_price, count(*) AS n
+FROM sl GROUP BY ALL
+"""
+
+
+def normalized_connection_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean full trip price per slot and place pair, long place forms mapped to ``City CODE`` first."""
+    trips = distinct_trips(spark, data_dir)
+    legs = T.trip_slots(trips, keep=["full_price"]).where(F.trim("airline") != F.lit("none"))
+    return legs.groupBy("slot", short_place("depart_from").alias("depart_from"),
+                        short_place("arrive_to").alias("arrive_to")).agg(
+        F.avg(F.col("full_price").cast("double")).alias("mean_price"), F.count(F.lit(1)).alias("n"))
