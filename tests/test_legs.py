@@ -83,3 +83,18 @@ def test_unseen_airline_gets_the_extra_code(spark):
                                  "lead_days int, stay_days int")
     coded = FT.coded_features(grid, codes, {c: "airline" for c in FT.CODED_AIRLINES}).first()
     assert (coded.f1, coded.f2, coded.f3, coded.f4) == (2.0, 2.0, 1.0, 2.0)
+
+
+def test_layovers_wrap_past_midnight(spark):
+    from farelake.operators.quality import connection_layovers
+
+    rows = [
+        leg(5, "There", "21/06/19", "A", 10, "22:00", "X", "23:30", "Hub", 2),
+        leg(5, "There", "21/06/19", "B", 10, "0:45", "Hub", "03:00", "Y", 3),
+        leg(6, "There", "21/06/19", "A", 10, "10:00", "X", "12:00", "Hub", 4),
+        leg(6, "There", "21/06/19", "B", 10, "14:00", "Elsewhere", "16:00", "Y", 5),
+    ]
+    out = {r.place: r for r in connection_layovers(L.stored_legs(legs_df(spark, rows))).collect()}
+    hub = out["Hub"]
+    assert (hub.n_connections, hub.n_mismatched, hub.min_layover_minutes) == (2, 1, 75)
+    assert hub.mean_layover_minutes == (75 + 120) / 2
