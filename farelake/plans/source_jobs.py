@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions import pad_time
 from farelake.operators import filters as FL
 from farelake.operators import links as LK
 from farelake.operators.legs import route_minima, stored_legs
@@ -417,3 +418,48 @@ SELECT config_id, CASE WHEN config_id IN (SELECT config_id FROM bad) THEN 'error
        CAST(n_legs AS BIGINT) AS n_legs
 FROM cnt
 """
+
+
+SNAPSHOT_COVERAGE_SQL = r"""
+WITH routes AS (
+  SELECT DISTINCT trim(country_from) AS country_from, trim(country_to) AS country_to FROM search_links
+  WHERE regexp_replace(url, '^[\s\x{00a0}]+|[\s\x{00a0}]+$', '', 'g') <> 'https://search.fares.example/'
+),
+seen AS (
+  SELECT DISTINCT scrape_date, regexp_replace(scrape_time, '^(\d):', '0\1:') AS scrape_time, country_from, country_to
+  FROM fare_legs
+),
+snaps AS (SELECT DISTINCT scrape_date, scrape_time FROM seen),
+hit AS (SELECT s.scrape_date, s.scrape_time, count(*) AS n FROM seen s
+        JOIN routes r USING (country_from, country_to) GROUP BY ALL),
+extra AS (SELECT s.scrape_date, s.scrape_time, count(*) AS n FROM seen s
+          ANTI JOIN routes r USING (country_from, country_to) GROUP BY ALL)
+SELECT snaps.scrape_date, snaps.scrape_time, (SELECT count(*) FROM routes) AS n_routes_listed,
+       coalesce(hit.n, 0) AS n_routes_scraped,
+       CAST((SELECT count(*) FROM routes) - coalesce(hit.n, 0) AS BIGINT) AS n_routes_missing,
+       coalesce(extra.n, 0) AS n_routes_unlisted
+FROM snaps LEFT JOIN hit USING (scrape_date, scrape_time) LEFT JOIN extra USING (scrape_date, scrape_time)
+"""
+
+
+def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, how many routes with a usable search link were scraped, missed, or scraped unlisted.
+
+    The listed routes are the usable search links (a table of at most one row
+    per route); each snapshot's scraped routes come from one aggregation of
+    the legs, so missed scraper runs show as missing routes.
+    """
+    links = LK.usable_search_links(read_table(spark, data_dir, "search_links")).select(
+        F.trim("country_from").alias("country_from"), F.trim("country_to").alias("country_to")).distinct()
+    legs = legs_table(spark, data_dir)
+    seen = legs.select("scrape_date", pad_time("scrape_time").alias("scrape_time"),
+                       "country_from", "country_to").distinct()
+    listed = links.agg(F.count(F.lit(1)).alias("n_routes_listed"))
+    marked = seen.join(links.withColumn("_listed", F.lit(1)), ["country_from", "country_to"], "left")
+    per_snap = marked.groupBy("scrape_date", "scrape_time").agg(
+        F.count(F.col("_listed")).alias("n_routes_scraped"),
+        F.count(F.when(F.col("_listed").isNull(), 1)).alias("n_routes_unlisted"))
+    n = listed.first()[0]
+    return per_snap.select(
+        "scrape_date", "scrape_time", F.lit(n).cast("bigint").alias("n_routes_listed"), "n_routes_scraped",
+        (F.lit(n) - F.col("n_routes_scraped")).cast("bigint").alias("n_routes_missing"), "n_routes_unlisted")
