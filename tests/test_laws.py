@@ -82,3 +82,24 @@ def test_imputed_prices_are_unbiased_per_bin(spark, data_root):
         if len(diffs) >= 1000:
             sd = stats[key][1] or 1.0
             assert abs(sum(diffs) / len(diffs) - 0.5) <= 0.5 + 4 * sd / math.sqrt(len(diffs))
+
+
+def test_redrawn_dayparts_keep_the_cyclic_gap(spark, data_root):
+    from farelake.operators.backfill import redraw_dayparts
+
+    codes = {"morning": 0, "afternoon": 1, "evening": 2, "night": 3}
+    data_dir = os.path.join(data_root, "sf0.001")
+    before = trips_table(spark, data_dir).collect()
+    after = redraw_dayparts(trips_table(spark, data_dir)).collect()
+    assert len(before) == len(after)
+    moved = 0
+    for old, new in zip(before, after):
+        for slot in ("1_there", "1_back", "2_there", "2_back"):
+            d0, a0 = old[f"depart_part{slot}"], old[f"arrival_part{slot}"]
+            d1, a1 = new[f"depart_part{slot}"], new[f"arrival_part{slot}"]
+            if d0 in codes and a0 in codes:
+                assert (codes[a1] - codes[d1]) % 4 == (codes[a0] - codes[d0]) % 4
+                moved += d1 != d0
+            else:
+                assert (d1, a1) == (d0, a0)
+    assert moved > 0
