@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -103,3 +104,22 @@ def test_redrawn_dayparts_keep_the_cyclic_gap(spark, data_root):
             else:
                 assert (d1, a1) == (d0, a0)
     assert moved > 0
+
+
+def test_backfill_job_size_and_shift_law(spark, data_root):
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(data_root, "odd")
+    trips = trips_table(spark, data_dir)
+    first = trips.agg(F.min("scrape_date")).first()[0]
+    seeds = trips.where(F.col("scrape_date") == first).count()
+    out = backfill_jobs.backfill_history(spark, data_dir)
+    assert out.count() == seeds * 59
+    assert out.where(~F.col("is_synthetic")).count() == 0
+    shifted = backfill_jobs.shift_snapshot(spark, data_dir).collect()
+    for old, new in zip(trips.collect(), shifted):
+        assert new.scrape_date == old.scrape_date - datetime.timedelta(days=1)
+        if old.lead_days + 1 <= 90:
+            assert new.lead_days == old.lead_days + 1
+        else:
+            assert 0 <= new.lead_days <= 10
