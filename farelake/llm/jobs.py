@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.chosen_path import similarity_join
 from farelake.llm.decontamination import find_benchmark_passages
 from farelake.llm.line_dedup import remove_repeated_lines
 from farelake.llm.mixing import Mixture
 from farelake.llm.sharding import interleave
+from farelake.llm.toxicity import fit, score_documents
 from farelake.sources.tables import read_table
 
 
@@ -40,3 +42,27 @@ def proportional_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return interleave(docs, shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _fold(folds: int = 5):
+    """A document's fold: the CRC-32 of its id as text, modulo ``folds``; a missing id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def toxicity_model(spark: SparkSession, data_dir: str):
+    """A toxicity model learned from the labelled documents outside fold 0."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return fit(docs.select("doc_id", "text").where(_fold() != 0).join(labels.select("doc_id", "toxic"), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score, decision and offending spans of each document; fold 0 is held out from training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_fold() == 0).alias("held_out"))
+    scored = score_documents(docs, toxicity_model(spark, data_dir), drop=("text",))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "toxic_words", "toxic_spans")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near-copies and its number of links."""
+    return similarity_join(read_table(spark, data_dir, "documents"))
