@@ -13,8 +13,10 @@ from farelake.llm.chosen_path import similarity_join
 from farelake.llm.decontamination import find_benchmark_passages
 from farelake.llm.line_dedup import remove_repeated_lines
 from farelake.llm.mixing import Mixture
+from farelake.llm.pitman_yor import score_texts
 from farelake.llm.sharding import interleave
 from farelake.llm.toxicity import fit, score_documents
+from farelake.llm.warc import archive_round_trip
 from farelake.sources.tables import read_table
 
 
@@ -66,3 +68,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near-copies and its number of links."""
     return similarity_join(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pages in compressed web archives and list their records as read back."""
+    return archive_round_trip(read_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document's text; fold 1 is held out from training."""
+    return score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text", (_fold() == 1).alias("held_out")))
