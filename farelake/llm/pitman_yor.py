@@ -30,7 +30,7 @@ from farelake.llm.words import mixed, slices, split_words
 
 CONTEXTS = 1 << 16
 #: Bytes of text whose words one bucket holds, on average.
-BUCKET_BYTES = 8_000_000
+BUCKET_BYTES = 3_000_000
 #: Documents that are looked at to find words too frequent for one bucket.
 SAMPLE_DOCUMENTS = 2_000
 SWEEPS, DRAWS = 2, 3
@@ -238,12 +238,20 @@ class _Bucket:
         return draw_tables(self.count, rate, s.discount, self.rng), rate
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the batches, one at a time; binary values stay where they are."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: column[i].as_buffer() if pa.types.is_binary(column.type) else column[i].as_py()
+                   for name, column in zip(batch.schema.names, batch.columns)}
+
+
 def _sums(shared: Shared, seated: bool, seed: int):
     """Each task's sums over its buckets: kind, key, customers and tables."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         customers, tables, totals = np.zeros(CONTEXTS), np.zeros(CONTEXTS), np.zeros(6)
         split = np.zeros((2, len(shared.frequent)))
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in _rows(batches):
             bucket = _Bucket(row, shared, seed)
             now = np.minimum(bucket.count, 1).astype(np.float64)
             if seated:
@@ -285,7 +293,7 @@ def _scores(shared: Shared, draws: int, seed: int):
     """Each task's part of the documents' scores, summed over its buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = {}, 0
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in _rows(batches):
             bucket = _Bucket(row, shared, seed)
             tables, chance = np.minimum(bucket.count, 1).astype(np.float64), np.zeros(len(bucket.count))
             for _ in range(draws):
@@ -365,7 +373,7 @@ def score_texts(docs: DataFrame, sweeps: int = SWEEPS, draws: int = DRAWS, seed:
 
 def _document_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents that the dealing listed, one row each."""
-    for row in (r for batch in batches for r in batch.to_pylist()):
+    for row in _rows(batches):
         ids, present = np.frombuffer(row["words"], np.int64), np.frombuffer(row["contexts"], np.uint8)
         yield pa.RecordBatch.from_pydict({
             "slice": np.full(len(ids), np.frombuffer(row["slice"], np.int64)[0]), "document": np.arange(len(ids), dtype=np.int32),
