@@ -39,7 +39,7 @@ _END, _START = np.uint64(0xE4D), np.uint64(0x57A27)
 _ROWS = 30_000
 _EXACT = 64
 
-_BUCKET_ROW = "bucket int, slice binary, words binary, word_pairs binary, contexts binary, trained binary, tokens binary, documents binary"
+_BUCKET_ROW = "bucket int, number long, slice binary, words binary, word_pairs binary, contexts binary, trained binary, tokens binary, documents binary"
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,7 +111,8 @@ def _deal(buckets: int, frequent: np.ndarray):
                     rows["documents"].append(held[row:end].astype(np.uint8).tobytes())
                     none = pa.nulls(len(used) + 1, pa.binary())
                     yield pa.RecordBatch.from_pydict({
-                        "bucket": np.append(used, -1 - (number >> 32) % buckets).astype(np.int32), "slice": rows["slice"], "words": rows["words"],
+                        "bucket": np.append(used, -1 - (number >> 32) % buckets).astype(np.int32),
+                        "number": np.full(len(used) + 1, number), "slice": rows["slice"], "words": rows["words"],
                         "word_pairs": rows["word_pairs"], "contexts": rows["contexts"], "trained": none, "tokens": none,
                         "documents": rows["documents"]})
                     number += 1
@@ -143,7 +144,7 @@ def _join_bucket(table: pa.Table) -> pa.Table:
     of_word = np.searchsorted(pair, np.append(np.flatnonzero(new_word), len(word)))
     names = np.concatenate(read("slice", np.int64))
     return pa.table({
-        "bucket": table["bucket"][:1], "slice": [names.tobytes()], "words": [word[new_word].tobytes()],
+        "bucket": table["bucket"][:1], "number": table["number"][:1], "slice": [names.tobytes()], "words": [word[new_word].tobytes()],
         "word_pairs": [np.diff(of_word).astype(np.uint32).tobytes()], "contexts": [context[pair].tobytes()],
         "trained": [trained.astype(np.uint32).tobytes()], "tokens": [tokens.tobytes()],
         "documents": [((source << np.uint32(16)) | mark if len(marks) < 65536 else
@@ -330,10 +331,25 @@ def _scores(shared: Shared, draws: int, seed: int):
 
 
 def _listed(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row per slice of documents: which of them have words here, and their sums."""
     for name, sums in parts.items():
+        at = np.flatnonzero(sums[0])
         yield pa.RecordBatch.from_pydict({
-            "slice": np.full(sums.shape[1], name), "document": np.arange(sums.shape[1], dtype=np.int32),
-            "score": sums[0], "base_score": sums[1], "n_known": sums[2].astype(np.int64)})
+            "slice": [name], "document": [at.astype(np.uint16).tobytes()], "sums": [sums[:, at].astype(np.float32).tobytes()]})
+
+
+def _add_up(listed: pa.Table, parts: pa.Table) -> pa.Table:
+    """The documents of one slice with the sums of all their words."""
+    row = {name: listed[name][0].as_buffer() for name in ("words", "word_pairs", "contexts", "documents")}
+    ids, present = np.frombuffer(row["words"], np.int64), np.frombuffer(row["contexts"], np.uint8)
+    total = np.zeros((3, len(ids)))
+    for document, sums in zip(parts["document"], parts["sums"]):
+        at = np.frombuffer(document.as_buffer(), np.uint16)
+        total[:, at] += np.frombuffer(sums.as_buffer(), np.float32).reshape(3, -1)
+    return pa.table({
+        "doc_id": pa.array(ids, mask=present == 0), "held_out": np.frombuffer(row["documents"], np.uint8).astype(bool),
+        "n_tokens": np.frombuffer(row["word_pairs"], np.uint32).astype(np.int64),
+        "n_known": np.rint(total[2]).astype(np.int64), "base_score": total[1], "score": total[0]})
 
 
 def score_texts(docs: DataFrame, sweeps: int = SWEEPS, draws: int = DRAWS, seed: int = 13,
@@ -361,21 +377,11 @@ def score_texts(docs: DataFrame, sweeps: int = SWEEPS, draws: int = DRAWS, seed:
     for sweep in range(sweeps):
         shared = _gathered(buckets, shared, True, seed + 1 + sweep)
     # a task adds up several buckets before anything is shuffled
-    parts = buckets.coalesce(max(1, n // 6)).mapInArrow(
-        _scores(shared, draws, seed + 100), "slice long, document int, score double, base_score double, n_known long")
-    listed = everything.where("bucket < 0").select("slice", "words", "word_pairs", "contexts", "documents").mapInArrow(
-        _document_list, "slice long, document int, doc_id long, held_out boolean, n_tokens long")
-    sums = parts.groupBy("slice", "document").agg(*[F.sum(c).alias(c) for c in ("score", "base_score", "n_known")])
-    return listed.join(sums, ["slice", "document"]).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(shared.tokens)).cast("long").alias("train_tokens"),
-        "base_score", "score")
-
-
-def _document_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents that the dealing listed, one row each."""
-    for row in _rows(batches):
-        ids, present = np.frombuffer(row["words"], np.int64), np.frombuffer(row["contexts"], np.uint8)
-        yield pa.RecordBatch.from_pydict({
-            "slice": np.full(len(ids), np.frombuffer(row["slice"], np.int64)[0]), "document": np.arange(len(ids), dtype=np.int32),
-            "doc_id": pa.array(ids, mask=present == 0), "held_out": np.frombuffer(row["documents"], np.uint8).astype(bool),
-            "n_tokens": np.frombuffer(row["word_pairs"], np.uint32).astype(np.int64)})
+    parts = buckets.coalesce(max(1, n // 8)).mapInArrow(
+        _scores(shared, draws, seed + 100), "slice long, document binary, sums binary")
+    listed = everything.where("bucket < 0").select(
+        "words", "word_pairs", "contexts", "documents", F.col("number").alias("slice"))
+    scored = listed.groupBy("slice").cogroup(parts.groupBy("slice")).applyInArrow(
+        _add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known",
+                         F.lit(int(shared.tokens)).cast("long").alias("train_tokens"), "base_score", "score")
