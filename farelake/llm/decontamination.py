@@ -97,7 +97,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
 def _passages(docs, benchmark, similarity, radius, shingle_words) -> DataFrame:
     items = staged(
         benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0).distinct()
-        .withColumns({"n_words": F.size("words"), "fingerprint": simhash("words"),
+        .withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words"), "fingerprint": simhash("words"),
                       "shingles": weighted_shingles("words", shingle_words)}),
         "benchmark-items")
     sizes = [r[0] for r in items.select(F.least("n_words", F.lit(shingle_words)).alias("n")).distinct().collect()]
@@ -114,16 +114,16 @@ def _passages(docs, benchmark, similarity, radius, shingle_words) -> DataFrame:
         {"fingerprint": simhash("words"), "shingles": weighted_shingles("words", shingle_words)})
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
     shared, united = F.array_intersect("shingles", "item_shingles"), F.array_union("shingles", "item_shingles")
-    item_blocks = _fingerprint_blocks(items.select("item_id", "n_words", "fingerprint"), radius).select(
-        "item_id", "n_words", F.col("fingerprint").alias("item_print"), "block", "bits")
+    item_blocks = _fingerprint_blocks(items.select("item", "n_words", "fingerprint"), radius).select(
+        "item", "n_words", F.col("fingerprint").alias("item_print"), "block", "bits")
     near = (
         _fingerprint_blocks(printed.select("window", "n_words", "fingerprint"), radius)
         .join(item_blocks, ["n_words", "block", "bits"])
         .withColumn("distance", distance).where(F.col("distance") <= radius)
-        .select("window", "n_words", "item_id", "distance").distinct()
+        .select("window", "n_words", "item", "distance").distinct()
     )
     verified = (
-        near.join(items.select("item_id", "n_words", F.col("shingles").alias("item_shingles")), ["item_id", "n_words"])
+        near.join(items.select("item", "item_id", F.col("shingles").alias("item_shingles")), "item")
         .withColumn("shingles", weighted_shingles_of_text("window", shingle_words))
         .withColumn("similarity", F.size(shared) / F.size(united))
         .where(F.col("similarity") >= similarity)
