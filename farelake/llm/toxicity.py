@@ -22,7 +22,7 @@ from farelake.llm.arrow_map import add_columns
 from farelake.llm.words import NOT_LETTERS, Words, mixed, segment_min, shingles, slices, split_words
 
 #: Labelled documents to learn from, and the bytes of the longest of them.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 6_000
 LONGEST_TRAINING_TEXT = 20_000
 
 _FEATURES = 1 << 19
@@ -43,7 +43,7 @@ def features(words: Words) -> np.ndarray:
         packed |= np.where(inside, _LOWER[words.data[np.minimum(at, len(words.data) - 1)]], np.uint64(0)) << np.uint64(8 * k)
         if k >= 3:
             out.append(mixed(packed * np.uint64(8) + np.uint64(k)))
-    return (np.stack(out, 1) % np.uint64(_FEATURES)).astype(np.int64) if len(packed) else np.zeros((0, 4), np.int64)
+    return (np.stack(out, 1) % np.uint64(_FEATURES)).astype(np.int32) if len(packed) else np.zeros((0, 4), np.int32)
 
 
 def chains(words: Words) -> np.ndarray:
@@ -76,7 +76,7 @@ class Chain:
         chains advance together, longest first.
         """
         n = len(feats)
-        push = np.exp(np.clip(self.weights[feats].sum(1) + self.bias, -30, 30)) if n else np.zeros(0)
+        push = np.exp(np.clip(sum(self.weights[column] for column in feats.T) + self.bias, -30, 30)) if n else np.zeros(0)
         enter, leave, stay = np.exp(self.enter), np.exp(self.leave), np.exp(self.stay)
         length = np.diff(np.append(first, n))
         order = np.argsort(-length, kind="stable")
@@ -111,19 +111,19 @@ class ToxicityModel:
     chain: Chain
     coefficients: np.ndarray
 
-    def document_features(self, words: Words, probability: np.ndarray) -> np.ndarray:
+    def document_features(self, first: np.ndarray, probability: np.ndarray) -> np.ndarray:
         """Per document: a constant, expected toxic words (log), their share and the largest probability."""
         total = np.append(0, np.cumsum(probability))
-        expected = total[words.first[1:]] - total[words.first[:-1]]
-        largest = -segment_min(-probability, words.first, 0.0)
-        size = np.diff(words.first)
+        expected = total[first[1:]] - total[first[:-1]]
+        largest = -segment_min(-probability, first, 0.0)
+        size = np.diff(first)
         return np.stack([np.ones(len(size)), np.log1p(expected), 100 * expected / (size + 50), largest], 1)
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> dict:
         """Scores, expected toxic words and toxic spans of some documents."""
         words = split_words(data, offsets, NOT_LETTERS, lower=True)
         probability = self.chain.marginals(features(words), chains(words))
-        x = self.document_features(words, probability)
+        x = self.document_features(words.first, probability)
         spans = np.flatnonzero(probability >= 0.5)
         # offsets in characters: bytes that continue a character don't count
         characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
@@ -157,12 +157,14 @@ def _marked_words(feats: np.ndarray, document: np.ndarray, toxic: np.ndarray) ->
     twenty times as frequent among them as among clean ones.
     """
     n = len(toxic)
-    seen = np.unique((feats.astype(np.int64) * n + document[:, None]).ravel())
-    is_toxic = toxic[seen % n]
-    bad = np.bincount(seen[is_toxic] // n, minlength=_FEATURES)
-    good = np.bincount(seen[~is_toxic] // n, minlength=_FEATURES)
-    lift = (bad / max(toxic.sum(), 1)) / ((good + 0.5) / max((~toxic).sum(), 1))
-    telling = (bad >= 5) & (lift >= 20)
+    telling = np.zeros(_FEATURES, bool)
+    for column in feats.T:
+        seen = np.unique(column.astype(np.int64) * n + document)
+        is_toxic = toxic[seen % n]
+        bad = np.bincount(seen[is_toxic] // n, minlength=_FEATURES)
+        good = np.bincount(seen[~is_toxic] // n, minlength=_FEATURES)
+        lift = (bad / max(toxic.sum(), 1)) / ((good + 0.5) / max((~toxic).sum(), 1))
+        telling |= (bad >= 5) & (lift >= 20)
     return telling[feats].any(1) & toxic[document]
 
 
@@ -236,20 +238,24 @@ def fit(examples: DataFrame, documents: int = TRAINING_DOCUMENTS, longest: int =
     if not len(toxic) or toxic.all() or not toxic.any():
         rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return ToxicityModel(Chain(np.zeros(_FEATURES), -30.0, 0.0, 0.0, 0.0), np.array([np.log(rate / (1 - rate)), 0, 0, 0]))
-    parts = list(slices(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts))
-    split = [(row, end, split_words(data, offsets, NOT_LETTERS, lower=True)) for row, end, data, offsets in parts]
-    feats = np.concatenate([features(w) for _, _, w in split])
-    counts = np.concatenate([np.diff(w.first) for _, _, w in split])
-    document = np.repeat(np.arange(len(toxic)), counts)
-    base = np.cumsum([0] + [len(w.hashes) for _, _, w in split])
-    first = np.concatenate([chains(w) + b for (_, _, w), b in zip(split, base)])
-    once = np.concatenate([_first_of_copies(w) for _, _, w in split])[document]
+    # only what the fit needs is kept of each slice of texts
+    feats, first, counts, once, n = [], [], [], [], 0
+    for _, _, data, offsets in slices(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts):
+        words = split_words(data, offsets, NOT_LETTERS, lower=True)
+        feats.append(features(words))
+        first.append(chains(words) + n)
+        counts.append(np.diff(words.first))
+        once.append(_first_of_copies(words))
+        n += len(words.hashes)
+    feats, first, counts = np.concatenate(feats), np.concatenate(first), np.concatenate(counts)
+    document = np.repeat(np.arange(len(toxic), dtype=np.int32), counts)
+    once = np.concatenate(once)[document]
     marked = np.zeros(len(feats), bool)
     marked[once] = _marked_words(feats[once], document[once], toxic)
     learned = once[first]
     chain = _fit_chain(*_only(feats, first, marked, learned))
     model = ToxicityModel(chain, np.zeros(4))
-    x = np.concatenate([model.document_features(w, chain.marginals(features(w), chains(w))) for _, _, w in split])
+    x = model.document_features(np.append(0, np.cumsum(counts)), chain.marginals(feats, first))
     model.coefficients = _fit_regression(x, toxic.astype(float))
     chain.weights = chain.weights.astype(np.float32)
     return model
