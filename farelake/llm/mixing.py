@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.tables import WORD, broadcast_if_small, id_of, row_key, staged
+from farelake.llm.tables import WORD, broadcast_if_small, id_of, row_key, shuffle_partitions, staged
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -84,7 +84,7 @@ class Mixture:
             "mixture-sizes")
         targets = staged(source_targets(sized, weights, most), "mixture-targets")
         n_sources, n_docs = targets.count(), sized.count()
-        self.targets = broadcast_if_small(targets, n_sources)
+        self.targets, self.n_sources = targets, n_sources
         self.most = most
         self.documents = staged(self._laid_out(sized, max(1, -(-n_docs // _RANGE_ROWS))), "mixture-layout")
 
@@ -95,8 +95,10 @@ class Mixture:
         first, so that no task sorts a whole source.
         """
         spread = F.pmod(F.xxhash64(F.lit(self.seed), "_id", "_th"), F.lit(2**40))
+        # the hint stands at this join only: what derives from the targets grows with the data
+        targets = broadcast_if_small(self.targets, self.n_sources)
         rows = (
-            sized.join(self.targets, sized["source"].eqNullSafe(self.targets["source"]))
+            sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
             .select("_id", "_th", "source_no", "size", "source_size", "target", spread.alias("hash"),
                     (spread * ranges / 2**40).cast("int").alias("range"))
         )
@@ -122,7 +124,7 @@ class Mixture:
         # a large source's slots are listed in runs, so that no row grows with the source
         runs = per_source.where("slots > 0").select(
             "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOTS_AT_ONCE).cast("long"))).alias("first")
-        ).repartition("source_no", "first")
+        ).repartition(shuffle_partitions(self.targets.sparkSession), "source_no", "first")
         last = F.least(F.col("first") + _SLOTS_AT_ONCE, F.col("slots")) - 1
         numbered = runs.select("source_no", "blocks", F.explode(F.sequence("first", last)).alias("slot"))
         repeat = F.floor(F.col("slot") / F.col("blocks"))
