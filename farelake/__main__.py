@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
 from farelake.plans.catalog import jobs
 from farelake.session import local_session
 
@@ -30,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in catalog or not args.data_dir:
         parser.error("give a job name from --list and a data folder")
-    spark = local_session(cores=args.master)
+    configured = SparkConf().contains("spark.master")  # as under spark-submit
+    spark = SparkSession.builder.getOrCreate() if configured else local_session(cores=args.master)
     df = catalog[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -48,7 +48,7 @@ def entry_predicate(name: str, value: str) -> Column:
         m = _PRICE_RE.match(value)
         if not m:
             raise ValueError(f"unreadable price filter {value!r}")
-        op, num = m.group(1) or "=", F.lit(m.group(2)).cast("decimal(12,2)")
+        op, num = m.group(1) or "=", F.lit(m.group(2)).cast("decimal(24,10)")
         return {"=": col == num, ">": col > num, "<": col < num, ">=": col >= num, "<=": col <= num}[op]
     if name == "Scrap_date":
         return F.date_format(col, "yyyy-MM-dd") == F.lit(value)

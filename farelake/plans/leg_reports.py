@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -456,7 +458,7 @@ def fare_drop_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.1)
     """
     changes = flight_price_changes(spark, data_dir)
     prev = F.col("prev_price")
-    return changes.where((prev > 0) & ((prev - F.col("price")) >= F.lit(min_drop) * prev)).withColumn(
+    return changes.where((prev > 0) & ((prev - F.col("price")) >= F.lit(Decimal(str(min_drop))) * prev)).withColumn(
         "drop_share", (prev - F.col("price")).cast("double") / prev.cast("double"))
 
 

@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
+
+
 def snapshot_rows(legs: DataFrame) -> DataFrame:
     """The lines a batch contributes before it meets the store.
 
@@ -42,14 +48,23 @@ def snapshot_rows(legs: DataFrame) -> DataFrame:
 def append_snapshot_legs(legs: DataFrame, store_path: str) -> None:
     """Append a batch of landed legs to the store, once per snapshot and route.
 
-    Groups already in the store are skipped, so re-running a batch or
-    resuming after a stop appends nothing twice.
+    A group stays with the file that it was first stored from, and lines
+    already stored are skipped. Running a batch again adds nothing, and after a
+    stop it adds just what was missing.
     """
     spark = legs.sparkSession
     rows = snapshot_rows(legs)
     if path_exists(spark, store_path):
-        stored = spark.read.parquet(store_path).select(*SNAPSHOT, *ROUTE).distinct()
-        rows = rows.join(stored, SNAPSHOT + ROUTE, "left_anti")
+        # the declared schema also reads a store that a stop left without any file
+        stored = spark.read.schema(rows.schema).parquet(store_path)
+        group = SNAPSHOT + ROUTE
+        origin = stored.groupBy(*group).agg(F.min("src_file").alias("stored_file"))
+        content = F.xxhash64(*[c for c in STORE_COLUMNS if c != "line_no"]).alias("content")
+        rows = (
+            rows.join(origin, group, "left").where("stored_file is null or stored_file = src_file")
+            .select(*STORE_COLUMNS, content)
+            .join(stored.select(*group, content), [*group, "content"], "left_anti").select(*STORE_COLUMNS)
+        )
     rows.write.mode("append").partitionBy("scrape_date").parquet(store_path)
 
 

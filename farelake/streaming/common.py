@@ -8,16 +8,22 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from farelake.sources.store import path_exists
+from farelake.sources.store import is_folder, path_exists
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A Parquet table of ``folder`` read as a file stream (files named ``name*.parquet``)."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A Parquet table of ``folder`` read as a file stream.
+
+    A table stored as a folder gives its part files; otherwise the files named
+    ``name*.parquet`` are the table.
+    """
+    path = os.path.join(folder, f"{name}.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
