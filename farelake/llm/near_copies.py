@@ -7,8 +7,6 @@ compared exactly by their word shingles, and linked texts form classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

@@ -53,7 +53,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return word, (mixed(before) % np.uint64(CONTEXTS)).astype(np.uint16), np.repeat(np.arange(len(n)), n)
 
 
-def _frequent(docs: DataFrame, total_bytes: int, buckets: int) -> np.ndarray:
+def _frequent(docs: DataFrame, buckets: int) -> np.ndarray:
     """Words that would fill much of a bucket, judged by a bounded sample; only the dealing depends on them."""
     sizes = docs.select(F.octet_length("text").alias("n")).where("n > 0").count()
     share = min(1.0, SAMPLE_DOCUMENTS / max(sizes, 1))
@@ -368,7 +368,7 @@ def score_texts(docs: DataFrame, sweeps: int = SWEEPS, draws: int = DRAWS, seed:
     docs = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-size // bucket_bytes))
-    frequent = _frequent(docs, size, n)
+    frequent = _frequent(docs, n)
     dealt = docs.mapInArrow(_deal(n, frequent), _BUCKET_ROW).groupBy("bucket").applyInArrow(_join_bucket, _BUCKET_ROW)
     everything = staged(dealt, "word-buckets")
     buckets = everything.where("bucket >= 0")

@@ -18,7 +18,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.llm.shipping import ship_library
