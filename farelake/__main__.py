@@ -3,17 +3,18 @@
     python -m farelake --list
     python -m farelake hot_flights_report /data/fares --show 20
     python -m farelake build_trip_table /data/fares --out /data/out/trips
+
+Master, partitions and all other settings are those of the session that Spark
+is configured to give, for example through spark-submit.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from farelake.plans.catalog import jobs
-from farelake.session import local_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,7 +25,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--out", help="write the result as Parquet to this path (fails if it exists)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--master", default="*", help="local cores when no cluster session is configured")
     args = parser.parse_args(argv)
     catalog = jobs()
     if args.list or not args.job:
@@ -33,8 +33,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in catalog or not args.data_dir:
         parser.error("give a job name from --list and a data folder")
-    configured = SparkConf().contains("spark.master")  # as under spark-submit
-    spark = SparkSession.builder.getOrCreate() if configured else local_session(cores=args.master)
+    spark = SparkSession.builder.getOrCreate()
     df = catalog[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.sources.store import staged
+
 
 def global_row_number(df: DataFrame, order: list, name: str = "row_number",
                       total: str | None = None) -> DataFrame:
@@ -12,15 +14,16 @@ def global_row_number(df: DataFrame, order: list, name: str = "row_number",
 
     The frame is range-sorted, each sorted partition numbers its rows
     locally, and a prefix sum over the per-partition counts (one row per
-    partition) gives each partition its offset.  With ``total`` the row
-    count of the whole frame is added under that name.
+    partition) gives each partition its offset.  The sorted rows are written
+    once, because a second sort may part them at other borders.  With ``total``
+    the row count of the whole frame is added under that name.
     """
-    ordered = df.orderBy(*order).select(
+    pid = F.spark_partition_id()
+    local = staged(df.orderBy(*order).select(
         "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    local = ordered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+        pid.alias("_pid"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_local"),
+    ), "row-order")
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -31,7 +34,7 @@ def global_row_number(df: DataFrame, order: list, name: str = "row_number",
         local.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("long"))
     )
-    out = out.drop("_pid", "_mid", "_local", "_off")
+    out = out.drop("_pid", "_local", "_off")
     return out.withColumnRenamed("_total", total) if total else out.drop("_total")
 
 

@@ -17,45 +17,49 @@ _LEG_FIELDS = ["flight_date", "airline", "price", "depart_time", "arrival_time",
 _FOLD_FIELDS = ["airline", "price", "depart_part", "arrival_part", "depart_from", "arrive_to"]
 
 
-def fold_journeys_with_rejects(stored: DataFrame) -> DataFrame:
-    """One row per offer and direction, with ``reject_reason`` set for journeys over two legs.
+def _leg_aggregates(prefix: str = "", direction: str | None = None) -> list[Column]:
+    """Aggregates that fold legs into one journey, optionally only those of one direction.
 
     Leg order is the landing order (src_file, line_no): the first leg is the
-    smallest, the last the largest.  A second leg exists when the first and
-    last departure places differ.  ``n_bad_dates`` and ``n_null_prices``
+    smallest, the last the largest.  ``n_bad_dates`` and ``n_null_prices``
     count unreadable dates and missing prices over all legs of the journey.
     """
-    leg = F.struct("src_file", "line_no", *_LEG_FIELDS)
-    g = stored.groupBy(*JOURNEY_KEY).agg(
-        F.count(F.lit(1)).alias("n_legs"),
-        F.sum(parse_flight_date("flight_date").isNull().cast("int")).alias("n_bad_dates"),
-        F.sum(F.col("price").isNull().cast("int")).alias("n_null_prices"),
-        F.min(leg).alias("l1"),
-        F.max(leg).alias("ln"),
-    )
-    has_second = ~F.col("l1.depart_from").eqNullSafe(F.col("ln.depart_from"))
-
-    def part(leg_name: str, n: int, second: bool) -> list[Column]:
-        def v(c: Column) -> Column:
-            return F.when(has_second, c) if second else c
-
-        src = F.col(leg_name)
-        return [
-            v(src["airline"]).alias(f"airline{n}"),
-            v(src["price"]).alias(f"price{n}"),
-            v(daypart(src["depart_time"])).alias(f"depart_part{n}"),
-            v(daypart(src["arrival_time"])).alias(f"arrival_part{n}"),
-            v(src["depart_from"]).alias(f"depart_from{n}"),
-            v(src["arrive_to"]).alias(f"arrive_to{n}"),
-        ]
-
-    return g.select(
+    def of(c: Column) -> Column:
+        return F.when(F.col("direction") == direction, c) if direction else c
+
+    leg = of(F.struct("src_file", "line_no", *_LEG_FIELDS))
+    return [
+        F.count(of(F.lit(1))).alias(f"{prefix}n_legs"),
+        F.count(of(F.when(parse_flight_date("flight_date").isNull(), 1))).alias(f"{prefix}n_bad_dates"),
+        F.count(of(F.when(F.col("price").isNull(), 1))).alias(f"{prefix}n_null_prices"),
+        F.min(leg).alias(f"{prefix}l1"),
+        F.max(leg).alias(f"{prefix}ln"),
+    ]
+
+
+def _journey_fields(prefix: str = "") -> dict[str, Column]:
+    """The fields of a folded journey's first and second leg, by name.
+
+    A second leg exists when the first and last departure places differ.
+    """
+    first, last = f"{prefix}l1", f"{prefix}ln"
+    has_second = ~F.col(f"{first}.depart_from").eqNullSafe(F.col(f"{last}.depart_from"))
+    fields = {}
+    for n, leg in ((1, first), (2, last)):
+        for field in _FOLD_FIELDS:
+            value = F.col(f"{leg}.{field.replace('_part', '_time')}")
+            value = daypart(value) if field.endswith("_part") else value
+            fields[f"{field}{n}"] = F.when(has_second, value) if n == 2 else value
+    return fields
+
+
+def fold_journeys_with_rejects(stored: DataFrame) -> DataFrame:
+    """One row per offer and direction, with ``reject_reason`` set for journeys over two legs."""
+    return stored.groupBy(*JOURNEY_KEY).agg(*_leg_aggregates()).select(
         *JOURNEY_KEY,
         F.datediff(parse_flight_date("l1.flight_date"), "scrape_date").cast("int").alias("lead_days"),
         F.col("l1.flight_date").alias("flight_date"),
-        *part("l1", 1, False),
-        *part("ln", 2, True),
-        "n_legs", "n_bad_dates", "n_null_prices",
+        *[value.alias(name) for name, value in _journey_fields().items()],
         F.when(F.col("n_legs") > 2, F.lit("journey over two legs")).alias("reject_reason"),
     )
 
@@ -75,29 +79,23 @@ def build_trips_with_rejects(legs: DataFrame) -> DataFrame:
     """Fold raw legs into one 32-column trip per offer, plus ``reject_reason``.
 
     An offer becomes a trip when it has exactly one outbound and one return
-    journey, each of one or two legs, with readable dates and prices.  Each
-    step is a ``groupBy`` with map-side partial aggregation, so a hot route
-    or an id reused across many legs is combined before it is shuffled.
+    journey, each of one or two legs, with readable dates and prices.  Both
+    journeys are folded in one ``groupBy`` with map-side partial aggregation,
+    so a hot route or an id reused across many legs is combined before it is
+    shuffled.
     """
-    journeys = fold_journeys_with_rejects(stored_legs(legs, trim_airline=True))
-    fields = [f"{f}{n}" for n in (1, 2) for f in _FOLD_FIELDS]
-    jstruct = F.struct("flight_date", "n_legs", "n_bad_dates", "n_null_prices", *fields)
-    g = journeys.groupBy(*OFFER_KEY).agg(
-        F.count(F.when(F.col("direction") == THERE, 1)).alias("n_there"),
-        F.count(F.when(F.col("direction") == BACK, 1)).alias("n_back"),
-        F.max("n_legs").alias("max_legs"),
-        F.max(F.when(F.col("direction") == THERE, jstruct)).alias("t"),
-        F.max(F.when(F.col("direction") == BACK, jstruct)).alias("b"),
-    )
-    t_date = parse_flight_date("t.flight_date")
-    b_date = parse_flight_date("b.flight_date")
+    g = stored_legs(legs, trim_airline=True).groupBy(*OFFER_KEY).agg(
+        *_leg_aggregates("t_", THERE), *_leg_aggregates("b_", BACK))
+    t_date = parse_flight_date("t_l1.flight_date")
+    b_date = parse_flight_date("b_l1.flight_date")
     reason = (
-        F.when(F.col("max_legs") > 2, F.lit("journey over two legs"))
-        .when((F.col("n_there") != 1) | (F.col("n_back") != 1), F.lit("not one outbound and one return journey"))
-        .when((F.col("t.n_bad_dates") + F.col("b.n_bad_dates")) > 0, F.lit("unreadable flight date"))
-        .when((F.col("t.n_null_prices") + F.col("b.n_null_prices")) > 0, F.lit("missing price"))
+        F.when(F.greatest("t_n_legs", "b_n_legs") > 2, F.lit("journey over two legs"))
+        .when(F.least("t_n_legs", "b_n_legs") == 0, F.lit("not one outbound and one return journey"))
+        .when((F.col("t_n_bad_dates") + F.col("b_n_bad_dates")) > 0, F.lit("unreadable flight date"))
+        .when((F.col("t_n_null_prices") + F.col("b_n_null_prices")) > 0, F.lit("missing price"))
     )
-    slot_src = {"1_there": ("t", 1), "1_back": ("b", 1), "2_there": ("t", 2), "2_back": ("b", 2)}
+    there, back = _journey_fields("t_"), _journey_fields("b_")
+    slot_src = {"1_there": (there, 1), "1_back": (back, 1), "2_there": (there, 2), "2_back": (back, 2)}
     cols: list[Column] = [
         F.col("scrape_date"),
         hour_of("scrape_time").alias("scrape_hour"),
@@ -108,11 +106,8 @@ def build_trips_with_rejects(legs: DataFrame) -> DataFrame:
     for field in SLOT_FIELDS:
         for slot in SLOTS:
             side, n = slot_src[slot]
-            cols.append(F.col(f"{side}.{field}{n}").alias(slot_col(field, slot)))
-    full = (
-        F.coalesce(F.col("t.price1"), F.lit(0)) + F.coalesce(F.col("b.price1"), F.lit(0))
-        + F.coalesce(F.col("t.price2"), F.lit(0)) + F.coalesce(F.col("b.price2"), F.lit(0))
-    )
+            cols.append(side[f"{field}{n}"].alias(slot_col(field, slot)))
+    full = sum((F.coalesce(side[f"price{n}"], F.lit(0)) for side, n in slot_src.values()), F.lit(0))
     cols.append(full.cast("decimal(12,2)").alias("full_price"))
     return g.select(*cols, reason.alias("reject_reason"), F.col("scrape_time"))
 

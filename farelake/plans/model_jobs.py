@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -19,6 +20,8 @@ from farelake.schemas import ROUTE
 from farelake.session import ensure_checkpoint_dir, work_dir
 from farelake.sources.store import path_exists
 
+log = logging.getLogger(__name__)
+
 # The busiest route, used where a job studies one route.
 DEFAULT_ROUTE = ("Poland", "Spain")
 
@@ -93,9 +96,19 @@ def _models(spark: SparkSession, data_dir: str) -> str:
 
 
 def predict_scenario_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's scenario grid scored by that route's saved model."""
+    """Each route's scenario grid scored by that route's saved model.
+
+    Routes without a usable model are stored as ``_unscored_routes`` beside the
+    predictions, and their number is logged.
+    """
     grid = scenario_grid(trips_table(spark, data_dir))
-    preds, _missing = RF.predict_routes(grid, _models(spark, data_dir), work_dir(spark, "predictions"))
+    out = work_dir(spark, "predictions")
+    preds, missing = RF.predict_routes(grid, _models(spark, data_dir), out)
+    unscored = os.path.join(out, "_unscored_routes")
+    missing.write.parquet(unscored)
+    count = spark.read.schema(missing.schema).parquet(unscored).count()
+    if count:
+        log.warning("%d routes have no price model; they are listed in %s", count, unscored)
     return preds
 
 
@@ -115,10 +128,14 @@ def evaluate_route_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.evaluate_route_models(distinct_trips(spark, data_dir), work_dir(spark, "evaluation"))
 
 
-def tune_price_model(spark: SparkSession, data_dir: str, route: tuple[str, str] = DEFAULT_ROUTE) -> DataFrame:
-    """Three-fold cross-validated forest depth (2, 4 or the deepest allowed, 30) with 100 trees."""
-    trips = distinct_trips(spark, data_dir).where(
-        (F.col("country_from") == route[0]) & (F.col("country_to") == route[1]))
+def tune_price_model(spark: SparkSession, data_dir: str, route: tuple[str, str] | None = None) -> DataFrame:
+    """Three-fold cross-validated forest depth (2, 4 or the deepest allowed, 30) with 100 trees.
+
+    All trips are used, or only those of ``route``.
+    """
+    trips = distinct_trips(spark, data_dir)
+    if route:
+        trips = trips.where((F.col("country_from") == route[0]) & (F.col("country_to") == route[1]))
     codes = FT.slot_value_codes(trips, by=ROUTE)
     table = RF.route_training_table(trips, codes).select("features", "label").cache()
     rf = RF.forest(num_trees=100)
@@ -129,9 +146,8 @@ def tune_price_model(spark: SparkSession, data_dir: str, route: tuple[str, str]
     model = cv.fit(table)
     table.unpersist()
     best = min(range(len(depths)), key=lambda i: model.avgMetrics[i])
-    rows = [(route[0], route[1], depths[i], float(model.avgMetrics[i]), i == best) for i in range(len(depths))]
-    return spark.createDataFrame(rows, "country_from string, country_to string, max_depth int, "
-                                       "cv_rmse double, chosen boolean")
+    rows = [(depths[i], float(model.avgMetrics[i]), i == best) for i in range(len(depths))]
+    return spark.createDataFrame(rows, "max_depth int, cv_rmse double, chosen boolean")
 
 
 def _clustered(spark: SparkSession, data_dir: str, route=DEFAULT_ROUTE, k: int = 11):

@@ -8,12 +8,13 @@ a Parquet table partitioned by scrape date.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from farelake.operators.trips import build_trips_with_rejects
+from farelake.operators.legs import stored_legs
+from farelake.operators.trips import build_trips_with_rejects, fold_journeys_with_rejects, normalize_trips_with_rejects
 from farelake.plans import leg_reports, trip_jobs
-from farelake.plans.common import legs_table
+from farelake.plans.common import legs_table, trips_table
 from farelake.sources.reports import write_delimited
+from farelake.sources.store import write_checked
 
 
 def write_route_minima_report(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -53,6 +54,14 @@ def write_trip_table(spark: SparkSession, data_dir: str, out: str) -> None:
     Rows are written partitioned by ``status`` (``ok`` or ``rejected``) and
     scrape date, so trips and rejects share a single pass over the legs.
     """
-    rows = build_trips_with_rejects(legs_table(spark, data_dir)).withColumn(
-        "status", F.when(F.col("reject_reason").isNull(), "ok").otherwise("rejected"))
-    rows.write.mode("errorifexists").partitionBy("status", "scrape_date").parquet(out)
+    write_checked(build_trips_with_rejects(legs_table(spark, data_dir)), out)
+
+
+def write_journey_table(spark: SparkSession, data_dir: str, out: str) -> None:
+    """The journeys folded from the stored legs, and those rejected for having over two legs."""
+    write_checked(fold_journeys_with_rejects(stored_legs(legs_table(spark, data_dir), trim_airline=True)), out)
+
+
+def write_clean_trips(spark: SparkSession, data_dir: str, out: str) -> None:
+    """The cleaned trip rows, and the one-way rows written the old way that cleaning rejects."""
+    write_checked(normalize_trips_with_rejects(trips_table(spark, data_dir)), out)

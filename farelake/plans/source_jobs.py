@@ -193,6 +193,16 @@ def ingest_leg_files_to(spark: SparkSession, data_dir: str, out_dir: str) -> Non
                          out_dir, ["status", "scrape_date"])
 
 
+def read_legs_undirected_to(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Store the legs of the undirected layout by scrape date, and the rejected lines beside them."""
+    ST.write_checked(LF.read_legs_undirected(_lines(spark, data_dir)), out_dir)
+
+
+def read_legs_spaced_to(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Store the legs of the space-separated layout, which has no scrape date, and the rejected lines beside them."""
+    ST.write_checked(LF.read_legs_spaced(_lines(spark, data_dir)), out_dir, by=())
+
+
 def read_legs_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs of the undirected layout."""
     return LF.read_legs_undirected(_lines(spark, data_dir)).where(
@@ -227,7 +237,8 @@ def reload_route_minima(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, sep in (("semicolon", ";"), ("comma", ",")):
         path = os.path.join(base, name)
         RP.write_delimited(minima, path, sep=sep)
-        back = RP.read_report(spark, path, "route_minima", sep=sep).select(F.lit(sep).alias("sep"), "*")
+        minima = RP.read_report(spark, path, "route_minima", sep=sep)  # the next report is written from this one
+        back = minima.select(F.lit(sep).alias("sep"), "*")
         out = back if out is None else out.unionByName(back)
     return out
 
@@ -252,9 +263,8 @@ def count_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer ids on stored pages, running on across routes and runs within a day."""
     pages = read_table(spark, data_dir, "result_pages")
-    offers = PG.number_offers(PG.page_offers(PG.first_fetches(pages)), F.col("closed"))
-    return offers.select("scrape_date", "scrape_time", "country_from", "country_to", "position_in_page",
-                         "page_id", "offer_id")
+    return PG.number_offers(pages).select("scrape_date", "scrape_time", "country_from", "country_to",
+                                          "position_in_page", "page_id", "offer_id")
 
 
 def extract_legs_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:

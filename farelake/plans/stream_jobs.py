@@ -1,4 +1,9 @@
-"""Streaming versions of the ingest and report jobs, run over all available input."""
+"""Streaming versions of the ingest and report jobs, run over all available input.
+
+Each job keeps its tables and its checkpoint in the folder ``store``. Run again
+with the same folder, it goes on where it stopped and reads only new files;
+without one it starts afresh in the session's shared work folder.
+"""
 
 from __future__ import annotations
 
@@ -14,26 +19,33 @@ from farelake.streaming import route_minima as SM
 from farelake.streaming.common import table_stream
 
 
-def stream_route_minima(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_route_minima(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                        store: str | None = None) -> DataFrame:
     """Route minima maintained from a stream of legs."""
-    base = work_dir(spark, "stream-minima")
+    base = store or work_dir(spark, "stream-minima")
     stream = table_stream(spark, data_dir, "fare_legs", max_files)
     return SM.run(stream, os.path.join(base, "store"), os.path.join(base, "checkpoint"))
 
 
-def stream_leg_file_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_leg_file_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                           store: str | None = None) -> DataFrame:
     """Typed legs from a stream of leg-file lines, each line written once."""
-    base = work_dir(spark, "stream-leg-files")
+    base = store or work_dir(spark, "stream-leg-files")
     stream = table_stream(spark, data_dir, "leg_files", max_files)
     legs, _rejects = SL.run(stream, os.path.join(base, "store"), os.path.join(base, "checkpoint"))
     return legs.select("file_path", "line_no", "scrape_date", "offer_id", "direction", "leg_seq", "price")
 
 
-def stream_page_extraction(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Legs extracted from a stream of fetched result pages."""
-    base = work_dir(spark, "stream-pages")
+def stream_page_extraction(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                           store: str | None = None, input_ended: bool = True) -> DataFrame:
+    """Legs extracted from a stream of fetched result pages.
+
+    Set ``input_ended`` to False while earlier fetches may still arrive: pages
+    that these could replace then wait in the store for the next run.
+    """
+    base = store or work_dir(spark, "stream-pages")
     stream = table_stream(spark, data_dir, "result_pages", max_files)
-    legs, _rejects = SP.run(stream, os.path.join(base, "store"), os.path.join(base, "checkpoint"))
+    legs, _rejects = SP.run(stream, os.path.join(base, "store"), os.path.join(base, "checkpoint"), input_ended)
     return legs.select("page_id", "scrape_date", "scrape_time", "country_from", "country_to", "offer_id",
                        "direction", "leg_seq", "airline", "price")
 

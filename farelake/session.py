@@ -9,19 +9,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+def local_session(cores: int | str = "*", shuffle_partitions: int | None = None) -> SparkSession:
+    """A session on this machine alone, with adaptive execution on and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("farelake")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import pad_time
 from farelake.schemas import ROUTE, SNAPSHOT
+from farelake.session import work_dir
 
 STORE_COLUMNS = [
     "src_file", "line_no", "scrape_date", "scrape_time", "country_from", "country_to", "offer_id",
@@ -29,6 +30,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared work folder and read it back.
+
+    Later steps start from the files, so lost executors cost no recomputation
+    and a result used twice is computed once.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def snapshot_rows(legs: DataFrame) -> DataFrame:
     """The lines a batch contributes before it meets the store.
 
@@ -65,7 +77,7 @@ def append_snapshot_legs(legs: DataFrame, store_path: str) -> None:
             .select(*STORE_COLUMNS, content)
             .join(stored.select(*group, content), [*group, "content"], "left_anti").select(*STORE_COLUMNS)
         )
-    rows.write.mode("append").partitionBy("scrape_date").parquet(store_path)
+    rows.hint("rebalance", "scrape_date").write.mode("append").partitionBy("scrape_date").parquet(store_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -74,6 +86,21 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write partitioned output, replacing only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write partitioned output, replacing only the partitions present in ``df``.
+
+    Rows are first gathered by partition, so each one gets few files; large
+    ones are still written by several tasks.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
+
+
+def write_checked(rows: DataFrame, path: str, by: tuple[str, ...] = ("scrape_date",)) -> None:
+    """Store rows with a ``reject_reason`` from one computation, accepted and rejected ones apart.
+
+    The first partition column is ``status``: ``ok`` where no reason is given,
+    else ``rejected``. Fails if the path exists.
+    """
+    status = F.when(F.col("reject_reason").isNull(), "ok").otherwise("rejected")
+    (rows.withColumn("status", status).hint("rebalance", "status", *by)
+     .write.mode("errorifexists").partitionBy("status", *by).parquet(path))

@@ -1,17 +1,19 @@
 """Legs extracted from result pages as they are fetched.
 
 Pages may arrive up to ``lateness`` after later fetches, and a snapshot and
-route counts only its earliest fetch.  Each micro-batch therefore stages its
-pages and extracts a snapshot and route only once it is final: when pages
+route counts only its earliest fetch.  Each micro-batch therefore holds its
+pages back and extracts a snapshot and route only once it is final: when pages
 fetched more than ``lateness`` after its earliest fetch have been seen, no
-earlier fetch of it can still arrive.  When the input is exhausted the
-remaining groups are flushed.
-
-Every write is keyed by an emit sequence (``2 * batch_id`` for a micro-batch,
-``2 * batch_id + 1`` for the flush after it) and uses dynamic partition
-overwrite, and every read only looks at earlier sequences, so a replayed
-batch or flush rewrites exactly its own partitions.  New offers are numbered
-above the largest offer id already stored for their scrape date.
+earlier fetch of it can still arrive.  What is held back stays in the store
+between runs, until the caller says that the input has ended.
+
+The store keeps the pages held back after the last two micro-batches, so a
+batch reads no page that was extracted before.  Every other write is keyed by
+an emit sequence (``2 * batch_id`` for a micro-batch, ``2 * batch_id + 1`` for
+the flush after it) and uses dynamic partition overwrite, and every read only
+looks at earlier sequences, so a replayed batch or flush rewrites exactly its
+own partitions.  New offers are numbered above the largest offer id already
+stored for their scrape date.
 """
 
 from __future__ import annotations
@@ -23,84 +25,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.sources import pages as PG
-from farelake.sources.store import write_partitioned
+from farelake.sources.store import path_exists, write_partitioned
 from farelake.streaming.common import read_if_exists, run_available
 
-GROUP = ["scrape_date", "scrape_time", "country_from", "country_to"]
+LEGS_SCHEMA = ("page_id bigint, scrape_date date, scrape_time string, country_from string, country_to string, "
+               "offer_id bigint, direction string, leg_seq int, airline string, price decimal(12,2)")
+REJECTS_SCHEMA = ("page_id bigint, scrape_date date, scrape_time string, country_from string, country_to string, "
+                  "reason string")
+PAGES_SCHEMA = ("page_id bigint, scrape_date date, scrape_time string, country_from string, country_to string, "
+                "fetched_at timestamp, html string")
 
 
-def _paths(store: str) -> dict[str, str]:
-    return {k: os.path.join(store, k) for k in ("pending", "emitted", "legs", "rejects")}
+def _table(store: str, name: str) -> str:
+    return os.path.join(store, name)
 
 
-def _emit(spark: SparkSession, store: str, seq: int, lateness: datetime.timedelta | None) -> None:
-    """Extract every final, not yet emitted group from the pages staged before or at ``seq``."""
-    p = _paths(store)
-    pending = read_if_exists(spark, p["pending"])
-    if pending is None:
-        return
-    pending = pending.where(F.col("emit_seq") <= seq).drop("emit_seq")
-    emitted = read_if_exists(spark, p["emitted"])
-    groups = pending.where(F.col("html").isNotNull()).groupBy(*GROUP).agg(F.min("fetched_at").alias("_first"))
-    if emitted is not None:
-        done = emitted.where(F.col("emit_seq") < seq).select(*GROUP).distinct()
-        groups = groups.join(done, GROUP, "left_anti")
-    if lateness is not None:
-        horizon = pending.agg(F.max("fetched_at")).first()[0]
-        if horizon is None:
-            return
-        groups = groups.where(F.col("_first") < F.lit(horizon - lateness))
-    ready = pending.join(groups.select(*GROUP), GROUP, "left_semi")
-    first = PG.first_fetches(ready).cache()
-    dates = [r[0] for r in first.select("scrape_date").distinct().collect()]
-    write_partitioned(first.select(*GROUP, "page_id", "fetched_at").withColumn("emit_seq", F.lit(seq)),
-                      p["emitted"], ["emit_seq"])
-    legs = PG.extract_legs(first)
-    stored = read_if_exists(spark, p["legs"])
-    if stored is not None and dates:
-        offsets = (stored.where(F.col("scrape_date").isin(dates) & (F.col("emit_seq") < seq))
-                   .groupBy("scrape_date").agg(F.max("offer_id").alias("_base")))
-        legs = legs.join(offsets, "scrape_date", "left").withColumn(
-            "offer_id", F.col("offer_id") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
-    write_partitioned(legs.withColumn("emit_seq", F.lit(seq)), p["legs"], ["scrape_date", "emit_seq"])
-    first.unpersist()
+def _held(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    """The pages held back after a micro-batch; none before the first."""
+    path = _table(store, f"held-{batch_id % 2}")
+    if batch_id < 0 or not path_exists(spark, path):
+        return spark.createDataFrame([], PAGES_SCHEMA)
+    return spark.read.schema(PAGES_SCHEMA).parquet(path)
+
+
+def _not_emitted(pages: DataFrame, store: str, seq: int) -> DataFrame:
+    """Pages with markup whose snapshot and route was not extracted before ``seq``."""
+    pages = pages.where(F.col("html").isNotNull()).dropna(subset=PG.PAGE_GROUP)
+    emitted = read_if_exists(pages.sparkSession, _table(store, "emitted"))
+    if emitted is None:
+        return pages
+    return pages.join(emitted.where(F.col("emit_seq") < seq).select(*PG.PAGE_GROUP), PG.PAGE_GROUP, "left_anti")
+
+
+def _emit(pages: DataFrame, store: str, seq: int) -> None:
+    """Store the legs of final pages, and note their snapshots and routes as done."""
+    stored = read_if_exists(pages.sparkSession, _table(store, "legs"))
+    if stored is not None:
+        stored = stored.where(F.col("emit_seq") < seq)
+    legs = PG.extract_legs(pages, existing=stored).withColumn("emit_seq", F.lit(seq))
+    write_partitioned(legs, _table(store, "legs"), ["scrape_date", "emit_seq"])
+    done = pages.select(*PG.PAGE_GROUP).distinct().withColumn("emit_seq", F.lit(seq))
+    write_partitioned(done, _table(store, "emitted"), ["emit_seq"])
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, store: str, lateness: datetime.timedelta) -> None:
-    """Stage one micro-batch of fetched pages, record its rejects and extract the groups now final."""
+    """Record one micro-batch's rejects, extract the groups now final and hold the other pages back."""
     spark = batch.sparkSession
-    p = _paths(store)
     seq = 2 * batch_id
-    write_partitioned(batch.withColumn("emit_seq", F.lit(seq)), p["pending"], ["emit_seq"])
-    rejects = PG.page_rejects(batch).withColumn("emit_seq", F.lit(seq))
-    write_partitioned(rejects, p["rejects"], ["emit_seq"])
-    _emit(spark, store, seq, lateness)
+    batch = batch.select(*spark.createDataFrame([], PAGES_SCHEMA).columns)
+    write_partitioned(PG.page_rejects(batch).withColumn("emit_seq", F.lit(seq)), _table(store, "rejects"), ["emit_seq"])
+
+    pages = batch.unionByName(_held(spark, store, batch_id - 1)).persist()
+    horizon = pages.agg(F.max("fetched_at") - F.lit(lateness)).first()[0]
+    waiting = _not_emitted(pages, store, seq)
+    final = waiting.groupBy(*PG.PAGE_GROUP).agg(F.min("fetched_at").alias("first")).where(F.col("first") < F.lit(horizon))
+    held = waiting.join(final, PG.PAGE_GROUP, "left_anti")
+    held.write.mode("overwrite").parquet(_table(store, f"held-{batch_id % 2}"))
+    _emit(waiting.join(final, PG.PAGE_GROUP, "left_semi"), store, seq)
+    last = spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1)
+    last.write.mode("overwrite").parquet(_table(store, "last-batch"))
+    pages.unpersist()
+
+
+def flush(spark: SparkSession, store: str) -> None:
+    """Extract every group still held back, once the input has ended."""
+    last = read_if_exists(spark, _table(store, "last-batch"))
+    if last is None:
+        return
+    batch_id = last.first()[0]
+    seq = 2 * batch_id + 1
+    _emit(_not_emitted(_held(spark, store, batch_id), store, seq), store, seq)
+
 
+def read_legs(spark: SparkSession, store: str) -> DataFrame:
+    """The stored legs, less those of a write that stopped before its groups were noted as done."""
+    legs, emitted = (read_if_exists(spark, _table(store, name)) for name in ("legs", "emitted"))
+    if legs is None or emitted is None:
+        return spark.createDataFrame([], LEGS_SCHEMA)
+    return legs.join(emitted.select("emit_seq").distinct(), "emit_seq", "left_semi").drop("emit_seq")
 
-def flush(spark: SparkSession, store: str, last_batch_id: int) -> None:
-    """Extract every group still held back, once the input is exhausted."""
-    _emit(spark, store, 2 * last_batch_id + 1, None)
 
+def read_rejects(spark: SparkSession, store: str) -> DataFrame:
+    """The failed, empty and cut-short pages, with a reason."""
+    rejects = read_if_exists(spark, _table(store, "rejects"))
+    return spark.createDataFrame([], REJECTS_SCHEMA) if rejects is None else rejects.drop("emit_seq")
 
-def run(pages_stream: DataFrame, store: str, checkpoint: str,
+
+def run(pages_stream: DataFrame, store: str, checkpoint: str, input_ended: bool = False,
         lateness: datetime.timedelta = datetime.timedelta(hours=48)) -> tuple[DataFrame, DataFrame]:
-    """Consume the stream, flush what is held back; return (legs, rejects) as stored."""
-    writer = pages_stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, store, lateness))
-    query = run_available(writer, checkpoint)
+    """Consume what has arrived; return (legs, rejects) as stored.
+
+    With ``input_ended`` the pages still held back are extracted too. Leave it
+    off while an earlier fetch may still arrive in a later run.
+    """
+    run_available(pages_stream.writeStream.foreachBatch(
+        lambda df, batch_id: upsert_batch(df, batch_id, store, lateness)), checkpoint)
     spark = pages_stream.sparkSession
-    progress = query.lastProgress
-    last = int(progress["batchId"]) if progress else 0
-    flush(spark, store, last)
-    p = _paths(store)
-    legs = read_if_exists(spark, p["legs"])
-    if legs is None:
-        legs = spark.createDataFrame([], "page_id bigint, scrape_date date, scrape_time string, "
-                                         "country_from string, country_to string, offer_id bigint, "
-                                         "direction string, leg_seq int, airline string, price decimal(12,2)")
-    else:
-        legs = legs.drop("emit_seq")
-    rejects = read_if_exists(spark, p["rejects"])
-    rejects = rejects.drop("emit_seq") if rejects is not None else spark.createDataFrame(
-        [], "page_id bigint, scrape_date date, scrape_time string, country_from string, country_to string, "
-            "reason string")
-    return legs, rejects
+    if input_ended:
+        flush(spark, store)
+    return read_legs(spark, store), read_rejects(spark, store)

@@ -148,3 +148,21 @@ def test_depth_tuning_picks_one_depth(spark, data_root):
     assert sum(r.chosen for r in rows) == 1
     best = min(rows, key=lambda r: r.cv_rmse)
     assert best.chosen
+
+
+def test_refinement_ends_with_every_point_at_its_nearest_mean(spark):
+    import random
+
+    draw = random.Random(5)
+    data = [(draw.uniform(0, 30), draw.uniform(20, 900)) for _ in range(400)]
+    points = spark.createDataFrame(data, "x double, y double")
+    # poor starting centres, one of them too far away to win a point
+    centres = C.lloyd_refine(points, [(0.0, 0.0), (0.0, 1.0), (0.0, 2.0), (9e6, 9e6)])
+    assert len(centres) == 3
+    members = {}
+    for x, y in data:
+        nearest = min(range(3), key=lambda i: (x - centres[i][0]) ** 2 + (y - centres[i][1]) ** 2)
+        members.setdefault(nearest, []).append((x, y))
+    for i, found in members.items():
+        for axis in (0, 1):
+            assert abs(sum(p[axis] for p in found) / len(found) - centres[i][axis]) < 1e-6

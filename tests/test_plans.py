@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from farelake.plans import backfill_jobs, leg_reports, trip_jobs
+from farelake.plans import backfill_jobs, leg_reports, model_jobs, trip_jobs
 
 
 def _plan(df) -> str:
@@ -40,3 +40,13 @@ def test_parameters_reach_the_scan(spark, data_root):
     df = leg_reports.parameterised_flight_sql(spark, os.path.join(data_root, "sf0.001"))
     pushed = _plan(df).split("PushedFilters: ")[1].split("]")[0]
     assert "country_from" in pushed and "direction" in pushed
+
+
+def test_trips_fold_in_two_shuffles(spark, data_root):
+    plan = _plan(trip_jobs.build_trip_table(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_feature_codes_are_joined_once(spark, data_root):
+    plan = _plan(model_jobs.route_feature_vectors(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Join") == 1

@@ -40,3 +40,21 @@ def test_partitioned_outputs_are_rewritten_in_place(spark, data_root):
     stored = spark.read.parquet(os.path.join(out, "legs"))
     assert {r.status for r in stored.select("status").distinct().collect()} <= {"ok", "rejected"}
     assert stored.where("status = 'ok'").count() == source_jobs.ingest_leg_files(spark, data_dir).count()
+
+
+def test_rejected_rows_are_stored_beside_the_accepted_ones(spark, data_root):
+    from farelake.plans import source_jobs, trip_jobs
+
+    data_dir = os.path.join(data_root, "odd")
+    out = work_dir(spark, "test-rejects")
+    jobs = {
+        "undirected": (source_jobs.read_legs_undirected_to, source_jobs.read_legs_undirected),
+        "spaced": (source_jobs.read_legs_spaced_to, source_jobs.read_legs_spaced),
+        "journeys": (report_files.write_journey_table, trip_jobs.fold_journeys),
+        "trips": (report_files.write_clean_trips, trip_jobs.normalize_trips),
+    }
+    for name, (write, accepted) in jobs.items():
+        write(spark, data_dir, os.path.join(out, name))
+        stored = spark.read.parquet(os.path.join(out, name))
+        assert stored.where("status = 'ok'").count() == accepted(spark, data_dir).count(), name
+        assert stored.where("status = 'rejected' and reject_reason is null").isEmpty(), name

@@ -46,6 +46,17 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert all(r.rn == r.v + 1 and r.n == 1000 for r in out)
 
 
+def test_row_numbers_hold_with_columns_outside_the_order(spark, tmp_path):
+    rows = spark.range(0, 300_000, numPartitions=7).select(
+        F.xxhash64("id").alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    global_row_number(rows, [F.col("v")], "rn").write.parquet(str(tmp_path / "numbered"))
+    numbered = spark.read.parquet(str(tmp_path / "numbered"))
+    assert numbered.agg(F.count_distinct("rn"), F.min("rn"), F.max("rn")).first()[:] == (300_000, 1, 300_000)
+    by_number = numbered.select(F.max(F.struct("rn", "v")).alias("last"), F.min(F.struct("rn", "v")).alias("first"))
+    ends = by_number.first()
+    assert (ends["first"].v, ends["last"].v) == rows.agg(F.min("v"), F.max("v")).first()[:]
+
+
 def test_shards_and_links(spark):
     # Made-up search URLs for the test.
     home = LK.HOME_URL
@@ -73,3 +84,17 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
     out = os.path.join(work_dir(spark, "test-cli"), "hot")
     main(["hot_flights_report", os.path.join(data_root, "sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_keeps_the_session_settings(spark, data_root, capsys):
+    import os
+
+    from farelake.__main__ import main
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        main(["usable_search_links", os.path.join(data_root, "sf0.001"), "--show", "1"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

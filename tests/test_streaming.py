@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from farelake.operators.legs import route_minima, stored_legs
 from farelake.sources import leg_files as LF
@@ -65,7 +66,7 @@ def test_page_stream_matches_batch_legs(spark, data_root, tmp_path):
         pq.write_table(table.slice(i * step, step), str(feed / f"result_pages-{i:03d}.parquet"))
     pq.write_table(table.slice(0, 0), str(feed / "result_pages.parquet"))
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
-    legs, rejects = SP.run(table_stream(spark, str(feed), "result_pages", max_files=1), store, ckpt)
+    legs, rejects = SP.run(table_stream(spark, str(feed), "result_pages", max_files=1), store, ckpt, input_ended=True)
     want = PG.extract_legs(spark.read.parquet(src))
     key = ["page_id", "direction", "leg_seq", "airline", "price"]
     got_rows = legs.collect()
@@ -99,6 +100,32 @@ def test_late_earlier_fetch_wins(spark, tmp_path):
     write([0, 3, 4], "result_pages-001.parquet")
     write([], "result_pages.parquet")
     stream = table_stream(spark, str(feed), "result_pages", max_files=1)
-    legs, rejects = SP.run(stream, str(tmp_path / "store"), str(tmp_path / "ckpt"))
+    legs, rejects = SP.run(stream, str(tmp_path / "store"), str(tmp_path / "ckpt"), input_ended=True)
     assert {r.page_id for r in legs.collect()} == {1, 3}
     assert {r.page_id for r in rejects.collect()} == {3, 4, 5}
+
+
+def test_page_store_goes_on_between_runs(spark, tmp_path):
+    """An earlier fetch that lands in the next run wins; numbering goes on; nothing is added twice."""
+    from farelake.plans.stream_jobs import stream_page_extraction
+    from tests.test_pages import _pages
+
+    table, store = tmp_path / "result_pages.parquet", str(tmp_path / "store")
+    pages = _pages(spark).coalesce(1)
+    pages.where("page_id in (2, 3)").write.parquet(str(table))
+    assert stream_page_extraction(spark, str(tmp_path), store=store, input_ended=False).count() == 0
+    pages.where("page_id in (1, 4, 5)").write.mode("append").parquet(str(table))
+    legs = stream_page_extraction(spark, str(tmp_path), store=store).collect()
+    assert {r.page_id for r in legs} == {1, 3}
+    # the same search fetched once more, and one of another route
+    again = pages.where("page_id = 2").withColumn("page_id", F.lit(6).cast("long"))
+    other = pages.where("page_id = 1").withColumns(
+        {"page_id": F.lit(7).cast("long"), "country_to": F.lit("Malta")})
+    again.unionByName(other).write.mode("append").parquet(str(table))
+    more = stream_page_extraction(spark, str(tmp_path), store=store).collect()
+    assert {r.page_id for r in more} == {1, 3, 7}
+    assert set(legs) < set(more)
+    offers = {(r.page_id, r.offer_id) for r in more}
+    assert sorted(o for _, o in offers) == list(range(1, len(offers) + 1))
+    # a run without new pages changes nothing
+    assert sorted(stream_page_extraction(spark, str(tmp_path), store=store).collect()) == sorted(more)
