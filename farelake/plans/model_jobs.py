@@ -18,7 +18,7 @@ from farelake.operators.backfill import scenario_grid
 from farelake.plans.common import distinct_trips, trips_table
 from farelake.schemas import ROUTE
 from farelake.session import ensure_checkpoint_dir, work_dir
-from farelake.sources.store import path_exists
+from farelake.sources.store import path_exists, staged
 
 log = logging.getLogger(__name__)
 
@@ -137,8 +137,9 @@ def tune_price_model(spark: SparkSession, data_dir: str, route: tuple[str, str]
     if route:
         trips = trips.where((F.col("country_from") == route[0]) & (F.col("country_to") == route[1]))
     codes = FT.slot_value_codes(trips, by=ROUTE)
-    table = RF.route_training_table(trips, codes).select("features", "label").cache()
-    rf = RF.forest(num_trees=100)
+    # every partition keeps statistics for every tree node, so rows are packed into few, full partitions
+    table = staged(RF.route_training_table(trips, codes).select("features", "label").hint("rebalance"), "tuning").cache()
+    rf = RF.forest(num_trees=100).setCacheNodeIds(True)  # spares deep trees a walk from the root at every level
     depths = [2, 4, 30]
     grid = ParamGridBuilder().addGrid(rf.maxDepth, depths).build()
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, numFolds=3, seed=42,
