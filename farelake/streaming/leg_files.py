@@ -1,56 +1,37 @@
 """Leg-file lines ingested as they land, each (file, line) written once.
 
-Each micro-batch keeps the lines not yet staged (keyed by file path and
-line number) and appends them to a staging table.  The legs and rejects of
-every file the batch touched are then rebuilt from all staged lines of
-those files, so the leg order (``leg_seq``) always reflects a file's
-complete set of lines, and the output partitions of those files are
-overwritten.
+Each micro-batch parses its lines and appends those not yet stored, keyed by
+file path and line number.  Files are dealt into a fixed number of partitions
+by a hash of their path, and a batch only looks at the keys in the partitions
+that it touches.  The leg order (``leg_seq``) is worked out when the store is
+read, so it always reflects a file's complete set of lines.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.sources import leg_files as LF
-from farelake.sources.store import write_partitioned
 from farelake.streaming.common import read_if_exists, run_available
 
 LINE_KEY = ["file_path", "line_no"]
-
-
-def _file_key(path: str):
-    """Partition value of a file: a letter and the MD5 of its path, always read back as text."""
-    return F.concat(F.lit("f"), F.md5(path))
+BUCKETS = 64
 
 
 def upsert_batch(batch: DataFrame, store: str) -> None:
-    """Apply one micro-batch of file lines to the staging table and the parsed output."""
-    spark = batch.sparkSession
-    lines_path, out_path = os.path.join(store, "lines"), os.path.join(store, "parsed")
-    fresh = (batch.select("file_path", "line_no", "line").dropDuplicates(LINE_KEY)
-             .withColumn("file_key", _file_key("file_path")).cache())
-    files = [r[0] for r in fresh.select("file_path").distinct().collect()]
-    if not files:
-        fresh.unpersist()
-        return
-    # Staged lines are partitioned by a hash of the file path, so only the batch's files are read.
-    keys = ["f" + hashlib.md5(f.encode("utf-8")).hexdigest() for f in files]
-    staged = read_if_exists(spark, lines_path)
-    new = fresh
-    if staged is not None:
-        old = staged.where(F.col("file_key").isin(keys)).select(*LINE_KEY)
-        new = fresh.join(old, LINE_KEY, "left_anti")
-    new.write.mode("append").partitionBy("file_key").parquet(lines_path)
-    fresh.unpersist()
-    lines = (spark.read.parquet(lines_path).where(F.col("file_key").isin(keys))
-             .select("file_path", "line_no", "line"))
-    parsed = LF.ingest_leg_files(lines).withColumn("file_key", _file_key("file_path"))
-    write_partitioned(parsed, out_path, ["file_key"])
+    """Append the micro-batch's lines that the store doesn't hold yet."""
+    path = os.path.join(store, "parsed")
+    parsed = LF.parse_leg_files(batch.select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)).withColumn(
+        "bucket", F.pmod(F.xxhash64("file_path"), F.lit(BUCKETS)).cast("int"))
+    stored = read_if_exists(batch.sparkSession, path)
+    if stored is not None:
+        touched = [r[0] for r in batch.select(F.pmod(F.xxhash64("file_path"), F.lit(BUCKETS)).cast("int")).distinct().collect()]
+        old = stored.where(F.col("bucket").isin(touched)).select(*LINE_KEY)
+        parsed = parsed.join(old, LINE_KEY, "left_anti")
+    parsed.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
 def run(lines_stream: DataFrame, store: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +39,7 @@ def run(lines_stream: DataFrame, store: str, checkpoint: str) -> tuple[DataFrame
     writer = lines_stream.writeStream.foreachBatch(lambda df, _id: upsert_batch(df, store))
     run_available(writer, checkpoint)
     spark = lines_stream.sparkSession
-    parsed = spark.read.parquet(os.path.join(store, "parsed"))
+    parsed = LF.with_leg_seq(spark.read.parquet(os.path.join(store, "parsed")))
     legs = parsed.where(F.col("reject_reason").isNull()).select(*LF.LEG_OUTPUT, "leg_seq")
     rejects = parsed.where(F.col("reject_reason").isNotNull()).select("file_path", "line_no", "reject_reason")
     return legs, rejects

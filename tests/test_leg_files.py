@@ -112,6 +112,20 @@ def test_files_on_disk_are_read_with_line_numbers(spark, tmp_path):
     assert rows == [(2, 1, None), (3, 2, None)]
 
 
+def test_lines_are_numbered_across_blocks(spark, tmp_path):
+    files = {"a.txt": [f"line {i} " + "x" * (i % 50) for i in range(400)], "b.txt": ["one\r", "", "three"], "c.txt": []}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = LF.read_text_lines(spark, str(tmp_path))
+        assert rows.where("line_no = 3").count() == 2
+        got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
 def test_delimited_trips_and_links(spark, tmp_path):
     from farelake.sources.delimited import read_links, read_trips
     from farelake.schemas import TRIP_COLUMNS
