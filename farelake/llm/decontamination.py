@@ -1,9 +1,10 @@
 """Benchmark passages in documents, found by SimHash and verified exactly.
 
 Documents are compared with a benchmark item in windows of the item's own
-number of words. A window can only reach the required similarity where it
-shares a word shingle with the item, so windows are laid where a shingle
-matches, aligned with the item. Windows and items are then compared by
+number of words. A window is only similar to an item if they share word
+shingles, and moving it to the beginning of a run of shared shingles loses
+none of them, so windows are laid there. Others are laid where a shared shingle
+has the same place in window and item. Windows and items are then compared by
 64-bit SimHash fingerprints over their words: cut into one block more than the
 radius, two fingerprints within the radius must agree in some block, so an
 equality join on the blocks misses none. Candidates are verified by the
@@ -101,12 +102,21 @@ def _passages(docs, benchmark, similarity, radius, shingle_words) -> DataFrame:
                       "shingles": weighted_shingles("words", shingle_words)}),
         "benchmark-items")
     sizes = [r[0] for r in items.select(F.least("n_words", F.lit(shingle_words)).alias("n")).distinct().collect()]
-    keyed = docs.select(*row_key(), words_of("text").alias("words"))
+    keyed = docs.select(*row_key(), "text")
     found = None
     for n in sizes or [shingle_words]:  # one pass, unless some items are shorter than a shingle
-        part = _aligned_windows(keyed, items, n, shingle_words)
+        part = _candidate_windows(keyed, items, n, shingle_words)
         found = part if found is None else found.unionByName(part)
-    windows = staged(found.distinct(), "benchmark-windows")
+    # words are cut out only here, so that no join carries whole texts for every position
+    places = staged(found.groupBy("_id", "_th").agg(F.collect_set(F.struct("n_words", "first_word")).alias("places")), "benchmark-places")
+    windows = staged(
+        keyed.join(broadcast_if_small(places, places.count()), ["_id", "_th"])
+        .select("_id", "_th", "places", words_of("text").alias("words"))
+        .select("_id", "_th", F.explode(F.transform("places", lambda at: F.struct(
+            at["n_words"].alias("n_words"), at["first_word"].alias("first_word"),
+            F.array_join(F.slice("words", at["first_word"] + 1, at["n_words"]), " ").alias("window")))).alias("at"))
+        .select("_id", "_th", "at.*").distinct(),
+        "benchmark-windows")
 
     # a passage that many documents hold is fingerprinted and compared once
     texts = windows.select("window", "n_words").distinct()
@@ -137,27 +147,40 @@ def weighted_shingles_of_text(text: str, size: int) -> Column:
     return F.transform(F.array(F.split(text, " ")), lambda w: weighted_shingles(w, size))[0]
 
 
-def _aligned_windows(keyed: DataFrame, items: DataFrame, n: int, shingle_words: int) -> DataFrame:
-    """Windows of item length laid where a document and an item share a shingle of n words."""
-    def gram(words: str, at: Column) -> Column:
-        return F.xxhash64(*[F.get(words, at + k) for k in range(n)])
+def _candidate_windows(keyed: DataFrame, items: DataFrame, n: int, shingle_words: int) -> DataFrame:
+    """Where to compare documents with items: _id, _th, n_words and first_word of each window.
+
+    Windows are laid where both share a shingle of n words: one where a run of
+    shared shingles begins, and one where the item would begin if the shared
+    shingle kept its place.
+    """
+    def gram(at: Column) -> Column:
+        return F.xxhash64(*[F.get("words", at + k) for k in range(n)])
 
     fitting = items.where(F.least("n_words", F.lit(shingle_words)) == n)
     item_grams = (
-        fitting.select("words", "n_words", F.posexplode("words").alias("offset", "word"))
+        fitting.select("item", "words", "n_words", F.posexplode("words").alias("offset", "word"))
         .where(F.col("offset") + n <= F.col("n_words"))
-        .select(gram("words", F.col("offset")).alias("gram"), "offset", "n_words").distinct()
+        .select(gram(F.col("offset")).alias("gram"), "n_words", "offset", "item")
     )
-    small = broadcast_if_small(item_grams, item_grams.count())
-    last = F.size("words") - F.col("n_words")
-    first = F.greatest(F.least(F.col("pos") - F.col("offset"), last), F.lit(0))
+    shared = item_grams.groupBy("gram", "n_words").agg(
+        F.collect_set("offset").alias("offsets"), F.collect_set("item").alias("items"))
+    before = shared.select(F.col("gram").alias("gram_before"), "n_words", F.col("items").alias("items_before"))
+    count = shared.count()
+    run_begins = F.col("items_before").isNull() | (F.size(F.array_except("items", "items_before")) > 0)
+    starts = F.concat(F.transform("offsets", lambda offset: F.col("pos") - offset),
+                      F.when(run_begins, F.array("pos")).otherwise(F.array().cast("array<int>")))
+    last = F.col("size") - F.col("n_words")
     return (
-        keyed.select("_id", "_th", "words", F.posexplode("words").alias("pos", "word"))
+        keyed.select("_id", "_th", words_of("text").alias("words"))
+        .select("_id", "_th", "words", F.posexplode("words").alias("pos", "word"))
         .where(F.col("pos") + n <= F.size("words"))
-        .withColumn("gram", gram("words", F.col("pos")))
-        .join(small, "gram").where(last >= 0)
-        .select("_id", "_th", "n_words", first.alias("first_word"),
-                F.array_join(F.slice("words", first + 1, F.col("n_words")), " ").alias("window"))
+        .select("_id", "_th", "pos", F.size("words").alias("size"), gram(F.col("pos")).alias("gram"),
+                F.when(F.col("pos") > 0, gram(F.col("pos") - 1)).alias("gram_before"))
+        .join(broadcast_if_small(shared, count), "gram").where(last >= 0)
+        .join(broadcast_if_small(before, count), ["gram_before", "n_words"], "left")
+        .select("_id", "_th", "n_words", F.explode(F.array_distinct(F.transform(
+            starts, lambda at: F.greatest(F.least(at, last), F.lit(0))))).alias("first_word"))
     )
 
 

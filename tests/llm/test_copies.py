@@ -84,3 +84,13 @@ def test_benchmark_passages_inside_documents(spark):
     assert set(found) == {(0, 0), (1, 1), (3, 2)}
     assert found[0, 0].first_word == 50 and found[0, 0].similarity == 1.0
     assert round(found[3, 2].similarity, 3) == round(53 / 59, 3)
+
+
+def test_benchmark_passages_with_moved_parts(spark):
+    rng = random.Random(12)
+    words = sentence(rng, 90).split()
+    moved = " ".join(words[45:] + words[:45])
+    texts = [f"{sentence(rng, 30)} {moved} {sentence(rng, 30)}", moved, sentence(rng, 200)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = {(r.doc_id, r.first_word) for r in find_benchmark_passages(documents(spark, texts), benchmark).collect()}
+    assert {(0, 30), (1, 0)} <= found and {d for d, _ in found} == {0, 1}
