@@ -109,8 +109,9 @@ def _passages(docs, benchmark, similarity, radius, shingle_words) -> DataFrame:
         found = part if found is None else found.unionByName(part)
     # words are cut out only here, so that no join carries whole texts for every position
     places = staged(found.groupBy("_id", "_th").agg(F.collect_set(F.struct("n_words", "first_word")).alias("places")), "benchmark-places")
+    n_places = places.agg(F.sum(F.size("places"))).first()[0] or 0
     windows = staged(
-        keyed.join(broadcast_if_small(places, places.count()), ["_id", "_th"])
+        keyed.join(broadcast_if_small(places, n_places), ["_id", "_th"])
         .select("_id", "_th", "places", words_of("text").alias("words"))
         .select("_id", "_th", F.explode(F.transform("places", lambda at: F.struct(
             at["n_words"].alias("n_words"), at["first_word"].alias("first_word"),
