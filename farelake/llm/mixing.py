@@ -146,12 +146,13 @@ class Mixture:
 
     def drawn(self) -> DataFrame:
         """The mixture itself: every slot's pieces of documents."""
-        return self.pieces().join(self.slots(), ["source_no", "block"]).withColumn("doc_id", id_of())
+        return self.pieces().join(self.slots().hint("merge"), ["source_no", "block"]).withColumn("doc_id", id_of())
 
     def taken(self) -> DataFrame:
         """One row per document with the words that the mixture takes from it, repeats counted."""
         times = self.slots().groupBy("source_no", "block").agg(F.count("*").alias("times"))
-        used = self.pieces().join(times, ["source_no", "block"])
+        # both sides grow with the corpus, so neither is ever broadcast
+        used = self.pieces().join(times.hint("merge"), ["source_no", "block"])
         none = self.documents.withColumns({"words": F.lit(0).cast("long"), "times": F.lit(0).cast("long")})
         # copies of one row differ in their start; rows without words may share it and are numbered apart
         columns = ["_id", "_th", "source_no", "start", "size", "source_size", "target"]
