@@ -1,8 +1,8 @@
 """Removal of passages that earlier documents already hold, by hashed line windows.
 
-A window is three consecutive lines, or fewer where they already hold fifty
-words. The first place of each window in the corpus stays; the lines that
-later places cover are cut from their documents.
+Every three consecutive lines are a window, and so are one or two lines that
+hold fifty words by themselves. The first place of each window in the corpus
+stays; the lines that later places cover are cut from their documents.
 """
 
 from __future__ import annotations
@@ -25,19 +25,22 @@ def _windows(lines: DataFrame, long_words: int) -> DataFrame:
     def words(k: int):
         return F.coalesce(F.length(line(k)) - F.length(F.replace(line(k), F.lit(" "), F.lit(""))) + 1, F.lit(0))
 
-    one, two = words(0) >= long_words, words(0) + words(1) >= long_words
-    span = F.when(one, 1).when(two & (at + 2 <= n), 2).when(at + 3 <= n, 3).when(at == 0, n)
+    def window(span: int, wanted):
+        """Number of lines and hashes of the window, if it is wanted and not blank."""
+        held = [line(k) for k in range(span)]
+        filled = F.length(F.trim(F.concat_ws("", *held))) > 0
+        return F.when(wanted & filled, F.struct(
+            F.lit(span).alias("span"), F.xxhash64(F.lit(1), *held).alias("h1"), F.xxhash64(F.lit(2), *held).alias("h2")))
 
-    def key(seed: int):
-        return (F.when(F.col("span") == 1, F.xxhash64(F.lit(seed), line(0)))
-                .when(F.col("span") == 2, F.xxhash64(F.lit(seed), line(0), line(1)))
-                .otherwise(F.xxhash64(F.lit(seed), line(0), line(1), line(2))))
-
-    filled = F.length(F.trim(F.concat_ws("", line(0), line(1), line(2)))) > 0
+    whole = at == 0
+    windows = F.array(
+        window(3, at + 3 <= n),
+        window(2, (at + 2 <= n) & (words(0) + words(1) >= long_words) | whole & (n == 2)),
+        window(1, (words(0) >= long_words) | whole & (n == 1)))
     return (
         lines.select("_id", "_th", "lines", F.posexplode("lines").alias("pos", "line"))
-        .withColumn("span", span).where(F.col("span").isNotNull() & filled)
-        .select("_id", "_th", "pos", "span", key(1).alias("h1"), key(2).alias("h2"))
+        .select("_id", "_th", "pos", F.explode(F.array_compact(windows)).alias("window"))
+        .select("_id", "_th", "pos", "window.*")
     )
 
 

@@ -72,6 +72,14 @@ def test_repeated_windows_are_cut_once(spark):
                       5: ("short", 0), 6: ("", 1)}
 
 
+def test_short_lines_after_a_repeated_long_line_are_cut(spark):
+    rng = random.Random(7)
+    shared = [sentence(rng, 60), "short one", "short two"]
+    texts = ["\n".join(["a", *shared, "b"]), "\n".join(["c", *shared, "d"])]
+    result = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert result == {0: (texts[0], 0), 1: ("c\nd", 3)}
+
+
 def test_benchmark_passages_inside_documents(spark):
     rng = random.Random(6)
     items = [sentence(rng, n) for n in (14, 30, 60)]
