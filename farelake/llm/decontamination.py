@@ -4,7 +4,8 @@ Documents are compared with a benchmark item in windows of the item's own
 number of words. A window is only similar to an item if they share word
 shingles, and moving it to the beginning of a run of shared shingles loses
 none of them, so windows are laid there. Others are laid where a shared shingle
-has the same place in window and item. Windows and items are then compared by
+has the same place in window and item. A document shorter than the item is one
+window as a whole. Windows and items are then compared by
 64-bit SimHash fingerprints over their words: cut into one block more than the
 radius, two fingerprints within the radius must agree in some block, so an
 equality join on the blocks misses none. Candidates are verified by the
@@ -91,8 +92,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     nothing; items without words are skipped. Rows of ``docs`` equal in id and
     text give one set of results, and so do repeated benchmark rows.
     """
-    return _passages(docs, benchmark, similarity, radius, shingle_words).select(
-        id_of().alias("doc_id"), "item_id", "first_word", "n_words", "distance", "similarity")
+    # texts of one item that are all longer than the document share its only window
+    return (
+        _passages(docs, benchmark, similarity, radius, shingle_words)
+        .withColumn("n_words", F.size(F.split("window", " ")))
+        .groupBy("_id", "_th", "item_id", "first_word", "n_words")
+        .agg(F.min("distance").alias("distance"), F.max("similarity").alias("similarity"))
+        .select(id_of().alias("doc_id"), "item_id", "first_word", "n_words", "distance", "similarity")
+    )
 
 
 def _passages(docs, benchmark, similarity, radius, shingle_words) -> DataFrame:
@@ -178,7 +185,7 @@ def _candidate_windows(keyed: DataFrame, items: DataFrame, n: int, shingle_words
         .where(F.col("pos") + n <= F.size("words"))
         .select("_id", "_th", "pos", F.size("words").alias("size"), gram(F.col("pos")).alias("gram"),
                 F.when(F.col("pos") > 0, gram(F.col("pos") - 1)).alias("gram_before"))
-        .join(broadcast_if_small(shared, count), "gram").where(last >= 0)
+        .join(broadcast_if_small(shared, count), "gram")
         .join(broadcast_if_small(before, count), ["gram_before", "n_words"], "left")
         .select("_id", "_th", "n_words", F.explode(F.array_distinct(F.transform(
             starts, lambda at: F.greatest(F.least(at, last), F.lit(0))))).alias("first_word"))

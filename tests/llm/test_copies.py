@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.chosen_path import similarity_join
 from farelake.llm.components import components
-from farelake.llm.decontamination import find_benchmark_passages
+from farelake.llm.decontamination import drop_contaminated, find_benchmark_passages
 from farelake.llm.line_dedup import remove_repeated_lines
 from farelake.llm.minhash import near_duplicates
 from tests.llm.texts import documents, sentence
@@ -102,3 +102,12 @@ def test_benchmark_passages_with_moved_parts(spark):
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
     found = {(r.doc_id, r.first_word) for r in find_benchmark_passages(documents(spark, texts), benchmark).collect()}
     assert {(0, 30), (1, 0)} <= found and {d for d, _ in found} == {0, 1}
+
+
+def test_documents_shorter_than_an_item_are_compared(spark):
+    words = sentence(random.Random(8), 30).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (1, " ".join([*words, "more"]))], "item_id long, text string")
+    docs = documents(spark, [" ".join(words[:-1]), " ".join(words[:15])])
+    found = [(r.doc_id, r.first_word, r.n_words, r.similarity) for r in find_benchmark_passages(docs, benchmark).collect()]
+    assert found == [(0, 0, 29, 25 / 26)]
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [1]
