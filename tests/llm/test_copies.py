@@ -111,3 +111,12 @@ def test_documents_shorter_than_an_item_are_compared(spark):
     found = [(r.doc_id, r.first_word, r.n_words, r.similarity) for r in find_benchmark_passages(docs, benchmark).collect()]
     assert found == [(0, 0, 29, 25 / 26)]
     assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [1]
+
+
+def test_passages_just_similar_enough_are_found(spark):
+    rng = random.Random(9)
+    items = [sentence(rng, 103, 10**6) for _ in range(300)]
+    texts = [" ".join(item.split()[:92] + sentence(rng, 11, 10**6).split()) for item in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_passages(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(300)}
