@@ -239,6 +239,20 @@ class _Bucket:
         return draw_tables(self.count, rate, s.discount, self.rng), rate
 
 
+def _seated(row: dict, shared: Shared, earlier: tuple[Shared, ...], seed: int) -> tuple[_Bucket, np.ndarray]:
+    """A bucket and its tables after the earlier sweeps, each given by the sums it started from.
+
+    The sweeps are drawn again from the same random numbers, so no seating is stored.
+    """
+    bucket = _Bucket(row, shared, seed)
+    tables = np.minimum(bucket.count, 1).astype(np.float64)
+    for sums in earlier:
+        bucket.shared = sums
+        tables, _ = bucket.sweep(tables)
+    bucket.shared = shared
+    return bucket, tables
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of the batches, one at a time; binary values stay where they are."""
     for batch in batches:
@@ -247,16 +261,13 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                    for name, column in zip(batch.schema.names, batch.columns)}
 
 
-def _sums(shared: Shared, seated: bool, seed: int):
+def _sums(shared: Shared, earlier: tuple[Shared, ...], seed: int):
     """Each task's sums over its buckets: kind, key, customers and tables."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         customers, tables, totals = np.zeros(CONTEXTS), np.zeros(CONTEXTS), np.zeros(6)
         split = np.zeros((2, len(shared.frequent)))
         for row in _rows(batches):
-            bucket = _Bucket(row, shared, seed)
-            now = np.minimum(bucket.count, 1).astype(np.float64)
-            if seated:
-                now, _ = bucket.sweep(now)
+            bucket, now = _seated(row, shared, earlier, seed)
             customers += np.bincount(bucket.context, bucket.count, CONTEXTS)
             tables += np.bincount(bucket.context, now, CONTEXTS)
             words, served = bucket.per_word(bucket.count, None), bucket.per_word(now, None)
@@ -271,11 +282,11 @@ def _sums(shared: Shared, seated: bool, seed: int):
     return run
 
 
-def _gathered(buckets: DataFrame, shared: Shared, seated: bool, seed: int) -> Shared:
-    """The shared sums after one sweep over all buckets, or before the first."""
+def _gathered(buckets: DataFrame, shared: Shared, earlier: tuple[Shared, ...], seed: int) -> Shared:
+    """The shared sums of all buckets after the earlier sweeps."""
     columns = ["bucket", "words", "word_pairs", "contexts", "trained"]
     rows = (
-        buckets.select(columns).mapInArrow(_sums(shared, seated, seed), "kind int, key long, customers double, tables double")
+        buckets.select(columns).mapInArrow(_sums(shared, earlier, seed), "kind int, key long, customers double, tables double")
         .groupBy("kind", "key").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toArrow()
     )
     kind, key, a, b = (rows[c].to_numpy() for c in ("kind", "key", "customers", "tables"))
@@ -290,13 +301,13 @@ def _gathered(buckets: DataFrame, shared: Shared, seated: bool, seed: int) -> Sh
         vocabulary=words + (dense[1][0] > 0).sum(), tokens=tokens, strength=shared.strength)
 
 
-def _scores(shared: Shared, draws: int, seed: int):
+def _scores(shared: Shared, earlier: tuple[Shared, ...], draws: int, seed: int):
     """Each task's part of the documents' scores, summed over its buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = {}, 0
         for row in _rows(batches):
-            bucket = _Bucket(row, shared, seed)
-            tables, chance = np.minimum(bucket.count, 1).astype(np.float64), np.zeros(len(bucket.count))
+            bucket, tables = _seated(row, shared, earlier, seed)
+            chance = np.zeros(len(bucket.count))
             for _ in range(draws):
                 tables, rate = bucket.sweep(tables)
                 chance += np.maximum(bucket.count - shared.discount * tables, 0) + rate
@@ -373,12 +384,13 @@ def score_texts(docs: DataFrame, sweeps: int = SWEEPS, draws: int = DRAWS, seed:
     everything = staged(dealt, "word-buckets")
     buckets = everything.where("bucket >= 0")
 
-    shared = _gathered(buckets, Shared(frequent), False, seed)
-    for sweep in range(sweeps):
-        shared = _gathered(buckets, shared, True, seed + 1 + sweep)
+    shared, earlier = _gathered(buckets, Shared(frequent), (), seed), ()
+    for _ in range(sweeps):
+        earlier = (*earlier, shared)
+        shared = _gathered(buckets, shared, earlier, seed)
     # a task adds up several buckets before anything is shuffled
     parts = buckets.coalesce(max(1, n // 8)).mapInArrow(
-        _scores(shared, draws, seed + 100), "slice long, document binary, sums binary")
+        _scores(shared, earlier, draws, seed), "slice long, document binary, sums binary")
     listed = everything.where("bucket < 0").select(
         "words", "word_pairs", "contexts", "documents", F.col("number").alias("slice"))
     scored = listed.groupBy("slice").cogroup(parts.groupBy("slice")).applyInArrow(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.llm.mixing import Mixture, mix_documents, source_targets
-from farelake.llm.pitman_yor import score_texts
+from farelake.llm.pitman_yor import Shared, _seated, score_texts
 from farelake.llm.sharding import interleave
 from farelake.llm.tables import DOCUMENT_COLUMNS
 from farelake.llm.token_counts import TokenTree, count_tokens, encoder, pieces, recount_after_edits
@@ -130,3 +130,16 @@ def test_shards_are_equal_and_mixed(spark):
         own = [r for r in rows if r.shard == shard]
         assert len(own) in (125, 126) and sorted(r.slot for r in own) == list(range(len(own)))
         assert abs(sum(r.source == "small" for r in own) - 335 / 8) <= 2
+
+
+def test_sweeps_go_on_from_the_last_seating():
+    rng = np.random.default_rng(11)
+    counts = rng.integers(1, 40, 400).astype(np.uint32)
+    context = np.tile(np.arange(4, dtype=np.uint16), 100)
+    row = {"bucket": 0, "words": np.arange(100, dtype=np.uint64).tobytes(), "word_pairs": np.full(100, 4, np.uint32).tobytes(),
+           "contexts": context.tobytes(), "trained": counts.tobytes()}
+    shared = Shared(np.zeros(0, np.uint64), vocabulary=100.0)
+    shared.customers[:4], shared.tables[:4] = np.bincount(context, counts), 100
+    bucket, tables = _seated(row, shared, (shared,), 5)
+    assert tables.sum() > 400
+    assert np.array_equal(bucket.sweep(tables)[0], _seated(row, shared, (shared, shared), 5)[1])
