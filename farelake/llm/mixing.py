@@ -2,7 +2,8 @@
 
 Each source's documents are laid end to end and cut into blocks of a fixed
 number of words. A source gets as many slots in the output as its target
-holds blocks; every slot draws its output shard at random, so the source
+holds blocks, at least one, and all its blocks each time if the target is the
+most it may give; every slot draws its output shard at random, so the source
 counts of a shard are multinomial while the totals stay on target. Slots are
 mapped to blocks through a pseudorandom permutation of the source's block
 numbers, a fresh one for each repetition, and joined with the blocks by
@@ -118,11 +119,14 @@ class Mixture:
     def slots(self) -> DataFrame:
         """One row per output slot: shard, source_no, slot, repeat and the block it holds."""
         blocks = F.ceil(F.col("source_size") / self.block)
+        most = blocks * self.most
+        # the last block may be short: only whole repetitions give a source at its limit all it has
+        wanted = F.when(F.col("target") >= F.col("source_size") * self.most, most).otherwise(
+            F.greatest(F.lit(1), F.least(most, F.round(F.col("target") / self.block))))
         per_source = self.targets.where("source_size > 0").select(
-            "source_no", blocks.alias("blocks"),
-            F.least(blocks * self.most, F.round(F.col("target") / self.block)).cast("long").alias("slots"))
+            "source_no", blocks.alias("blocks"), wanted.cast("long").alias("slots"))
         # a large source's slots are listed in runs, so that no row grows with the source
-        runs = per_source.where("slots > 0").select(
+        runs = per_source.select(
             "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOTS_AT_ONCE).cast("long"))).alias("first")
         ).repartition(shuffle_partitions(self.targets.sparkSession), "source_no", "first")
         last = F.least(F.col("first") + _SLOTS_AT_ONCE, F.col("slots")) - 1

@@ -132,6 +132,13 @@ def test_shards_are_equal_and_mixed(spark):
         assert abs(sum(r.source == "small" for r in own) - 335 / 8) <= 2
 
 
+def test_small_sources_stay_in_the_mixture(spark):
+    rng = random.Random(10)
+    rows = [(1, sentence(rng, 10), "a"), (2, sentence(rng, 3000), "b"), (3, sentence(rng, 3000), "c")]
+    taken = {r.doc_id: r.taken for r in Mixture(spark.createDataFrame(rows, "doc_id long, text string, source string")).taken().collect()}
+    assert taken[1] == 30
+
+
 def test_sweeps_go_on_from_the_last_seating():
     rng = np.random.default_rng(11)
     counts = rng.integers(1, 40, 400).astype(np.uint32)
