@@ -6,16 +6,21 @@ and the other tables, and returns one DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.chosen_path import similarity_join
 from farelake.llm.decontamination import find_benchmark_passages
+from farelake.llm.exact_dedup import deduplicate_alone
 from farelake.llm.line_dedup import remove_repeated_lines
 from farelake.llm.mixing import Mixture
 from farelake.llm.pitman_yor import score_texts
 from farelake.llm.sharding import interleave
+from farelake.llm.tables import join_groups, staged
 from farelake.llm.toxicity import fit, score_documents
+from farelake.llm.vector_codes import compress_vectors
 from farelake.llm.warc import archive_round_trip
 from farelake.sources.tables import read_table
 
@@ -79,3 +84,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of each document's text; fold 1 is held out from training."""
     return score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text", (_fold() == 1).alias("held_out")))
+
+
+def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which one of those with its text stays."""
+    return deduplicate_alone(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes of the stored vectors, with the error of each vector and of all vectors with its label."""
+    codes, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    key = F.coalesce(F.col("label").cast("string"), F.lit("")).alias("label_key")
+    codes = staged(codes.select("vec_id", "code", "error", key), "vector-codes")
+    labels = codes.groupBy("label_key").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    return join_groups(codes, labels, "label_key", "n").select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(books.as_text().encode()).hexdigest()).alias("codebooks_sha256"))

@@ -40,3 +40,20 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = 200_000) -> DataFr
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, few: int = 50_000) -> DataFrame:
+    """Give every row the columns of its group; ``size`` holds how many rows each group has.
+
+    ``key`` must not be null and is unique in ``groups``. Up to ``few`` groups
+    are broadcast. Of more groups only those that hold over one in ``few`` of
+    all rows are, which can't be more than ``few`` either; the other rows meet
+    their groups in a shuffle that no single group can overfill.
+    """
+    count, total = groups.agg(F.count("*"), F.sum(size)).first()
+    if count <= few:
+        return rows.join(F.broadcast(groups), key)
+    large = F.col(size) > F.lit(total / few)
+    heavy = F.broadcast(groups.where(large))
+    rest = rows.join(heavy.select(key), key, "left_anti").join(groups.where(~large), key)
+    return rows.join(heavy, key).unionByName(rest)

@@ -8,7 +8,9 @@ import pytest
 
 from farelake.llm.chosen_path import similarity_join
 from farelake.llm.decontamination import drop_contaminated, find_benchmark_passages
+from farelake.llm.exact_dedup import deduplicate_alone
 from farelake.llm.line_dedup import remove_repeated_lines
+from farelake.llm.manifest import audit
 from farelake.llm.minhash import add_fingerprints, near_duplicates
 from farelake.llm.mixing import Mixture, mix_documents
 from farelake.llm.pitman_yor import score_texts
@@ -16,6 +18,7 @@ from farelake.llm.sharding import interleave
 from farelake.llm.tables import DOCUMENT_COLUMNS
 from farelake.llm.token_counts import count_tokens
 from farelake.llm.toxicity import fit, score_documents
+from farelake.llm.vector_codes import compress_vectors
 from farelake.llm.warc import archive_round_trip
 from tests.llm.texts import ODD, documents
 
@@ -43,6 +46,9 @@ OPERATORS = {
     "mixture": lambda df: Mixture(df).taken(),
     "model": lambda df: score_texts(df.selectExpr("*", "doc_id % 5 = 1 held_out")),
     "shards": interleave,
+    "manifest": audit,
+    "copies": deduplicate_alone,
+    "vectors": lambda df: compress_vectors(df.selectExpr("*", "array(1.0 * doc_id, 2.0) v", "text code"), "doc_id", "v", parts=2)[0],
     "tokens": pytest.param(count_tokens, marks=needs_vocabulary),
 }
 
@@ -61,7 +67,7 @@ def test_odd_rows_keep_their_place(spark, operator):
 def test_missing_ids_and_sources_are_handled(spark):
     docs = spark.createDataFrame([(None, "p q r s t u", None, None, None), (None, "other", None, None, None),
                                   (3, None, None, None, None)], "doc_id long, text string, lang string, source string, n_chars long")
-    for operator in (remove_repeated_lines, similarity_join, interleave, lambda d: Mixture(d).taken(),
+    for operator in (remove_repeated_lines, similarity_join, interleave, audit, deduplicate_alone, lambda d: Mixture(d).taken(),
                      lambda d: score_texts(d.selectExpr("*", "cast(null as boolean) held_out"))):
         assert operator(docs).count() == 3
     assert mix_documents(docs, DOCUMENT_COLUMNS).columns == DOCUMENT_COLUMNS
