@@ -463,9 +463,12 @@ def fare_drop_alerts(spark: SparkSession, data_dir: str, min_drop: float = 0.1)
 
 
 PLACE_NAME_FORMS_SQL = r"""
-WITH p AS (
-  SELECT depart_from AS place FROM fare_legs UNION ALL SELECT arrive_to FROM fare_legs
-)
+WITH l AS (
+  SELECT DISTINCT scrape_date, regexp_replace(scrape_time, '^(\d):', '0\1:') AS scrape_time, country_from, country_to,
+         offer_id, direction, flight_date, airline, has_change, price, depart_time, depart_from, arrival_time, arrive_to
+  FROM fare_legs
+),
+p AS (SELECT depart_from AS place FROM l UNION ALL SELECT arrive_to FROM l)
 SELECT place, regexp_replace(place, '^(\S+)\x{00A0}([A-Z]{3})(\S+) \(.*\) ([A-Z]{3}) \S+$', '\1 \2') AS short_form,
        count(*) AS n_legs
 FROM p
@@ -484,7 +487,7 @@ def place_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     A lookup for matching places across legs: the long form carries a
     no-break space, the city twice, a long name and a flight number.
     """
-    legs = legs_table(spark, data_dir)
+    legs = L.stored_legs(legs_table(spark, data_dir), with_location=False)
     places = legs.select(F.explode(F.array("depart_from", "arrive_to")).alias("place"))
     return (places.where(F.col("place").rlike(LONG_PLACE))
             .groupBy("place").agg(F.count(F.lit(1)).alias("n_legs"))

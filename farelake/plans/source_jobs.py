@@ -15,9 +15,11 @@ from farelake.plans.common import legs_table
 from farelake.schemas import LEG_COLUMNS
 from farelake.session import work_dir
 from farelake.sources import leg_files as LF
+from farelake.sources import page_store as PS
 from farelake.sources import pages as PG
 from farelake.sources import reports as RP
 from farelake.sources import store as ST
+from farelake.sources.run_store import RunStore
 from farelake.sources.tables import read_table
 
 USABLE_SEARCH_LINKS_SQL = r"""
@@ -261,9 +263,9 @@ def count_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer ids on stored pages, running on across routes and runs within a day."""
+    """Ids of the complete offers on stored pages, running on across routes and runs within a day."""
     pages = read_table(spark, data_dir, "result_pages")
-    return PG.number_offers(pages).select("scrape_date", "scrape_time", "country_from", "country_to",
+    return PG.number_offers(pages, complete=True).select("scrape_date", "scrape_time", "country_from", "country_to",
                                           "position_in_page", "page_id", "offer_id")
 
 
@@ -272,6 +274,17 @@ def extract_legs_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return PG.extract_legs(read_table(spark, data_dir, "result_pages"))
 
 
+def daily_store_from_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The daily leg store after a run for each date on which result pages were fetched.
+
+    Called again with the same ``store`` folder, it goes on after the last
+    complete run; without one it starts afresh in the session's work folder.
+    """
+    runs = RunStore(spark, store or work_dir(spark, "page-legs"))
+    PS.feed(runs, read_table(spark, data_dir, "result_pages"))
+    return PS.read_legs(runs)
+
+
 def filter_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept-leg count of every saved filter, from one scan of the stored legs.
 
@@ -288,7 +301,7 @@ def filter_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
 _PAGE_OFFERS_CTE = r"""
 WITH g AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY scrape_date, scrape_time, country_from, country_to
+    SELECT *, row_number() OVER (PARTITION BY scrape_date, scrape_time, country_from, country_to /* and run */
                                  ORDER BY fetched_at, page_id) AS rk
     FROM result_pages WHERE html IS NOT NULL
   ) WHERE rk = 1
@@ -307,21 +320,15 @@ k AS (SELECT *, len(journeys) = 2
 """
 
 NUMBER_OFFERS_SQL = _PAGE_OFFERS_CTE + """
-, n AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY i) AS position_in_page FROM k WHERE closed)
+, n AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY i) AS position_in_page FROM k WHERE closed AND complete)
 SELECT scrape_date, scrape_time, country_from, country_to, CAST(position_in_page AS INTEGER) AS position_in_page,
        page_id,
        row_number() OVER (PARTITION BY scrape_date ORDER BY scrape_time, country_from, country_to, page_id,
                           position_in_page) AS offer_id
 FROM n
 """
-
-EXTRACT_LEGS_FROM_PAGES_SQL = _PAGE_OFFERS_CTE + r"""
-, n AS (
-  SELECT *, row_number() OVER (PARTITION BY scrape_date ORDER BY scrape_time, country_from, country_to, page_id, i)
-            AS offer_id
-  FROM k WHERE closed AND complete
-),
-j AS (SELECT page_id, scrape_date, scrape_time, country_from, country_to, offer_id, jn, journeys[jn] AS journey
+_PAGE_LEGS = r"""
+, j AS (SELECT page_id, scrape_date, scrape_time, country_from, country_to, offer_id, jn, journeys[jn] AS journey
       FROM (SELECT *, unnest([1, 2]) AS jn FROM n)),
 l AS (SELECT *, string_split(journey, '<div class="leg">') AS lp FROM j),
 x AS (SELECT *, lp[ln] AS leg, ln - 1 AS leg_seq FROM (SELECT *, unnest(range(2, len(lp) + 1)) AS ln FROM l))
@@ -344,6 +351,30 @@ SELECT page_id, scrape_date, scrape_time, country_from, country_to, CAST(offer_i
 FROM x
 """
 
+EXTRACT_LEGS_FROM_PAGES_SQL = _PAGE_OFFERS_CTE + r"""
+, n AS (
+  SELECT *, row_number() OVER (PARTITION BY scrape_date ORDER BY scrape_time, country_from, country_to, page_id, i)
+            AS offer_id
+  FROM k WHERE closed AND complete
+)
+""" + _PAGE_LEGS
+
+# Run by run: of each snapshot and route the first run with offers counts, and numbers go on from run to run.
+DAILY_STORE_FROM_PAGES_SQL = _PAGE_OFFERS_CTE.replace("/* and run */", ", CAST(fetched_at AS DATE)") + """
+, r AS (SELECT k.*, CAST(fetched_at AS DATE) AS run_date
+        FROM k JOIN (SELECT page_id, fetched_at FROM result_pages) USING (page_id) WHERE closed AND complete),
+f AS (SELECT *, min(run_date) OVER (PARTITION BY scrape_date, scrape_time, country_from, country_to) AS first_run FROM r),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY scrape_date ORDER BY run_date, scrape_time, country_from, country_to, i)
+            AS offer_id
+  FROM f WHERE run_date = first_run
+), legs AS (SELECT * FROM (WITH unused AS (SELECT 1)""" + _PAGE_LEGS + """))
+SELECT scrape_date, scrape_time, country_from, country_to, offer_id, direction, leg_seq, page_id,
+       CAST(fetched_at AS DATE) AS run_date, flight_date, airline, has_change, price, depart_time, depart_from,
+       arrival_time, arrive_to
+FROM legs JOIN (SELECT page_id, fetched_at FROM result_pages) USING (page_id)
+"""
+
 EXPORT_LEGS_DELIMITED_SQL = r"""
 SELECT DISTINCT scrape_date, scrape_time, country_from, country_to,
        offer_id, direction, flight_date, airline, has_change, price, depart_time, depart_from, arrival_time, arrive_to

@@ -71,12 +71,9 @@ def append_snapshot_legs(legs: DataFrame, store_path: str) -> None:
         stored = spark.read.schema(rows.schema).parquet(store_path)
         group = SNAPSHOT + ROUTE
         origin = stored.groupBy(*group).agg(F.min("src_file").alias("stored_file"))
-        content = F.xxhash64(*[c for c in STORE_COLUMNS if c != "line_no"]).alias("content")
-        rows = (
-            rows.join(origin, group, "left").where("stored_file is null or stored_file = src_file")
-            .select(*STORE_COLUMNS, content)
-            .join(stored.select(*group, content), [*group, "content"], "left_anti").select(*STORE_COLUMNS)
-        )
+        new = rows.join(origin, group, "left").where("stored_file is null or stored_file = src_file").select(*STORE_COLUMNS)
+        same = [new[c].eqNullSafe(stored[c]) for c in STORE_COLUMNS if c != "line_no"]
+        rows = new.join(stored, same, "left_anti")
     rows.hint("rebalance", "scrape_date").write.mode("append").partitionBy("scrape_date").parquet(store_path)
 
 

@@ -58,3 +58,17 @@ def test_rejected_rows_are_stored_beside_the_accepted_ones(spark, data_root):
         stored = spark.read.parquet(os.path.join(out, name))
         assert stored.where("status = 'ok'").count() == accepted(spark, data_dir).count(), name
         assert stored.where("status = 'rejected' and reject_reason is null").isEmpty(), name
+
+
+def test_joined_export_begins_with_its_header(spark):
+    from pathlib import Path
+
+    from farelake.sources.reports import read_single_header, write_with_single_header
+
+    path = work_dir(spark, "test-export")
+    rows = spark.range(0, 1000, numPartitions=7).selectExpr("id", "if(id % 3 = 0, null, concat('v', id)) v")
+    write_with_single_header(rows, path, "Id;Value")
+    parts = sorted(Path(path.removeprefix("file:")).glob("part-*"))
+    lines = "".join(p.read_text() for p in parts).splitlines()
+    assert lines[0] == "Id;Value" and len(lines) == 1001 and lines.count("Id;Value") == 1
+    assert read_single_header(spark, path, "Id;Value", "id long, v string").exceptAll(rows).count() == 0

@@ -98,3 +98,13 @@ def test_command_line_keeps_the_session_settings(spark, data_root, capsys):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_lines_with_a_text_in_neighbouring_columns_stay_apart(spark):
+    """Two lines that differ only in which of two columns is empty are different lines, also after a restart."""
+    first = leg(1, "There", "21/06/19", "A", 10, "07:00", None, "09:00", "Y", 2, scrape_time="02:00")
+    second = leg(1, "There", "21/06/19", "A", 10, None, "07:00", "09:00", "Y", 3, scrape_time="02:00")
+    path = work_dir(spark, "test-store")
+    ST.append_snapshot_legs(legs_df(spark, [first]), path)
+    ST.append_snapshot_legs(legs_df(spark, [first, second]), path)
+    assert sorted(r.line_no for r in ST.read_store(spark, path).collect()) == [2, 3]
