@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import logging
 import os
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 from farelake.ml import clusters as C
 from farelake.ml import features as FT
 from farelake.ml import forests as RF
+from farelake.ml.grouped_forests import ForestSettings, fit_forests, predict
 from farelake.operators.backfill import scenario_grid
 from farelake.plans.common import distinct_trips, trips_table
-from farelake.schemas import ROUTE
+from farelake.schemas import ROUTE, TRIP_COLUMNS
 from farelake.session import ensure_checkpoint_dir, work_dir
-from farelake.sources.store import path_exists, staged
+from farelake.sources.delimited import read_trip_lines, write_trip_lines
+from farelake.sources.run_store import RunStore
+from farelake.sources.store import staged
+from farelake.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -62,54 +67,59 @@ def one_hot_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_version(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a stored table, from the session's file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    return f"{status.getLen()}-{status.getModificationTime()}"
+    """Names, lengths and modification times of a stored table's files, from the session's file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+    return "\n".join(sorted(found))
 
 
-def model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the route models trained on one version of a trips table, under the checkpoint folder.
+def model_store(spark: SparkSession, data_dir: str) -> RunStore:
+    """The store of route models trained on one version of a trips table, under the checkpoint folder.
 
-    The folder name hashes the table's location, length and modification
-    time, so a changed table never reuses models trained on its old version.
+    Its name hashes the table's files, so a changed table never reuses models
+    trained on its old version.
     """
-    path = os.path.join(data_dir, "fare_trips.parquet")
-    key = f"{os.path.abspath(data_dir)}|{_table_version(spark, path)}"
-    tag = hashlib.md5(key.encode()).hexdigest()[:12]
-    return os.path.join(ensure_checkpoint_dir(spark), "farelake", f"route-models-{tag}")
+    tag = hashlib.md5(_table_version(spark, table_path(data_dir, "fare_trips")).encode()).hexdigest()[:12]
+    return RunStore(spark, os.path.join(ensure_checkpoint_dir(spark), "farelake", f"price-models-{tag}"))
+
+
+def _run_name() -> str:
+    """A name for a run started now; later runs sort behind it."""
+    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
 
 
 def train_route_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One forest per route on all its distinct trips; models, codes and a manifest are saved."""
-    manifest = RF.train_route_models(distinct_trips(spark, data_dir), model_dir(spark, data_dir))
+    """One forest per route on all its distinct trips; models, codes and a manifest are stored."""
+    manifest = RF.train_route_models(distinct_trips(spark, data_dir), model_store(spark, data_dir), _run_name())
     return manifest.select("country_from", "country_to", "status", "n_rows", "train_rmse", "message")
 
 
-def _models(spark: SparkSession, data_dir: str) -> str:
-    path = model_dir(spark, data_dir)
-    if not path_exists(spark, os.path.join(path, "manifest")):
-        RF.train_route_models(distinct_trips(spark, data_dir), path, resume=True)
-    return path
+def _scored(spark: SparkSession, data_dir: str, grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The grid priced by the latest models of the trips table, which are trained if there are none."""
+    store = model_store(spark, data_dir)
+    if RF.latest_run(store) is None:
+        RF.train_route_models(distinct_trips(spark, data_dir), store, _run_name())
+    return RF.predict_routes(grid, store, RF.latest_run(store))
 
 
 def predict_scenario_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's scenario grid scored by that route's saved model.
 
-    Routes without a usable model are stored as ``_unscored_routes`` beside the
-    predictions, and their number is logged.
+    The predictions are stored by route. Routes without a usable model are
+    stored beside them, and their number is logged.
     """
-    grid = scenario_grid(trips_table(spark, data_dir))
+    predictions, missing = _scored(spark, data_dir, scenario_grid(trips_table(spark, data_dir)))
     out = work_dir(spark, "predictions")
-    preds, missing = RF.predict_routes(grid, _models(spark, data_dir), out)
-    unscored = os.path.join(out, "_unscored_routes")
-    missing.write.parquet(unscored)
-    count = spark.read.schema(missing.schema).parquet(unscored).count()
+    predictions.hint("rebalance", *ROUTE).write.partitionBy(*ROUTE).parquet(os.path.join(out, "scored"))
+    missing.write.parquet(os.path.join(out, "unscored-routes"))
+    count = spark.read.schema(missing.schema).parquet(os.path.join(out, "unscored-routes")).count()
     if count:
-        log.warning("%d routes have no price model; they are listed in %s", count, unscored)
-    return preds
+        log.warning("%d routes have no price model; they are listed in %s/unscored-routes", count, out)
+    return spark.read.schema(predictions.schema).parquet(os.path.join(out, "scored")).select(*predictions.columns)
 
 
 def prediction_curve(spark: SparkSession, data_dir: str, route: tuple[str, str] = DEFAULT_ROUTE,
@@ -119,13 +129,66 @@ def prediction_curve(spark: SparkSession, data_dir: str, route: tuple[str, str]
         (F.col("country_from") == route[0]) & (F.col("country_to") == route[1])
         & (F.col("airline") == airline) & (F.col("scrape_hour") == scrape_hour)
         & (F.col("stay_days") == stay_days))
-    preds, _ = RF.predict_routes(grid, _models(spark, data_dir), work_dir(spark, "curve"))
-    return preds.select("lead_days", "prediction").orderBy("lead_days")
+    return _scored(spark, data_dir, grid)[0].select("lead_days", "prediction").orderBy("lead_days")
 
 
 def evaluate_route_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE per route against the training-mean baseline."""
-    return RF.evaluate_route_models(distinct_trips(spark, data_dir), work_dir(spark, "evaluation"))
+    return RF.evaluate_route_models(distinct_trips(spark, data_dir))
+
+
+def heldout_trip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with the price that a model of its route expects, to find offers cheaper than expected.
+
+    The models learn from the trips of the set ``train`` and also know the
+    scrape date; no price is among their features. Values of a route's feature
+    that takes few of them are unordered categories.
+    """
+    trips = FT.with_row_id(trips_table(spark, data_dir).withColumn("set", RF.random_set()))
+    predictors, _, label = FT.split_features_label(trips)
+    codes = FT.slot_value_codes(trips.where("set = 'train'"), by=ROUTE)
+    features = [*FT.FEATURES, "scrape_day"]
+    known = staged(FT.coded_features(trips.select(*predictors), codes).withColumn("scrape_day", F.unix_date("scrape_date"))
+                   .select("row_id", "set", *ROUTE, *features), "trip-features")
+    learned = known.where("set = 'train'").join(trips.select("row_id", RF.cents(label)), "row_id").dropna()
+    settings = ForestSettings(trees=20, depth=5, categories=30)
+    model = fit_forests(learned, ROUTE, features, "cents", settings)
+    scores = predict(known, model, ROUTE, features, ["row_id"], settings).withColumn("prediction", F.col("prediction") / 100)
+    return RF.attach_predictions(trips, scores).select(
+        "row_id", "scrape_date", "scrape_hour", *ROUTE, "offer_id", "set", "full_price", "prediction")
+
+
+def refresh_route_forecasts(spark: SparkSession, data_dir: str, store: str | None = None,
+                            made_on: datetime.date | None = None) -> DataFrame:
+    """The model run: from delimited trip files to stored price forecasts, with one status row per route.
+
+    The trips are first exported as text. Malformed lines are stored as rejects;
+    models, forecasts and the routes' status are stored under the run and its
+    date. Run again with the same ``store``, it adds another run.
+    """
+    files = work_dir(spark, "trip-files")
+    write_trip_lines(distinct_trips(spark, data_dir), files)
+    runs = RunStore(spark, store or work_dir(spark, "forecasts"))
+    return forecast_run(spark, files, runs, _run_name(), made_on or datetime.date.today())
+
+
+def forecast_run(spark: SparkSession, files: str, store: RunStore, run: str, made_on: datetime.date) -> DataFrame:
+    """Train all routes on a folder of trip lines, store their scenario prices, and report on each route."""
+    parsed = staged(read_trip_lines(spark, files), "trip-lines")
+    attempt = store.attempt()
+    store.append(parsed.where("reject_reason is not null").select("line", "reject_reason", F.lit(run).alias("run")),
+                 "rejects", attempt)
+    trips = parsed.where("reject_reason is null").select(*TRIP_COLUMNS)
+    models = RunStore(spark, os.path.join(store.path, "training"))
+    manifest = RF.train_route_models(trips, models, run)
+    scored, _ = RF.predict_routes(scenario_grid(trips), models, run)
+    store.append(scored.withColumns({"run": F.lit(run), "made_on": F.lit(made_on)}), "forecasts", attempt, tuple(ROUTE))
+    store.complete([run], attempt)
+    ranges = store.read("forecasts", RF.PREDICTIONS).where(F.col("run") == run).groupBy(*ROUTE).agg(
+        F.count("*").alias("n_scenarios"), F.min("prediction").alias("min_prediction"), F.max("prediction").alias("max_prediction"))
+    return manifest.join(ranges, ROUTE, "left").select(
+        *ROUTE, "status", "message", "n_rows", F.coalesce("n_scenarios", F.lit(0)).alias("n_scenarios"), "train_rmse",
+        "min_prediction", "max_prediction")
 
 
 def tune_price_model(spark: SparkSession, data_dir: str, route: tuple[str, str] | None = None) -> DataFrame:

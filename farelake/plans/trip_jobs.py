@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions import keyed_uniform, lead_bin_label, lead_bin_start, short_place
+from farelake.functions import lead_bin_label, lead_bin_start, short_place
+from farelake.ml.forests import random_set
 from farelake.operators import quality as Q
 from farelake.operators import stats as S
 from farelake.operators import trips as T
@@ -454,11 +455,7 @@ def split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split(spark: SparkSession, data_dir: str, train_share: float = 0.6, seed: int = 7) -> DataFrame:
     """Seeded train/test split by a hash of each row's values, independent of partitioning."""
     rows = trips_table(spark, data_dir)
-    u = keyed_uniform(seed, "split", *TRIP_COLUMNS)
-    return rows.select(
-        "scrape_date", "scrape_hour", "offer_id",
-        F.when(u < train_share, F.lit("train")).otherwise(F.lit("test")).alias("set"),
-    )
+    return rows.select("scrape_date", "scrape_hour", "offer_id", random_set(train_share, seed).alias("set"))
 
 
 def snapshot_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

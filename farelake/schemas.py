@@ -45,3 +45,7 @@ def trip_columns() -> list[str]:
 
 
 TRIP_COLUMNS = trip_columns()
+
+_TYPES = {"scrape_date": "date", "scrape_hour": "int", "offer_id": "bigint", "lead_days": "int", "stay_days": "int"}
+# Each trip column with its type: all but the key, the day counts and the prices are text.
+TRIP_TYPES = [(c, _TYPES.get(c) or ("decimal(12,2)" if "price" in c else "string")) for c in TRIP_COLUMNS]

@@ -1,12 +1,12 @@
-"""Readers for the delimited trip table and the scraper's link list."""
+"""Delimited trip files, read and written, and the scraper's link list."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import hour_of
-from farelake.schemas import TRIP_COLUMNS
+from farelake.schemas import TRIP_COLUMNS, TRIP_TYPES
 
 _INTS = {"lead_days", "stay_days"}
 
@@ -41,3 +41,37 @@ def read_links(spark: SparkSession, paths: str | list[str], sep: str = ";") -> D
     """Headerless ``from;to;url`` rows of the scraper's link list."""
     return (spark.read.option("sep", sep).option("header", False)
             .schema("country_from string, country_to string, url string").csv(paths))
+
+
+# Written for a null, and for the characters that part fields and lines; the percent sign comes first.
+_NULL = "%00"
+_ESCAPES = {"%": "%25", ";": "%3B", "\n": "%0A", "\r": "%0D"}
+
+
+def write_trip_lines(trips: DataFrame, path: str) -> None:
+    """Write trips as text, one ``;``-separated line of all columns each, no header, so that nothing is lost."""
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        for plain, code in _ESCAPES.items():
+            text = F.replace(text, F.lit(plain), F.lit(code))
+        return F.coalesce(text, F.lit(_NULL))
+
+    trips.select(F.concat_ws(";", *[field(c) for c in TRIP_COLUMNS]).alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Trips from files of ``write_trip_lines``, with ``line`` and, for malformed lines, ``reject_reason``."""
+    types = dict(TRIP_TYPES)
+    rows = spark.read.text(path).select(F.col("value").alias("line"), F.split("value", ";", -1).alias("fields"))
+
+    def text(i: int) -> Column:
+        value = F.get("fields", F.lit(i))
+        for plain, code in reversed(_ESCAPES.items()):
+            value = F.replace(value, F.lit(code), F.lit(plain))
+        return F.when(F.get("fields", F.lit(i)) != _NULL, value)
+
+    values = {c: text(i) if types[c] == "string" else text(i).try_cast(types[c]) for i, c in enumerate(TRIP_COLUMNS)}
+    unreadable = [F.when(text(i).isNotNull() & values[c].isNull(), c) for i, c in enumerate(TRIP_COLUMNS) if types[c] != "string"]
+    reason = F.when(F.size("fields") != len(TRIP_COLUMNS), F.lit("wrong number of fields")).otherwise(
+        F.concat(F.lit("unreadable "), F.coalesce(*unreadable)))
+    return rows.select("line", *[v.alias(c) for c, v in values.items()], reason.alias("reject_reason"))

@@ -139,3 +139,23 @@ def test_delimited_trips_and_links(spark, tmp_path):
     # A made-up link list for the test.
     (tmp_path / "links.txt").write_text("Poland;Spain;https://s.example/ps\n")
     assert read_links(spark, str(tmp_path / "links.txt")).count() == 1
+
+
+def test_trip_lines_lose_nothing_and_name_bad_lines(spark, odd_dir):
+    from farelake.session import work_dir
+    from farelake.sources.delimited import read_trip_lines, write_trip_lines
+    from farelake.sources.tables import read_table
+
+    trips = read_table(spark, odd_dir, "fare_trips")
+    texts = ["a;b", "%3B%25", "", "%00", "x\r\ny", None]
+    made_up = trips.limit(1).crossJoin(spark.createDataFrame([(t,) for t in texts], "t string")).withColumn(
+        "depart_from1_there", F.col("t")).select(*trips.columns)
+    trips = trips.union(made_up)
+    path = work_dir(spark, "test-trip-lines")
+    write_trip_lines(trips, path)
+    spark.createDataFrame([("a;b",), (";".join(["x"] * 32),)], "value string").write.mode("append").text(path)
+    back = read_trip_lines(spark, path)
+    good = back.where("reject_reason is null").select(*trips.columns)
+    assert good.exceptAll(trips).count() == 0 and trips.exceptAll(good).count() == 0
+    assert sorted(r[0] for r in back.where("reject_reason is not null").select("reject_reason").collect()) == [
+        "unreadable scrape_date", "wrong number of fields"]

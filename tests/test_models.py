@@ -14,6 +14,7 @@ from farelake.ml import features as FT
 from farelake.ml import forests as RF
 from farelake.operators.backfill import scenario_grid
 from farelake.session import work_dir
+from farelake.sources.run_store import RunStore
 from tests.test_backfill import _TRIP_SCHEMA
 from farelake.schemas import TRIP_COLUMNS
 
@@ -43,28 +44,30 @@ def test_codes_rank_by_frequency_then_text(spark):
 
 def test_forests_beat_the_mean_and_reload_the_same(spark):
     trips = _trips(spark)
-    mdir = work_dir(spark, "test-models")
-    manifest = {(r.country_from, r.country_to): r for r in RF.train_route_models(trips, mdir, workers=2).collect()}
-    assert {r.status for r in manifest.values()} == {"ok"}
+    unpriced = trips.limit(1).withColumns({"country_to": F.lit("Malta"), "full_price": F.lit(None).cast("decimal(12,2)")})
+    trips = trips.unionByName(unpriced)
+    store = RunStore(spark, work_dir(spark, "test-models"))
+    manifest = {(r.country_from, r.country_to): r for r in RF.train_route_models(trips, store, "first").collect()}
+    failed = manifest.pop((unpriced.first().country_from, "Malta"))
+    assert failed.status == "failed" and failed.message and failed.model_path is None
     for route, r in manifest.items():
-        prices = [x.full_price for x in trips.where((F.col("country_from") == route[0])).collect()]
+        prices = [x.full_price for x in trips.where(F.col("country_from") == route[0]).collect() if x.full_price]
         mean = sum(float(p) for p in prices) / len(prices)
         base = math.sqrt(sum((float(p) - mean) ** 2 for p in prices) / len(prices))
-        assert r.train_rmse < base
+        assert r.status == "ok" and r.n_rows == len(prices) and r.train_rmse < base
     grid = scenario_grid(trips)
-    preds, missing = RF.predict_routes(grid, mdir, work_dir(spark, "test-preds"), workers=2)
-    assert missing.count() == 0 and preds.count() == grid.count()
-    again, _ = RF.predict_routes(grid, mdir, work_dir(spark, "test-preds"), workers=2)
-    key = ["country_from", "country_to", "airline", "scrape_hour", "lead_days", "stay_days"]
-    a = {tuple(r[:6]): r[6] for r in preds.select(*key, "prediction").collect()}
-    b = {tuple(r[:6]): r[6] for r in again.select(*key, "prediction").collect()}
-    assert a == b
+    preds, missing = RF.predict_routes(grid, store, "first")
+    assert [r.country_to for r in missing.collect()] == ["Malta"]
+    assert preds.count() == grid.where("country_to != 'Malta'").count()
+    again, _ = RF.predict_routes(grid.repartition(5), store, "first")
+    assert preds.exceptAll(again).count() == 0 and preds.where("prediction is null").count() == 0
 
 
 def test_evaluation_split_is_fixed_and_complete(spark):
     trips = _trips(spark)
-    out = RF.evaluate_route_models(trips, work_dir(spark, "test-eval"), workers=2).collect()
+    out = RF.evaluate_route_models(trips).collect()
     assert sum(r.n_train + r.n_test for r in out) == 300
+    assert all(r.test_rmse < r.baseline_rmse for r in out)
     split = RF.holdout_split(trips).groupBy("is_train").count().collect()
     again = RF.holdout_split(trips.repartition(5)).groupBy("is_train").count().collect()
     assert sorted(map(tuple, split)) == sorted(map(tuple, again))
@@ -112,19 +115,8 @@ def test_feature_helpers(spark):
     predictors, integers, label = FT.split_features_label(trips)
     assert label == "full_price" and "price1_there" not in predictors and "full_price" not in predictors
     assert {"scrape_hour", "lead_days", "stay_days", "offer_id"} <= set(integers)
-    ids = FT.with_row_id(trips.union(trips), ["scrape_date", "offer_id"]).groupBy("row_id").count().collect()
-    assert len(ids) == 20 and all(r["count"] == 2 for r in ids)
-
-
-def test_training_resumes_from_saved_models(spark):
-    trips = _trips(spark)
-    mdir = work_dir(spark, "test-resume")
-    first = {(r.country_from, r.country_to): r.train_rmse
-             for r in RF.train_route_models(trips, mdir, routes=[("Poland", "Spain")], workers=1).collect()}
-    again = {(r.country_from, r.country_to): r.train_rmse
-             for r in RF.train_route_models(trips, mdir, workers=2, resume=True).collect()}
-    assert math.isclose(again[("Poland", "Spain")], first[("Poland", "Spain")], rel_tol=1e-9)
-    assert set(again) == {("Poland", "Spain"), ("Italy", "Spain")}
+    ids = FT.with_row_id(trips.union(trips))
+    assert ids.count() == ids.select("row_id").distinct().count() == 2 * trips.count()
 
 
 def test_one_hot_features_end_with_the_numeric_columns(spark):
