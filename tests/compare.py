@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["fare_legs", "fare_trips", "leg_files", "result_pages", "search_links", "filter_configs"]
+TABLES = ["fare_legs", "fare_trips", "fare_forecasts", "leg_files", "result_pages", "search_links", "filter_configs"]
 
 
 def duck(data_dir: str, sql: str):
