@@ -327,6 +327,12 @@ SELECT scrape_date, scrape_time, country_from, country_to, CAST(position_in_page
                           position_in_page) AS offer_id
 FROM n
 """
+# Pages that give no legs or are damaged, every fetch on its own.
+PAGES_WITHOUT_OFFERS_SQL = _PAGE_OFFERS_CTE.replace("/* and run */", ", page_id") + r"""
+SELECT page_id FROM result_pages
+WHERE html IS NULL OR NOT regexp_matches(html, '</html>\s*$') OR page_id NOT IN (SELECT page_id FROM k WHERE closed AND complete)
+"""
+
 _PAGE_LEGS = r"""
 , j AS (SELECT page_id, scrape_date, scrape_time, country_from, country_to, offer_id, jn, journeys[jn] AS journey
       FROM (SELECT *, unnest([1, 2]) AS jn FROM n)),
