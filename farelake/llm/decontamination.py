@@ -5,10 +5,10 @@ number of words. A window is only similar to an item if they share word
 shingles, and moving it to the beginning of a run of shared shingles loses
 none of them, so windows are laid there. Others are laid where a shared shingle
 has the same place in window and item. A document shorter than the item is one
-window as a whole. Windows and items are then compared by
-64-bit SimHash fingerprints over their words: cut into one block more than the
-radius, two fingerprints within the radius must agree in some block, so an
-equality join on the blocks misses none. Candidates are verified by the
+window as a whole. Each window is then compared with the items that it was laid
+for, by 64-bit SimHash fingerprints over their words: cut into one block more
+than the radius, two fingerprints within the radius must agree in some block, so
+an equality join on item and blocks misses none. Candidates are verified by the
 weighted similarity of their shingles.
 """
 
@@ -116,28 +116,27 @@ def _passages(docs, benchmark, similarity, radius, shingle_words) -> DataFrame:
         part = _candidate_windows(keyed, items, n, shingle_words)
         found = part if found is None else found.unionByName(part)
     # words are cut out only here, so that no join carries whole texts for every position
-    places = staged(found.groupBy("_id", "_th").agg(F.collect_set(F.struct("n_words", "first_word")).alias("places")), "benchmark-places")
+    places = staged(found.groupBy("_id", "_th").agg(F.collect_set(F.struct("n_words", "first_word", "item")).alias("places")), "benchmark-places")
     n_places = places.agg(F.sum(F.size("places"))).first()[0] or 0
     windows = staged(
         keyed.join(broadcast_if_small(places, n_places), ["_id", "_th"])
         .select("_id", "_th", "places", words_of("text").alias("words"))
         .select("_id", "_th", F.explode(F.transform("places", lambda at: F.struct(
-            at["n_words"].alias("n_words"), at["first_word"].alias("first_word"),
+            at["n_words"].alias("n_words"), at["first_word"].alias("first_word"), at["item"].alias("item"),
             F.array_join(F.slice("words", at["first_word"] + 1, at["n_words"]), " ").alias("window")))).alias("at"))
-        .select("_id", "_th", "at.*").distinct(),
+        .select("_id", "_th", "at.*"),
         "benchmark-windows")
 
     # a passage that many documents hold is fingerprinted and compared once
-    texts = windows.select("window", "n_words").distinct()
-    printed = texts.withColumn("words", F.split("window", " ")).withColumns(
-        {"fingerprint": simhash("words"), "shingles": weighted_shingles("words", shingle_words)})
+    texts = windows.groupBy("window", "n_words").agg(F.collect_set("item").alias("items"))
+    printed = texts.withColumn("words", F.split("window", " ")).withColumn("fingerprint", simhash("words"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
     shared, united = F.array_intersect("shingles", "item_shingles"), F.array_union("shingles", "item_shingles")
-    item_blocks = _fingerprint_blocks(items.select("item", "n_words", "fingerprint"), radius).select(
-        "item", "n_words", F.col("fingerprint").alias("item_print"), "block", "bits")
+    item_blocks = _fingerprint_blocks(items.select("item", "fingerprint"), radius).select(
+        "item", F.col("fingerprint").alias("item_print"), "block", "bits")
     near = (
-        _fingerprint_blocks(printed.select("window", "n_words", "fingerprint"), radius)
-        .join(item_blocks, ["n_words", "block", "bits"])
+        _fingerprint_blocks(printed.select("window", "n_words", F.explode("items").alias("item"), "fingerprint"), radius)
+        .join(item_blocks, ["item", "block", "bits"])
         .withColumn("distance", distance).where(F.col("distance") <= radius)
         .select("window", "n_words", "item", "distance").distinct()
     )
@@ -148,7 +147,7 @@ def _passages(docs, benchmark, similarity, radius, shingle_words) -> DataFrame:
         .where(F.col("similarity") >= similarity)
         .groupBy("window", "n_words", "item_id").agg(F.min("distance").alias("distance"), F.max("similarity").alias("similarity"))
     )
-    return windows.join(verified, ["window", "n_words"])
+    return windows.drop("item").distinct().join(verified, ["window", "n_words"])
 
 
 def weighted_shingles_of_text(text: str, size: int) -> Column:
@@ -157,11 +156,11 @@ def weighted_shingles_of_text(text: str, size: int) -> Column:
 
 
 def _candidate_windows(keyed: DataFrame, items: DataFrame, n: int, shingle_words: int) -> DataFrame:
-    """Where to compare documents with items: _id, _th, n_words and first_word of each window.
+    """Where to compare documents with which items: _id, _th, n_words, first_word and item of each window.
 
-    Windows are laid where both share a shingle of n words: one where a run of
-    shared shingles begins, and one where the item would begin if the shared
-    shingle kept its place.
+    Windows are laid for an item where both share a shingle of n words: one
+    where a run of shared shingles begins, and one where the item would begin if
+    the shared shingle kept its place.
     """
     def gram(at: Column) -> Column:
         return F.xxhash64(*[F.get("words", at + k) for k in range(n)])
@@ -172,14 +171,17 @@ def _candidate_windows(keyed: DataFrame, items: DataFrame, n: int, shingle_words
         .where(F.col("offset") + n <= F.col("n_words"))
         .select(gram(F.col("offset")).alias("gram"), "n_words", "offset", "item")
     )
-    shared = item_grams.groupBy("gram", "n_words").agg(
-        F.collect_set("offset").alias("offsets"), F.collect_set("item").alias("items"))
-    before = shared.select(F.col("gram").alias("gram_before"), "n_words", F.col("items").alias("items_before"))
-    count = shared.count()
-    run_begins = F.col("items_before").isNull() | (F.size(F.array_except("items", "items_before")) > 0)
-    starts = F.concat(F.transform("offsets", lambda offset: F.col("pos") - offset),
-                      F.when(run_begins, F.array("pos")).otherwise(F.array().cast("array<int>")))
+    shared = item_grams.groupBy("gram", "n_words").agg(F.collect_set(F.struct("item", "offset")).alias("at"))
+    before = shared.select(F.col("gram").alias("gram_before"), "n_words", F.col("at.item").alias("items_before"))
+    count = item_grams.count()
     last = F.col("size") - F.col("n_words")
+
+    def window(item: Column, start: Column) -> Column:
+        return F.struct(item.alias("item"), F.greatest(F.least(start, last), F.lit(0)).alias("first_word"))
+
+    begun = F.filter("at", lambda a: ~F.array_contains(F.coalesce("items_before", F.array().cast("array<bigint>")), a["item"]))
+    starts = F.concat(F.transform("at", lambda a: window(a["item"], F.col("pos") - a["offset"])),
+                      F.transform(begun, lambda a: window(a["item"], F.col("pos"))))
     return (
         keyed.select("_id", "_th", words_of("text").alias("words"))
         .select("_id", "_th", "words", F.posexplode("words").alias("pos", "word"))
@@ -188,8 +190,8 @@ def _candidate_windows(keyed: DataFrame, items: DataFrame, n: int, shingle_words
                 F.when(F.col("pos") > 0, gram(F.col("pos") - 1)).alias("gram_before"))
         .join(broadcast_if_small(shared, count), "gram")
         .join(broadcast_if_small(before, count), ["gram_before", "n_words"], "left")
-        .select("_id", "_th", "n_words", F.explode(F.array_distinct(F.transform(
-            starts, lambda at: F.greatest(F.least(at, last), F.lit(0))))).alias("first_word"))
+        .select("_id", "_th", "n_words", F.explode(F.array_distinct(starts)).alias("window"))
+        .select("_id", "_th", "n_words", "window.first_word", "window.item")
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.shipping import ship_library
-from farelake.llm.tables import staged
+from farelake.llm.tables import share_of_rows, staged
 from farelake.llm.words import mixed, slices, split_words
 
 CONTEXTS = 1 << 16
@@ -57,7 +57,7 @@ def _frequent(docs: DataFrame, buckets: int) -> np.ndarray:
     """Words that would fill much of a bucket, judged by a bounded sample; only the dealing depends on them."""
     sizes = docs.select(F.octet_length("text").alias("n")).where("n > 0").count()
     share = min(1.0, SAMPLE_DOCUMENTS / max(sizes, 1))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < int(share * 10**6)).select("text")
+    sample = docs.where(share_of_rows(share, 42, "text")).select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

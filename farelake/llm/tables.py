@@ -37,6 +37,11 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = 200_000) -> DataFr
     return F.broadcast(df) if rows <= limit else df
 
 
+def share_of_rows(share: float, seed: int, *key: str) -> Column:
+    """Whether a row belongs to a share of all rows, however small, by a hash of its key; rows with equal keys fare alike."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1) < F.lit(min(int(share * 2**63), 2**63 - 1))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

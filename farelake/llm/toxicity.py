@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.llm.arrow_map import add_columns
+from farelake.llm.tables import share_of_rows
 from farelake.llm.words import NOT_LETTERS, Words, mixed, segment_min, shingles, slices, split_words
 
 #: Labelled documents to learn from, and the bytes of the longest of them.
@@ -134,7 +135,8 @@ class ToxicityModel:
              pa.array(characters[words.ends[spans]] - base, pa.int32()),
              pa.array(probability[spans], pa.float64())], ["start", "end", "probability"])
         return {
-            "score": 1 / (1 + np.exp(-np.clip(x @ self.coefficients, -30, 30))),
+            "score": 1 / (1 + np.exp(-np.clip(x @ self.coefficients, -30, 30))) if np.isfinite(self.coefficients[0])
+            else np.zeros(len(x)),
             "toxic_words": np.expm1(x[:, 1]),
             "toxic_spans": pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(spans, words.first), pa.int32()), found),
@@ -223,21 +225,19 @@ def _fit_regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit(examples: DataFrame, documents: int = TRAINING_DOCUMENTS, longest: int = LONGEST_TRAINING_TEXT) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic`` (0 or 1).
 
-    At most about ``documents`` rows of up to ``longest`` bytes, chosen by a
-    hash of the text, are brought to the driver. Rows without a label or a text
-    are left out. Without any toxic or any clean example, every document gets
-    the share of toxic examples as its score.
+    About ``documents`` distinct texts of up to ``longest`` bytes, chosen by a
+    hash of the text, are brought to the driver, one row for each text and
+    label. Rows without a label or a text are left out. Without both toxic and
+    clean examples nothing can be told apart, so every document scores 0.
     """
     usable = examples.where("toxic is not null and text is not null").where(F.octet_length("text") <= longest)
-    total = usable.count()
-    share = min(1.0, documents / max(total, 1))
-    chosen = usable.where(F.pmod(F.xxhash64(F.lit(3), "text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    table = chosen.select("text", F.col("toxic").cast("boolean").alias("toxic")).toArrow()
+    total = usable.select(F.xxhash64("text")).distinct().count()
+    chosen = usable.where(share_of_rows(documents / max(total, 1), 3, "text"))
+    table = chosen.select("text", F.col("toxic").cast("boolean").alias("toxic")).distinct().toArrow()
     texts = table["text"].combine_chunks()
     toxic = np.asarray(table["toxic"].combine_chunks().to_numpy(zero_copy_only=False), bool)
     if not len(toxic) or toxic.all() or not toxic.any():
-        rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        return ToxicityModel(Chain(np.zeros(_FEATURES), -30.0, 0.0, 0.0, 0.0), np.array([np.log(rate / (1 - rate)), 0, 0, 0]))
+        return ToxicityModel(Chain(np.zeros(_FEATURES), -30.0, 0.0, 0.0, 0.0), np.array([-np.inf, 0, 0, 0]))
     # only what the fit needs is kept of each slice of texts
     feats, first, counts, once, n = [], [], [], [], 0
     for _, _, data, offsets in slices(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts):

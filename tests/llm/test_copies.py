@@ -120,3 +120,19 @@ def test_passages_just_similar_enough_are_found(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = find_benchmark_passages(documents(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(300)}
+
+
+def test_windows_are_only_compared_with_items_they_share_words_with(spark):
+    """With 2,000 items of one length, the join of fingerprints grows with shared shingles, not with items."""
+    from farelake.llm import decontamination as D
+
+    rng = random.Random(10)
+    items = [sentence(rng, 30, 10**6) for _ in range(2000)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [f"{sentence(rng, 20)} {items[i]} {sentence(rng, 20)}" for i in range(0, 2000, 40)])
+    keyed = docs.select(*D.row_key(), "text")
+    table = benchmark.select("item_id", D.words_of("text").alias("words")).withColumns(
+        {"item": D.F.xxhash64("item_id", "words"), "n_words": D.F.size("words")})
+    windows = D._candidate_windows(keyed, table, 5, 5).distinct()
+    assert windows.count() == 50
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, benchmark).collect()} == {(i, 40 * i) for i in range(50)}

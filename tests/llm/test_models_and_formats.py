@@ -150,3 +150,19 @@ def test_sweeps_go_on_from_the_last_seating():
     bucket, tables = _seated(row, shared, (shared,), 5)
     assert tables.sum() > 400
     assert np.array_equal(bucket.sweep(tables)[0], _seated(row, shared, (shared, shared), 5)[1])
+
+
+def test_without_both_kinds_of_examples_no_document_is_toxic(spark):
+    docs = documents(spark, ["some words", "", "other words"] * 5)
+    for label in ("cast(null as int)", "0", "1"):
+        model = fit(docs.selectExpr("text", f"{label} toxic"))
+        assert {r.score for r in score_documents(docs, model).collect()} == {0.0}
+
+
+def test_copies_of_a_text_count_once_in_the_training_sample(spark):
+    from farelake.llm.tables import share_of_rows
+
+    texts = spark.range(100_000).selectExpr("concat('t', id) text")
+    for share in (0.0, 1e-3, 0.25, 1.0, 7.5):
+        n = texts.where(share_of_rows(share, 3, "text")).count()
+        assert abs(n - min(share, 1) * 100_000) <= 4 * (min(share, 1) * 100_000) ** 0.5
