@@ -59,7 +59,9 @@ def _fold(folds: int = 5):
 def toxicity_model(spark: SparkSession, data_dir: str):
     """A toxicity model learned from the labelled documents outside fold 0."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    return fit(docs.select("doc_id", "text").where(_fold() != 0).join(labels.select("doc_id", "toxic"), "doc_id"))
+    # hashed before the join, so that counting distinct texts shuffles no text
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(_fold() != 0)
+    return fit(texts.join(labels.select("doc_id", "toxic"), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

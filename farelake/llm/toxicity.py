@@ -227,11 +227,13 @@ def fit(examples: DataFrame, documents: int = TRAINING_DOCUMENTS, longest: int =
 
     About ``documents`` distinct texts of up to ``longest`` bytes, chosen by a
     hash of the text, are brought to the driver, one row for each text and
-    label. Rows without a label or a text are left out. Without both toxic and
-    clean examples nothing can be told apart, so every document scores 0.
+    label. If there is a column ``text_hash`` with the texts' xxhash64, counting
+    them doesn't read the texts. Rows without a label or a text are left out.
+    Without both toxic and clean examples nothing can be told apart, so every
+    document scores 0.
     """
     usable = examples.where("toxic is not null and text is not null").where(F.octet_length("text") <= longest)
-    total = usable.select(F.xxhash64("text")).distinct().count()
+    total = usable.select("text_hash" if "text_hash" in examples.columns else F.xxhash64("text")).distinct().count()
     chosen = usable.where(share_of_rows(documents / max(total, 1), 3, "text"))
     table = chosen.select("text", F.col("toxic").cast("boolean").alias("toxic")).distinct().toArrow()
     texts = table["text"].combine_chunks()
