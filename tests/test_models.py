@@ -110,6 +110,19 @@ def test_cost_curve_is_recomputable(spark):
         assert n == len(pts) and abs(cost - exact) < 1e-6 * max(1.0, exact)
 
 
+def test_centres_for_all_k_settle_at_the_means_of_their_points(spark):
+    points = C.route_points(_trips(spark), ("Poland", "Spain"))
+    xy = [(r.x, r.y) for r in points.collect()]
+    for k, centres in C.fit_centres_for_all(points, range(2, 7)).items():
+        members = {}
+        for x, y in xy:
+            members.setdefault(min(range(k), key=lambda i: (x - centres[i][0]) ** 2 + (y - centres[i][1]) ** 2), []).append((x, y))
+        for i, found in members.items():
+            assert all(abs(sum(p[a] for p in found) / len(found) - centres[i][a]) < 1e-4 for a in (0, 1))
+    rows, _ = C.cost_curve(points.limit(0).unionByName(points.limit(1)), ks=range(2, 4), fraction=0.0)
+    assert rows == [(2, None, 1), (3, None, 1)]
+
+
 def test_feature_helpers(spark):
     trips = _trips(spark, 20)
     predictors, integers, label = FT.split_features_label(trips)
