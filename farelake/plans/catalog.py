@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans import (
-    backfill_jobs, forecast_jobs, leg_reports, model_jobs, nightly_jobs, source_jobs, stream_jobs, trip_jobs)
+    backfill_jobs, forecast_jobs, history_jobs, leg_reports, model_jobs, nightly_jobs, source_jobs, stream_jobs, trip_jobs)
 
 _MODULES = [leg_reports, trip_jobs, source_jobs, backfill_jobs, model_jobs, stream_jobs,
-            forecast_jobs, nightly_jobs]
+            forecast_jobs, history_jobs, nightly_jobs]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
