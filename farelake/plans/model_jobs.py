@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farelake.ml import clusters as C
 from farelake.ml import features as FT
 from farelake.ml import forests as RF
+from farelake.ml.backtest import backtest
 from farelake.ml.grouped_forests import ForestSettings, fit_forests, predict
 from farelake.operators.backfill import scenario_grid
 from farelake.plans.common import distinct_trips, trips_table
@@ -158,6 +159,11 @@ def heldout_trip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", "scrape_date", "scrape_hour", *ROUTE, "offer_id", "set", "full_price", "prediction")
 
 
+def backtest_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well price models that know only earlier scrape dates predict each day's trips."""
+    return backtest(distinct_trips(spark, data_dir))
+
+
 def refresh_route_forecasts(spark: SparkSession, data_dir: str, store: str | None = None,
                             made_on: datetime.date | None = None) -> DataFrame:
     """The model run: from delimited trip files to stored price forecasts, with one status row per route.

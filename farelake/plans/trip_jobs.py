@@ -10,7 +10,8 @@ from farelake.ml.forests import random_set
 from farelake.operators import quality as Q
 from farelake.operators import stats as S
 from farelake.operators import trips as T
-from farelake.operators.legs import stored_legs
+from farelake.operators.legs import journey_summary, stored_legs
+from farelake.operators.transfers import self_transfers
 from farelake.plans.common import distinct_trips, legs_table, trips_table
 from farelake.schemas import SLOT_FIELDS, SLOTS, TRIP_COLUMNS, TRIP_KEY, slot_col
 
@@ -576,3 +577,34 @@ def normalized_connection_means(spark: SparkSession, data_dir: str) -> DataFrame
     return legs.groupBy("slot", short_place("depart_from").alias("depart_from"),
                         short_place("arrive_to").alias("arrive_to")).agg(
         F.avg(F.col("full_price").cast("double")).alias("mean_price"), F.count(F.lit(1)).alias("n"))
+
+
+# Every pair of direct flights of a snapshot that meet at an airport is looked at: only for small tables.
+SELF_TRANSFER_JOURNEYS_SQL = f"""
+WITH j AS (
+  SELECT scrape_date, scrape_time, n_legs, price, try_strptime(flight_date, '%d/%m/%y')::DATE AS flight_date,
+         nullif(regexp_extract(depart_from, '[A-Z]{{3}}'), '') AS from_airport,
+         nullif(regexp_extract(arrive_to, '[A-Z]{{3}}'), '') AS to_airport,
+         depart_time::TIME AS departs, arrival_time::TIME AS arrives
+  FROM ({JOURNEY_SUMMARY_SQL})
+),
+k AS (SELECT * FROM j WHERE price IS NOT NULL AND flight_date IS NOT NULL AND from_airport IS NOT NULL AND to_airport IS NOT NULL),
+c AS (
+  SELECT a.scrape_date, a.scrape_time, a.flight_date, a.from_airport, b.to_airport, a.to_airport AS via, a.price + b.price AS price
+  FROM k a JOIN k b ON a.scrape_date = b.scrape_date AND a.scrape_time = b.scrape_time AND a.to_airport = b.from_airport
+  WHERE a.n_legs = 1 AND b.n_legs = 1 AND b.to_airport <> a.from_airport
+    AND (b.flight_date + b.departs) - (a.flight_date + a.arrives + CASE WHEN a.arrives < a.departs THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END)
+        BETWEEN INTERVAL 2 HOUR AND INTERVAL 24 HOUR
+  QUALIFY row_number() OVER (PARTITION BY a.scrape_date, a.scrape_time, a.flight_date, a.from_airport, b.to_airport
+                             ORDER BY a.price + b.price, a.to_airport) = 1
+),
+o AS (SELECT scrape_date, scrape_time, flight_date, from_airport, to_airport, min(price) AS offered_price FROM k GROUP BY ALL)
+SELECT c.scrape_date, c.scrape_time, c.flight_date, c.from_airport, c.to_airport, via, c.price, offered_price
+FROM c LEFT JOIN o USING (scrape_date, scrape_time, flight_date, from_airport, to_airport)
+WHERE offered_price IS NULL OR c.price < offered_price
+"""
+
+
+def self_transfer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections of two direct flights sold apart where none is offered or all cost more."""
+    return self_transfers(journey_summary(stored_legs(legs_table(spark, data_dir))))

@@ -7,6 +7,7 @@ from decimal import Decimal
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from farelake.ml import clusters as C
@@ -171,3 +172,16 @@ def test_refinement_ends_with_every_point_at_its_nearest_mean(spark):
     for i, found in members.items():
         for axis in (0, 1):
             assert abs(sum(p[axis] for p in found) / len(found) - centres[i][axis]) < 1e-6
+
+
+def test_later_trips_do_not_change_a_backtest(spark):
+    from farelake.ml import backtest as B
+
+    days = [datetime.date(2019, 5, d) for d in (1, 2, 3, 4)]
+    assert B.fit_dates([(days[2], 10), (days[0], 100), (days[1], 10), (days[3], 90)]) == [days[1]]
+    trips = _trips(spark)
+    changed = trips.withColumn("full_price", F.when(F.col("scrape_date") >= "2019-05-17", 999).otherwise(F.col("full_price")))
+    both = [{r.scrape_date.day: tuple(r)[1:] for r in B.backtest(t).collect()} for t in (trips, changed)]
+    assert set(both[0]) == {15, 16, 17, 18}
+    assert all(both[0][day] == pytest.approx(both[1][day], rel=1e-12) for day in (15, 16))
+    assert both[0][18][:2] == (240, 60) and both[0][18][2] < both[0][18][3]
