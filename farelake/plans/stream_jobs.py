@@ -33,7 +33,8 @@ def stream_leg_file_ingest(spark: SparkSession, data_dir: str, max_files: int |
     base = store or work_dir(spark, "stream-leg-files")
     stream = table_stream(spark, data_dir, "leg_files", max_files)
     legs, _rejects = SL.run(stream, os.path.join(base, "store"), os.path.join(base, "checkpoint"))
-    return legs
+    first = ["file_path", "line_no", "scrape_date", "offer_id", "direction", "leg_seq", "price"]
+    return legs.select(*first, *[c for c in legs.columns if c not in first])
 
 
 def stream_page_extraction(spark: SparkSession, data_dir: str, max_files: int | None = None,
@@ -51,4 +52,8 @@ def stream_page_extraction(spark: SparkSession, data_dir: str, max_files: int |
 
 
 # The streamed leg-file ingest ends equal to the batch ingest over the same lines.
-STREAM_LEG_FILE_INGEST_SQL = INGEST_LEG_FILES_SQL
+STREAM_LEG_FILE_INGEST_SQL = f"""
+SELECT file_path, line_no, scrape_date, offer_id, direction, leg_seq, price,
+       * EXCLUDE (file_path, line_no, scrape_date, offer_id, direction, leg_seq, price)
+FROM ({INGEST_LEG_FILES_SQL})
+"""
