@@ -190,9 +190,7 @@ def ingest_leg_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_leg_files_to(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Store typed legs partitioned by scrape date, and the rejected lines beside them."""
     parsed = LF.ingest_leg_files(_lines(spark, data_dir))
-    ST.write_partitioned(parsed.select(*LF.LEG_OUTPUT, "leg_seq", "reject_reason")
-                         .withColumn("status", F.when(F.col("reject_reason").isNull(), "ok").otherwise("rejected")),
-                         out_dir, ["status", "scrape_date"])
+    ST.write_checked(parsed.select(*LF.LEG_OUTPUT, "leg_seq", "reject_reason"), out_dir)
 
 
 def read_legs_undirected_to(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -83,13 +83,12 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write partitioned output, replacing only the partitions present in ``df``.
+    """Write output partitioned by the given columns. Fails if the path exists.
 
     Rows are first gathered by partition, so each one gets few files; large
     ones are still written by several tasks.
     """
-    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))
+    df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def write_checked(rows: DataFrame, path: str, by: tuple[str, ...] = ("scrape_date",)) -> None:

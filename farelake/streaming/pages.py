@@ -7,108 +7,110 @@ fetched more than ``lateness`` after its earliest fetch have been seen, no
 earlier fetch of it can still arrive.  What is held back stays in the store
 between runs, until the caller says that the input has ended.
 
-The store keeps the pages held back after the last two micro-batches, so a
-batch reads no page that was extracted before.  Every other write is keyed by
-an emit sequence (``2 * batch_id`` for a micro-batch, ``2 * batch_id + 1`` for
-the flush after it) and uses dynamic partition overwrite, and every read only
-looks at earlier sequences, so a replayed batch or flush rewrites exactly its
-own partitions.  New offers are numbered above the largest offer id already
-stored for their scrape date.
+Tables only grow.  Every micro-batch, and every flush after one, is a run of a
+``RunStore``: its rows count once it is complete, and a replay of a complete
+run does nothing.  A page held back is stored once; later batches read just the
+held pages fetched since the last horizon, before which all groups are final.
+New offers are numbered above the largest offer id already stored for their
+scrape date.  The store and the stream's checkpoint belong together.
 """
 
 from __future__ import annotations
 
 import datetime
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.sources import pages as PG
-from farelake.sources.store import path_exists, write_partitioned
-from farelake.streaming.common import read_if_exists, run_available
+from farelake.sources.page_store import PAGE_LEGS, PAGE_REJECTS
+from farelake.sources.run_store import RunStore
+from farelake.streaming.common import run_available
 
-LEGS_SCHEMA = ("page_id bigint, scrape_date date, scrape_time string, country_from string, country_to string, "
-               "offer_id bigint, direction string, leg_seq int, airline string, price decimal(12,2)")
-REJECTS_SCHEMA = ("page_id bigint, scrape_date date, scrape_time string, country_from string, country_to string, "
-                  "reason string")
-PAGES_SCHEMA = ("page_id bigint, scrape_date date, scrape_time string, country_from string, country_to string, "
-                "fetched_at timestamp, html string")
+PAGE_COLUMNS = ["page_id", "scrape_date", "scrape_time", "country_from", "country_to", "fetched_at", "html"]
+HELD_PAGES = ("run string, page_id bigint, scrape_date date, scrape_time string, country_from string, "
+              "country_to string, fetched_at timestamp, html string, fetched_on date")
+EMITTED = "run string, scrape_date date, scrape_time string, country_from string, country_to string"
+PROGRESS = "run string, seen timestamp, horizon timestamp"
 
 
-def _table(store: str, name: str) -> str:
-    return os.path.join(store, name)
+def _run_name(batch_id: int, flushed: bool = False) -> str:
+    """Runs sort by name: each micro-batch, then the flush after it."""
+    return f"{2 * batch_id + flushed:015d}"
 
 
-def _held(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
-    """The pages held back after a micro-batch; none before the first."""
-    path = _table(store, f"held-{batch_id % 2}")
-    if batch_id < 0 or not path_exists(spark, path):
-        return spark.createDataFrame([], PAGES_SCHEMA)
-    return spark.read.schema(PAGES_SCHEMA).parquet(path)
+def _progress(store: RunStore) -> tuple[datetime.datetime | None, datetime.datetime | None]:
+    """The latest fetch time seen, and the horizon of the last micro-batch."""
+    last = store.read("progress", PROGRESS).agg(F.max_by(F.struct("seen", "horizon"), "run")).first()[0]
+    return (last.seen, last.horizon) if last else (None, None)
 
 
-def _not_emitted(pages: DataFrame, store: str, seq: int) -> DataFrame:
-    """Pages with markup whose snapshot and route was not extracted before ``seq``."""
+def _held(store: RunStore, horizon: datetime.datetime | None) -> DataFrame:
+    """Stored pages that may still be waiting: those fetched since the horizon, or at an unknown time."""
+    held = store.read("held", HELD_PAGES)
+    if horizon is not None:
+        since = F.lit(horizon)
+        held = held.where(F.col("fetched_on").isNull() | (F.col("fetched_on") >= F.to_date(since)) & (F.col("fetched_at") >= since))
+    return held.select(*PAGE_COLUMNS)
+
+
+def _not_emitted(pages: DataFrame, store: RunStore) -> DataFrame:
+    """Pages with markup whose snapshot and route was not extracted before."""
     pages = pages.where(F.col("html").isNotNull()).dropna(subset=PG.PAGE_GROUP)
-    emitted = read_if_exists(pages.sparkSession, _table(store, "emitted"))
-    if emitted is None:
-        return pages
-    return pages.join(emitted.where(F.col("emit_seq") < seq).select(*PG.PAGE_GROUP), PG.PAGE_GROUP, "left_anti")
+    return pages.join(store.read("emitted", EMITTED).select(*PG.PAGE_GROUP), PG.PAGE_GROUP, "left_anti")
 
 
-def _emit(pages: DataFrame, store: str, seq: int) -> None:
+def _emit(pages: DataFrame, store: RunStore, run: str, attempt: str) -> None:
     """Store the legs of final pages, and note their snapshots and routes as done."""
-    stored = read_if_exists(pages.sparkSession, _table(store, "legs"))
-    if stored is not None:
-        stored = stored.where(F.col("emit_seq") < seq)
-    legs = PG.extract_legs(pages, existing=stored).withColumn("emit_seq", F.lit(seq))
-    write_partitioned(legs, _table(store, "legs"), ["scrape_date", "emit_seq"])
-    done = pages.select(*PG.PAGE_GROUP).distinct().withColumn("emit_seq", F.lit(seq))
-    write_partitioned(done, _table(store, "emitted"), ["emit_seq"])
+    legs = PG.extract_legs(pages, existing=store.read("legs", PAGE_LEGS))
+    store.append(legs.withColumn("run", F.lit(run)), "legs", attempt, ("scrape_date",))
+    store.append(pages.select(*PG.PAGE_GROUP).distinct().withColumn("run", F.lit(run)), "emitted", attempt)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, store: str, lateness: datetime.timedelta) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, lateness: datetime.timedelta) -> None:
     """Record one micro-batch's rejects, extract the groups now final and hold the other pages back."""
-    spark = batch.sparkSession
-    seq = 2 * batch_id
-    batch = batch.select(*spark.createDataFrame([], PAGES_SCHEMA).columns)
-    write_partitioned(PG.page_rejects(batch).withColumn("emit_seq", F.lit(seq)), _table(store, "rejects"), ["emit_seq"])
-
-    pages = batch.unionByName(_held(spark, store, batch_id - 1)).persist()
-    horizon = pages.agg(F.max("fetched_at") - F.lit(lateness)).first()[0]
-    waiting = _not_emitted(pages, store, seq)
-    final = waiting.groupBy(*PG.PAGE_GROUP).agg(F.min("fetched_at").alias("first")).where(F.col("first") < F.lit(horizon))
-    held = waiting.join(final, PG.PAGE_GROUP, "left_anti")
-    held.write.mode("overwrite").parquet(_table(store, f"held-{batch_id % 2}"))
-    _emit(waiting.join(final, PG.PAGE_GROUP, "left_semi"), store, seq)
-    last = spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1)
-    last.write.mode("overwrite").parquet(_table(store, "last-batch"))
-    pages.unpersist()
-
-
-def flush(spark: SparkSession, store: str) -> None:
+    store = RunStore(batch.sparkSession, path)
+    run, attempt = _run_name(batch_id), store.attempt()
+    if not store.runs().where(F.col("run") == run).isEmpty():
+        return
+    batch = batch.select(*PAGE_COLUMNS).persist()
+    store.append(PG.page_rejects(batch, "html").withColumn("run", F.lit(run)), "rejects", attempt, ("scrape_date",))
+
+    seen, horizon = _progress(store)
+    seen = max(filter(None, [seen, batch.agg(F.max("fetched_at")).first()[0]]), default=None)
+    pages = batch.withColumn("new", F.lit(True)).unionByName(_held(store, horizon).withColumn("new", F.lit(False)))
+    horizon = seen - lateness if seen else None
+    waiting = _not_emitted(pages, store).persist()
+    first = waiting.groupBy(*PG.PAGE_GROUP).agg(F.min("fetched_at").alias("first"))
+    final = first.where(F.col("first") < F.lit(horizon).cast("timestamp"))
+    held = waiting.where("new").join(final, PG.PAGE_GROUP, "left_anti").drop("new")
+    store.append(held.withColumns({"run": F.lit(run), "fetched_on": F.to_date("fetched_at")}), "held", attempt, ("fetched_on",))
+    _emit(waiting.join(final, PG.PAGE_GROUP, "left_semi").drop("new"), store, run, attempt)
+    progress = store.spark.createDataFrame([(run, seen, horizon)], PROGRESS).coalesce(1)
+    store.append(progress, "progress", attempt)
+    store.complete([run], attempt)
+    waiting.unpersist()
+    batch.unpersist()
+
+
+def flush(store: RunStore) -> None:
     """Extract every group still held back, once the input has ended."""
-    last = read_if_exists(spark, _table(store, "last-batch"))
-    if last is None:
+    last = store.runs().agg(F.max("run")).first()[0]
+    if last is None or int(last) % 2:  # nothing has arrived, or nothing since the last flush
         return
-    batch_id = last.first()[0]
-    seq = 2 * batch_id + 1
-    _emit(_not_emitted(_held(spark, store, batch_id), store, seq), store, seq)
+    run, attempt = _run_name(int(last) // 2, flushed=True), store.attempt()
+    _emit(_not_emitted(_held(store, _progress(store)[1]), store), store, run, attempt)
+    store.complete([run], attempt)
 
 
 def read_legs(spark: SparkSession, store: str) -> DataFrame:
-    """The stored legs, less those of a write that stopped before its groups were noted as done."""
-    legs, emitted = (read_if_exists(spark, _table(store, name)) for name in ("legs", "emitted"))
-    if legs is None or emitted is None:
-        return spark.createDataFrame([], LEGS_SCHEMA)
-    return legs.join(emitted.select("emit_seq").distinct(), "emit_seq", "left_semi").drop("emit_seq")
+    """The stored legs of all complete runs."""
+    return RunStore(spark, store).read("legs", PAGE_LEGS).drop("run")
 
 
 def read_rejects(spark: SparkSession, store: str) -> DataFrame:
-    """The failed, empty and cut-short pages, with a reason."""
-    rejects = read_if_exists(spark, _table(store, "rejects"))
-    return spark.createDataFrame([], REJECTS_SCHEMA) if rejects is None else rejects.drop("emit_seq")
+    """The failed, empty and cut-short pages, with a reason and their markup."""
+    return RunStore(spark, store).read("rejects", PAGE_REJECTS).drop("run")
 
 
 def run(pages_stream: DataFrame, store: str, checkpoint: str, input_ended: bool = False,
@@ -118,9 +120,9 @@ def run(pages_stream: DataFrame, store: str, checkpoint: str, input_ended: bool
     With ``input_ended`` the pages still held back are extracted too. Leave it
     off while an earlier fetch may still arrive in a later run.
     """
+    spark = pages_stream.sparkSession
     run_available(pages_stream.writeStream.foreachBatch(
         lambda df, batch_id: upsert_batch(df, batch_id, store, lateness)), checkpoint)
-    spark = pages_stream.sparkSession
     if input_ended:
-        flush(spark, store)
+        flush(RunStore(spark, store))
     return read_legs(spark, store), read_rejects(spark, store)

@@ -27,14 +27,16 @@ def test_reports_write_once_and_read_back(spark, data_root):
     assert {r.status for r in trips.select("status").distinct().collect()} == {"ok", "rejected"}
 
 
-def test_partitioned_outputs_are_rewritten_in_place(spark, data_root):
+def test_partitioned_outputs_never_replace_what_is_stored(spark, data_root):
     from farelake.plans import backfill_jobs, source_jobs
 
     data_dir = os.path.join(data_root, "odd")
     out = work_dir(spark, "test-partitioned")
     backfill_jobs.backfill_history_to(spark, data_dir, os.path.join(out, "backfill"), days=3)
     first = spark.read.parquet(os.path.join(out, "backfill")).count()
-    backfill_jobs.backfill_history_to(spark, data_dir, os.path.join(out, "backfill"), days=3)
+    assert first == backfill_jobs.backfill_history(spark, data_dir, days=3).count()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        backfill_jobs.backfill_history_to(spark, data_dir, os.path.join(out, "backfill"), days=3)
     assert spark.read.parquet(os.path.join(out, "backfill")).count() == first
     source_jobs.ingest_leg_files_to(spark, data_dir, os.path.join(out, "legs"))
     stored = spark.read.parquet(os.path.join(out, "legs"))

@@ -129,3 +129,24 @@ def test_page_store_goes_on_between_runs(spark, tmp_path):
     assert sorted(o for _, o in offers) == list(range(1, len(offers) + 1))
     # a run without new pages changes nothing
     assert sorted(stream_page_extraction(spark, str(tmp_path), store=store).collect()) == sorted(more)
+
+
+def test_replayed_batches_and_stopped_runs_add_nothing(spark, tmp_path):
+    import datetime
+
+    from farelake.sources.run_store import RunStore
+    from farelake.streaming import pages as SP
+    from tests.test_pages import _pages
+
+    store, pages, lateness = str(tmp_path / "store"), _pages(spark), datetime.timedelta(hours=48)
+    # a run that stopped before it was complete leaves rows behind that nobody sees
+    stopped = RunStore(spark, store)
+    SP._emit(pages, stopped, SP._run_name(0), stopped.attempt())
+    assert SP.read_legs(spark, store).isEmpty()
+    for _ in range(2):
+        SP.upsert_batch(pages, 0, store, lateness)
+    SP.flush(stopped)
+    once = sorted(SP.read_legs(spark, store).collect())
+    SP.flush(stopped)
+    assert {r.page_id for r in once} == {1, 3} and sorted(SP.read_legs(spark, store).collect()) == once
+    assert SP.read_rejects(spark, store).count() == 3
