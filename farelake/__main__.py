@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from farelake.plans.catalog import jobs
+from farelake.sources.store import temporary_tables
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -34,11 +35,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in catalog or not args.data_dir:
         parser.error("give a job name from --list and a data folder")
     spark = SparkSession.builder.getOrCreate()
-    df = catalog[args.job](spark, args.data_dir)
-    if args.out:
-        df.write.mode("errorifexists").parquet(args.out)
-    else:
-        df.show(args.show, truncate=False)
+    with temporary_tables(spark):
+        df = catalog[args.job](spark, args.data_dir)
+        if args.out:
+            df.write.mode("errorifexists").parquet(args.out)
+        else:
+            df.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

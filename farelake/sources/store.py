@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,9 @@ STORE_COLUMNS = [
     "arrival_time", "arrive_to",
 ]
 
+#: Folders that ``staged`` made since the innermost ``temporary_tables`` block began.
+_made: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the session's file system (local, HDFS or object store)."""
@@ -34,13 +41,34 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     Later steps start from the files, so lost executors cost no recomputation
-    and a result used twice is computed once.
+    and a result used twice is computed once. The files stay until the end of
+    the ``temporary_tables`` block around the call, or for good without one.
     """
     path = work_dir(df.sparkSession, name)
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``staged`` wrote within the block when it ends.
+
+    Results that read them must be written elsewhere before that. Tables staged
+    from other threads are left alone.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def snapshot_rows(legs: DataFrame) -> DataFrame:
     """The lines a batch contributes before it meets the store.
 

@@ -108,3 +108,18 @@ def test_lines_with_a_text_in_neighbouring_columns_stay_apart(spark):
     ST.append_snapshot_legs(legs_df(spark, [first]), path)
     ST.append_snapshot_legs(legs_df(spark, [first, second]), path)
     assert sorted(r.line_no for r in ST.read_store(spark, path).collect()) == [2, 3]
+
+
+def test_staged_tables_go_with_their_block(spark):
+    """Only what was staged within a block is removed at its end, also after an error."""
+    kept = ST.staged(spark.range(3), "kept")
+    try:
+        with ST.temporary_tables(spark):
+            inner = ST.staged(kept, "inner")
+            with ST.temporary_tables(spark):
+                innermost = ST.staged(inner, "innermost")
+            assert inner.count() == 3 and not ST.path_exists(spark, innermost.inputFiles()[0])
+            raise ValueError
+    except ValueError:
+        pass
+    assert kept.count() == 3 and not ST.path_exists(spark, inner.inputFiles()[0])
