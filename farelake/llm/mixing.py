@@ -153,21 +153,29 @@ class Mixture:
         return self.pieces().join(self.slots().hint("merge"), ["source_no", "block"]).withColumn("doc_id", id_of())
 
     def taken(self) -> DataFrame:
-        """One row per document with the words that the mixture takes from it, repeats counted."""
-        times = self.slots().groupBy("source_no", "block").agg(F.count("*").alias("times"))
+        """One row per document with the words that the mixture takes from it, repeats counted.
+
+        ``taken_by_shard`` splits them over the output shards that the slots drew.
+        """
+        shards = range(self.shards)
+        times = self.slots().groupBy("source_no", "block").agg(
+            *[F.count_if(F.col("shard") == s).alias(f"times_{s}") for s in shards])
         # both sides grow with the corpus, so neither is ever broadcast
         used = self.pieces().join(times.hint("merge"), ["source_no", "block"])
-        none = self.documents.withColumns({"words": F.lit(0).cast("long"), "times": F.lit(0).cast("long")})
+        nothing = F.lit(0).cast("long")
+        none = self.documents.withColumns({"words": nothing} | {f"times_{s}": nothing for s in shards})
         # copies of one row differ in their start; rows without words may share it and are numbered apart
         columns = ["_id", "_th", "source_no", "start", "size", "source_size", "target"]
         empty = none.where("size = 0")
         filled = (
-            used.select(*columns, "words", "times").unionByName(none.where("size > 0"))
-            .groupBy(*columns).agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+            used.select(*columns, "words", *[f"times_{s}" for s in shards]).unionByName(none.where("size > 0"))
+            .groupBy(*columns).agg(*[F.sum(F.col("words") * F.col(f"times_{s}")).alias(f"taken_{s}") for s in shards])
         )
+        by_shard = F.array(*[F.col(f"taken_{s}") for s in shards])
         return (
-            filled.unionByName(empty.select(*columns, F.lit(0).cast("long").alias("taken")))
-            .select(id_of().alias("doc_id"), "size", "source_size", "target", "taken")
+            filled.unionByName(empty.select(*columns, *[nothing.alias(f"taken_{s}") for s in shards]))
+            .select(id_of().alias("doc_id"), "size", "source_size", "target",
+                    F.aggregate(by_shard, nothing, lambda total, n: total + n).alias("taken"), by_shard.alias("taken_by_shard"))
         )
 
 
