@@ -16,8 +16,10 @@ from farelake.llm.jobs import toxicity_model
 from farelake.llm.mixing import mix_documents
 from farelake.llm.near_copies import keep_first
 from farelake.llm.sharding import interleave
-from farelake.llm.tables import DOCUMENT_COLUMNS, staged
+from farelake.llm.tables import DOCUMENT_COLUMNS
 from farelake.llm.toxicity import score_documents
+from farelake.session import work_dir
+from farelake.sources.store import temporary_tables
 from farelake.sources.tables import read_table
 
 #: Words per block of the mixture: long enough to keep most documents in one piece.
@@ -64,5 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each stage's result is written and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = work_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
