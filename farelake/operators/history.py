@@ -20,32 +20,35 @@ def repair_offer_ids(legs: DataFrame) -> DataFrame:
     Lines of a file that follow each other without a gap and agree in snapshot,
     route and id belong to one offer, until a There leg comes right after a Back
     leg. Offers with the same legs in the same order are re-scrapes, of which the
-    first counts. No window spans more than the lines of one stored id.
+    first counts. Legs are dealt out once, by snapshot and route: all further
+    steps stay within such a group.
     """
-    lines = legs.dropDuplicates(["src_file", "line_no"]).withColumns(
-        {"scrape_time": pad_time("scrape_time"), "airline": F.trim("airline")})
+    group = [*SNAPSHOT, *ROUTE]
+    lines = legs.withColumns({"scrape_time": pad_time("scrape_time"), "airline": F.trim("airline")}).repartition(
+        *group).dropDuplicates(["src_file", *OFFER_KEY, "line_no"])
     shared_id = Window.partitionBy("src_file", *OFFER_KEY).orderBy("line_no")
     follows = F.lag("line_no").over(shared_id) == F.col("line_no") - 1
     turns = (F.lag("direction").over(shared_id) == BACK) & (F.col("direction") == THERE)
     begins = ~F.coalesce(follows, F.lit(False)) | F.coalesce(turns, F.lit(False))
     first = F.max(F.when(F.col("begins"), F.col("line_no"))).over(shared_id.rowsBetween(Window.unboundedPreceding, 0))
-    placed = lines.withColumn("begins", begins).withColumn("first_line", first).drop("begins")
+    placed = lines.withColumn("begins", begins).withColumn("first_line", first)
 
-    group = [*SNAPSHOT, *ROUTE]
-    content = F.transform(F.sort_array(F.collect_list(F.struct("line_no", F.struct(*LEG_COLUMNS).alias("leg")))), lambda x: x["leg"])
-    offers = placed.groupBy("src_file", "first_line", *group).agg(content.alias("content"))
-    counting = offers.groupBy(*group, "content").agg(F.min(F.struct("src_file", "first_line")).alias("at")).select(*group, "at.*")
+    own = [c for c in LEG_COLUMNS if c not in OFFER_KEY]
+    offers = placed.groupBy("src_file", *OFFER_KEY, "first_line").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", F.struct(*own).alias("leg")))).alias("legs"))
+    scrapes = Window.partitionBy(*OFFER_KEY, F.col("legs.leg")).orderBy("src_file", "first_line")
+    counting = offers.withColumn("scrape", F.row_number().over(scrapes)).where("scrape = 1").drop("scrape")
     # numbers within each snapshot and route, on top of the offers of the day's groups before it
     before = Window.partitionBy("scrape_date").orderBy(*[F.col(c).cast("binary") for c in group[1:]]).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counting.groupBy(*group).agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     within = Window.partitionBy(*group).orderBy(F.col("src_file").cast("binary"), "first_line")
-    numbered = counting.withColumn("place", F.row_number().over(within)).join(offsets, group).select(
-        "src_file", "first_line", (F.col("place") + F.col("before")).cast("long").alias("new_offer_id"))
-    journey = Window.partitionBy("src_file", "first_line", "direction").orderBy("line_no")
-    return placed.join(numbered, ["src_file", "first_line"]).withColumn("leg_seq", F.row_number().over(journey).cast("int")).select(
-        "src_file", "line_no", *group, F.col("offer_id").alias("old_offer_id"), "new_offer_id", "direction", "leg_seq",
-        *[c for c in LEG_COLUMNS if c not in (*OFFER_KEY, "direction")])
+    numbered = counting.withColumn("place", F.row_number().over(within)).join(offsets, group)
+    journey = Window.partitionBy(*group, "src_file", "first_line", "leg.direction").orderBy("line_no")
+    return numbered.select("*", F.inline("legs")).withColumn("leg_seq", F.row_number().over(journey).cast("int")).select(
+        "src_file", "line_no", *group, F.col("offer_id").alias("old_offer_id"),
+        (F.col("place") + F.col("before")).cast("long").alias("new_offer_id"), "leg.direction", "leg_seq",
+        *[f"leg.{c}" for c in own if c != "direction"])
 
 
 def _stripped(text: str) -> Column:

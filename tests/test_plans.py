@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from farelake.plans import backfill_jobs, leg_reports, model_jobs, trip_jobs
+from farelake.plans import backfill_jobs, history_jobs, leg_reports, model_jobs, trip_jobs
 
 
 def _plan(df) -> str:
@@ -50,3 +50,8 @@ def test_trips_fold_in_two_shuffles(spark, data_root):
 def test_feature_codes_are_joined_once(spark, data_root):
     plan = _plan(model_jobs.route_feature_vectors(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Join") == 1
+
+
+def test_offers_are_mended_within_snapshot_and_route(spark, data_root):
+    plan = _plan(history_jobs.repair_offer_ids(spark, os.path.join(data_root, "sf0.001")))
+    assert "Exchange" in plan and "hashpartitioning(src_file" not in plan and "content" not in plan
