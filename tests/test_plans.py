@@ -52,6 +52,11 @@ def test_feature_codes_are_joined_once(spark, data_root):
     assert plan.count("Join") == 1
 
 
+def test_combined_flights_are_not_sorted_for_their_minimum(spark, data_root):
+    plan = _plan(trip_jobs.self_transfer_journeys(spark, os.path.join(data_root, "sf0.001")))
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "first_price" in line]
+
+
 def test_offers_are_mended_within_snapshot_and_route(spark, data_root):
     plan = _plan(history_jobs.repair_offer_ids(spark, os.path.join(data_root, "sf0.001")))
     assert "Exchange" in plan and "hashpartitioning(src_file" not in plan and "content" not in plan
