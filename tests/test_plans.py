@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from farelake.operators.legs import stored_legs
 from farelake.plans import backfill_jobs, history_jobs, leg_reports, model_jobs, trip_jobs
+from farelake.plans.common import legs_table
 
 
 def _plan(df) -> str:
@@ -52,6 +54,13 @@ def test_feature_codes_are_joined_once(spark, data_root):
     assert plan.count("Join") == 1
 
 
+def test_copies_are_removed_after_legs_are_dealt_out(spark, data_root):
+    legs = legs_table(spark, os.path.join(data_root, "sf0.001"))
+    for with_location in (False, True):
+        plan = _plan(stored_legs(legs, with_location=with_location))
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_combined_flights_are_not_sorted_for_their_minimum(spark, data_root):
     plan = _plan(trip_jobs.self_transfer_journeys(spark, os.path.join(data_root, "sf0.001")))
     assert not [line for line in plan.splitlines() if "SortAggregate" in line and "first_price" in line]
