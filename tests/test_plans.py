@@ -9,6 +9,7 @@ import pytest
 from farelake.operators.legs import stored_legs
 from farelake.plans import backfill_jobs, history_jobs, leg_reports, model_jobs, trip_jobs
 from farelake.plans.common import legs_table
+from farelake.sources.store import snapshot_rows
 
 
 def _plan(df) -> str:
@@ -69,3 +70,7 @@ def test_combined_flights_are_not_sorted_for_their_minimum(spark, data_root):
 def test_offers_are_mended_within_snapshot_and_route(spark, data_root):
     plan = _plan(history_jobs.repair_offer_ids(spark, os.path.join(data_root, "sf0.001")))
     assert "Exchange" in plan and "hashpartitioning(src_file" not in plan and "content" not in plan
+
+
+def test_a_batch_is_dealt_out_once_for_the_store(spark, data_root):
+    assert _plan(snapshot_rows(legs_table(spark, os.path.join(data_root, "sf0.001")))).count("Exchange") == 1
