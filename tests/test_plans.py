@@ -7,7 +7,7 @@ import os
 import pytest
 
 from farelake.operators.legs import stored_legs
-from farelake.plans import backfill_jobs, history_jobs, leg_reports, model_jobs, trip_jobs
+from farelake.plans import backfill_jobs, history_jobs, leg_reports, model_jobs, source_jobs, trip_jobs
 from farelake.plans.common import legs_table
 from farelake.sources.store import snapshot_rows
 
@@ -74,3 +74,10 @@ def test_offers_are_mended_within_snapshot_and_route(spark, data_root):
 
 def test_a_batch_is_dealt_out_once_for_the_store(spark, data_root):
     assert _plan(snapshot_rows(legs_table(spark, os.path.join(data_root, "sf0.001")))).count("Exchange") == 1
+
+
+def test_filters_count_legs_dealt_out_before_copies_are_removed(spark, data_root, monkeypatch):
+    seen = []
+    monkeypatch.setattr(source_jobs.FL, "count_by_configs", lambda legs, configs: seen.append(_plan(legs)) or [])
+    source_jobs.filter_by_config(spark, os.path.join(data_root, "sf0.001"))
+    assert "Aggregate" in seen[0] and "Aggregate" not in seen[0][seen[0].rindex("Exchange"):]
