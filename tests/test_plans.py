@@ -76,6 +76,12 @@ def test_a_batch_is_dealt_out_once_for_the_store(spark, data_root):
     assert _plan(snapshot_rows(legs_table(spark, os.path.join(data_root, "sf0.001")))).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("job", ["place_name_forms"])
+def test_leg_reports_group_nothing_where_legs_are_read(spark, data_root, job):
+    plan = _plan(getattr(leg_reports, job)(spark, os.path.join(data_root, "sf0.001")))
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_filters_count_legs_dealt_out_before_copies_are_removed(spark, data_root, monkeypatch):
     seen = []
     monkeypatch.setattr(source_jobs.FL, "count_by_configs", lambda legs, configs: seen.append(_plan(legs)) or [])
