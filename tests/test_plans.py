@@ -76,7 +76,7 @@ def test_a_batch_is_dealt_out_once_for_the_store(spark, data_root):
     assert _plan(snapshot_rows(legs_table(spark, os.path.join(data_root, "sf0.001")))).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("job", ["place_name_forms", "fare_drop_alerts"])
+@pytest.mark.parametrize("job", ["place_name_forms", "fare_drop_alerts", "flight_price_changes"])
 def test_leg_reports_group_nothing_where_legs_are_read(spark, data_root, job):
     plan = _plan(getattr(leg_reports, job)(spark, os.path.join(data_root, "sf0.001")))
     assert "Aggregate" not in plan[plan.rindex("Exchange"):]
