@@ -82,6 +82,18 @@ def test_leg_reports_group_nothing_where_legs_are_read(spark, data_root, job):
     assert "Aggregate" not in plan[plan.rindex("Exchange"):]
 
 
+@pytest.mark.parametrize("job", ["place_name_forms"])
+def test_legs_are_dealt_out_without_being_held_where_they_are_read(spark, data_root, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        plan = _plan(getattr(leg_reports, job)(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    first = plan[plan.rindex("Exchange"):].splitlines()[0]
+    assert ", 200), REPARTITION_BY_NUM" in first
+
+
 def test_filters_count_legs_dealt_out_before_copies_are_removed(spark, data_root, monkeypatch):
     seen = []
     monkeypatch.setattr(source_jobs.FL, "count_by_configs", lambda legs, configs: seen.append(_plan(legs)) or [])
