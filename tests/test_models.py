@@ -124,6 +124,20 @@ def test_centres_for_all_k_settle_at_the_means_of_their_points(spark):
     assert rows == [(2, None, 1), (3, None, 1)]
 
 
+def test_fits_read_equal_points_once_in_few_tasks(spark, monkeypatch):
+    points = spark.range(600).selectExpr("double(id % 6) as x", "double(id % 10) as y").repartition(40)
+    passes, plain = [], type(points).mapInPandas
+
+    def seen(rows, *args, **kwargs):
+        passes.append((rows.count(), rows.rdd.getNumPartitions()))
+        return plain(rows, *args, **kwargs)
+
+    monkeypatch.setattr(type(points), "mapInPandas", seen)
+    centres = C.fit_centres_for_all(points, range(2, 4))
+    assert [len(centres[k]) for k in (2, 3)] == [2, 3]
+    assert set(passes) == {(30, 1)}
+
+
 def test_feature_helpers(spark):
     trips = _trips(spark, 20)
     predictors, integers, label = FT.split_features_label(trips)
