@@ -102,6 +102,14 @@ def test_cluster_summaries_on_fixed_assignments(spark):
     assert C.join_clusters_on_lead(assigned, trips).count() == 2 * 2 + 2 * 1
 
 
+def test_trips_of_one_file_meet_the_clusters_in_several_tasks(spark):
+    assigned = spark.createDataFrame([(0, 5), (1, 5)], "cluster int, lead_days int")
+    trips = spark.range(0, 100, 1, 1).selectExpr(
+        "5 as lead_days", "'Poland' as country_from", "'Spain' as country_to", "id as offer_id", "id as full_price")
+    shares = C.join_clusters_on_lead(assigned, trips).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) > 1 and sum(r["count"] for r in shares) == 200
+
+
 def test_cost_curve_is_recomputable(spark):
     points = C.route_points(_trips(spark), ("Poland", "Spain")).cache()
     rows, centres = C.cost_curve(points, ks=range(2, 5), fraction=0.5)
