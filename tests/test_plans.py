@@ -94,6 +94,13 @@ def test_legs_are_dealt_out_without_being_held_where_they_are_read(spark, data_r
     assert ", 200), REPARTITION_BY_NUM" in first
 
 
+@pytest.mark.parametrize("job", ["flight_price_changes"])
+def test_prices_of_a_flight_are_compared_in_shares_that_are_not_merged(spark, data_root, job):
+    plan = _plan(getattr(leg_reports, job)(spark, os.path.join(data_root, "sf0.001")))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2 and all("REPARTITION_BY_NUM" in line for line in exchanges)
+
+
 def test_filters_count_legs_dealt_out_before_copies_are_removed(spark, data_root, monkeypatch):
     seen = []
     monkeypatch.setattr(source_jobs.FL, "count_by_configs", lambda legs, configs: seen.append(_plan(legs)) or [])
