@@ -94,7 +94,7 @@ def test_legs_are_dealt_out_without_being_held_where_they_are_read(spark, data_r
     assert ", 200), REPARTITION_BY_NUM" in first
 
 
-@pytest.mark.parametrize("job", ["flight_price_changes"])
+@pytest.mark.parametrize("job", ["fare_drop_alerts", "flight_price_changes"])
 def test_prices_of_a_flight_are_compared_in_shares_that_are_not_merged(spark, data_root, job):
     plan = _plan(getattr(leg_reports, job)(spark, os.path.join(data_root, "sf0.001")))
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
