@@ -94,6 +94,14 @@ def test_legs_are_dealt_out_without_being_held_where_they_are_read(spark, data_r
     assert ", 200), REPARTITION_BY_NUM" in first
 
 
+@pytest.mark.parametrize("job", ["place_name_forms", "fare_drop_alerts", "flight_price_changes"])
+def test_few_shuffle_partitions_do_not_make_large_shares_of_legs(spark, data_root, job):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 200
+    plan = _plan(getattr(leg_reports, job)(spark, os.path.join(data_root, "sf0.001")))
+    first = plan[plan.rindex("Exchange"):].splitlines()[0]
+    assert ", 200), REPARTITION_BY_NUM" in first
+
+
 @pytest.mark.parametrize("job", ["fare_drop_alerts", "flight_price_changes"])
 def test_prices_of_a_flight_are_compared_in_shares_that_are_not_merged(spark, data_root, job):
     plan = _plan(getattr(leg_reports, job)(spark, os.path.join(data_root, "sf0.001")))
